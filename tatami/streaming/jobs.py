@@ -43,5 +43,5 @@ def stream_skill_counts_job(spark: SparkSession, root: str) -> DataFrame:
     work = _work(spark, "stream-skills")
     stream = log_stream.read_log_stream(spark, table_path(root, "training_log"))
     log_stream.skill_count_stream(stream, read_table(spark, root, "move_catalog"),
-                                  f"{work}/skill_count_changes", f"{work}/_progress")
-    return log_stream.skill_counts_from_deltas(spark, f"{work}/skill_count_changes")
+                                  f"{work}/skill_contributions", f"{work}/_progress")
+    return log_stream.current_skill_counts(spark, f"{work}/skill_contributions")

@@ -10,18 +10,12 @@ readers fold the folders into the current value of each key.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tatami.functions.dates import month_key, month_start, parse_sheet_date, year_key
 from tatami.operators.cleaning import clean_wide_log, rename_headers
-from tatami.operators.keys import resolve_names
-from tatami.operators.reshape import unpivot_slots
+from tatami.operators.keys import bounded_broadcast, resolve_names
 from tatami.schemas import LOG_COLUMNS, MOVE_SLOTS
 
 SESSION = ["member_id", "date", "class_id"]
@@ -131,52 +125,30 @@ def monthly_attendance(spark: SparkSession, table_path: str, lateness_days: int
 
 
 # -- skill counts with retraction ------------------------------------------
-def _skill_deltas(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count changes for one logged class as new exports of it arrive.
+LOGGED_CLASS = ["member_id", "date", "class"]
 
-    State: the latest export time of the class and, per distinct row at that
-    time, the (move, year) pairs it contributes. A newer export retracts
-    everything counted for the older one; a row already counted is ignored.
-    """
-    pdf = pd.concat(list(frames), ignore_index=True)
-    latest, rows = None, {}
-    if state.exists:
-        latest, body = state.get
-        rows = json.loads(body)
-    newest = int(pdf["ts"].max())
-    deltas: dict[tuple[str, str], int] = {}
-
-    def bump(pairs, sign):
-        for move, year in pairs:
-            deltas[(move, year)] = deltas.get((move, year), 0) + sign
-
-    if latest is None or newest > latest:
-        for pairs in rows.values():
-            bump(pairs, -1)
-        rows, latest = {}, newest
-    if newest == latest:
-        current = pdf[pdf["ts"] == latest].drop_duplicates(["row_hash", "slot", "move_id"])
-        for row_hash, group in current.groupby("row_hash"):
-            h = str(row_hash)
-            if h in rows:
-                continue
-            pairs = [[m, y] for m, y in zip(group["move"], group["year"]) if m is not None and not pd.isna(m)]
-            rows[h] = pairs
-            bump(pairs, +1)
-    state.update((latest, json.dumps(rows)))
-    changed = [(m, y, d) for (m, y), d in deltas.items() if d != 0]
-    yield pd.DataFrame(changed, columns=["move", "year", "delta"]).astype({"delta": "int64"})
+
+def _write_current_contributions(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Store, per logged class changed in this batch, what its current version contributes."""
+    current = F.filter("versions", lambda v: v["ts"] == F.col("latest"))
+    pairs = F.flatten(F.transform(current, lambda v: F.transform(
+        v["moves"], lambda m: F.struct(m["move"].alias("move"), v["year"].alias("year"), m["n"].alias("n")))))
+    (batch.select(*LOGGED_CLASS, pairs.alias("contributions"), F.lit(batch_id).cast("long").alias("batch"))
+     .write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
 
 
 def skill_count_stream(log_stream: DataFrame, move_catalog: DataFrame, table_path: str,
                        checkpoint: str, available_now: bool = True) -> None:
-    """Stream count changes per (move, year), retracting superseded versions.
-
-    Each log row with a real date is expanded into its resolved move slots
-    (a name listed under two ids counts twice) plus one marker row, so a
-    version without any known move still replaces the one before it. Rows
-    are grouped by logged class (member, date text, class text); that
-    group's state decides which version is current.
+    """Stream the current move contributions of every logged class.
+
+    A logged class is (member, date text, class text). Its state in the
+    state store is the latest export time and the set of distinct rows
+    exported (exact repeats collapse in the set); the rows at the latest
+    time are its current version. Each row carries its resolved moves as
+    (name, number of catalog ids with that name), so a name listed twice
+    counts twice. Every micro-batch writes, for the classes it changed,
+    their current contributions; a newer export of a class therefore
+    retracts what the older one contributed when the table is read.
     """
     log = rename_headers(log_stream)
     # Exact repeats are rows equal in every raw column; JSON keeps '' apart
@@ -185,23 +157,31 @@ def skill_count_stream(log_stream: DataFrame, move_catalog: DataFrame, table_pat
     dated = (clean_wide_log(log, keep=[*LOG_COLUMNS, "row_hash"])
              .withColumn("_date", parse_sheet_date("date"))
              .where(F.col("_date").isNotNull()))
-    hashed = dated.withColumn("ts", F.unix_micros("exported_at")).withColumn("year", year_key("_date"))
-    base = ["member_id", "date", "class", "ts", "row_hash", "year"]
-    slots = unpivot_slots(hashed, MOVE_SLOTS, "move_name", ids=tuple(base))
-    resolved = resolve_names(slots, "move_name", move_catalog, "move_id").where(F.col("move_id").isNotNull())
-    names = resolved.select(*base, F.col("slot").cast("int"), F.col("move_id").cast("int"),
-                            F.col("move_name").alias("move"))
-    markers = hashed.select(*base, F.lit(0).alias("slot"), F.lit(None).cast("int").alias("move_id"),
-                            F.lit(None).cast("string").alias("move"))
-    rows = names.unionByName(markers)
-    deltas = rows.groupBy("member_id", "date", "class").applyInPandasWithState(
-        _skill_deltas, "move string, year string, delta long", "latest long, rows string",
-        "append", GroupStateTimeout.NoTimeout)
-    _run(deltas, "append", table_path, checkpoint, available_now)
-
-
-def skill_counts_from_deltas(spark: SparkSession, table_path: str) -> DataFrame:
-    """Times per (move, year): the sum of all count changes, positive totals only."""
-    deltas = spark.read.parquet(table_path)
-    totals = deltas.groupBy("move", "year").agg(F.sum("delta").alias("times"))
-    return totals.where(F.col("times") > 0).select("move", "year", F.col("times").cast("long"))
+    ids_per_name = bounded_broadcast(move_catalog.groupBy("name").agg(F.count(F.lit(1)).alias("n")))
+    moves = []
+    for k, slot in enumerate(MOVE_SLOTS, start=1):
+        names = ids_per_name.select(F.col("name").alias(f"_name{k}"), F.col("n").alias(f"_n{k}"))
+        dated = dated.join(names, dated[slot] == names[f"_name{k}"], "left")
+        moves.append(F.when(F.col(f"_n{k}").isNotNull(),
+                            F.struct(F.col(slot).alias("move"), F.col(f"_n{k}").alias("n"))))
+    rows = dated.select(*LOGGED_CLASS, F.unix_micros("exported_at").alias("ts"), "row_hash",
+                        year_key("_date").alias("year"),
+                        F.filter(F.array(*moves), lambda m: m.isNotNull()).alias("moves"))
+    versions = (rows.groupBy(*LOGGED_CLASS)
+                .agg(F.max("ts").alias("latest"),
+                     F.collect_set(F.struct("ts", "row_hash", "year", "moves")).alias("versions")))
+    query = (versions.writeStream.outputMode("update")
+             .foreachBatch(lambda b, i: _write_current_contributions(b, i, table_path))
+             .option("checkpointLocation", checkpoint))
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="0 seconds")
+    query.start().awaitTermination()
+
+
+def current_skill_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Times per (move, year) over the latest contributions of every logged class."""
+    stored = spark.read.parquet(table_path)
+    latest = (stored.groupBy(*LOGGED_CLASS)
+              .agg(F.max_by("contributions", "batch").alias("contributions")))
+    pairs = latest.select(F.inline("contributions"))
+    return (pairs.groupBy("move", "year").agg(F.sum("n").cast("long").alias("times"))
+            .select("move", "year", "times"))
