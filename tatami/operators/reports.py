@@ -36,6 +36,21 @@ def metric_value(mart: DataFrame, metric: str = CLASSES, view: str | None = "ove
     return metric_slice(mart, metric, view).select("metric_value")
 
 
+def time_spent_training(mart: DataFrame, view: str | None = "overall") -> DataFrame:
+    """Months trained in the view, as '<n> months'; no row when the view has none."""
+    return metric_slice(mart, MONTHS, view).select(months_label("metric_value").alias("time_spent_training"))
+
+
+def classes_attended(mart: DataFrame, view: str | None = "overall") -> DataFrame:
+    """Classes attended in the view."""
+    return metric_slice(mart, CLASSES, view).select(F.col("metric_value").alias("classes_attended"))
+
+
+def class_hours(mart: DataFrame, view: str | None = "overall") -> DataFrame:
+    """Hours in class in the view, minutes divided by 60, unrounded."""
+    return metric_slice(mart, MINUTES, view).select(hours_from_minutes("metric_value").alias("class_hours"))
+
+
 def kpi_summary(mart: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Months trained, classes attended and hours in class for every view.
 
@@ -87,6 +102,11 @@ def rank_skills(counts: DataFrame) -> DataFrame:
     return small_group_rank(counts, ["skill_type", "view"], "num_times_practiced")
 
 
+def sort_skills(counts: DataFrame) -> DataFrame:
+    """Skills ordered by count descending within each view, names breaking ties."""
+    return counts.orderBy("skill_type", "view", F.desc("num_times_practiced"), "skill")
+
+
 def top_skills(ranked: DataFrame, rank_below: int | None = 10) -> DataFrame:
     """Ranked skills with rank strictly below the bound; ties at the edge go together."""
     if rank_below is None:

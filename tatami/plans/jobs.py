@@ -15,9 +15,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tatami.operators import activity, quality, reports, series, sketches
+from tatami.operators import activity, grains, quality, reports, series, sketches
 from tatami.operators.cleaning import clean_wide_log, normalize_headers
-from tatami.operators.metrics import CLASSES, attendance_metrics, skill_metrics
+from tatami.operators.metrics import CLASSES, MINUTES, MONTHS, attendance_metrics, skill_metrics
 from tatami.operators.models import attendance_joined, moves_joined, positions_joined
 from tatami.plans import catalogs as catalog_plans
 from tatami.plans import ingest, marts, validation
@@ -377,3 +377,80 @@ def member_year_over_year_job(spark: SparkSession, root: str) -> DataFrame:
 
 def retention_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
     return series.retention_cohorts(Tables(spark, root).class_attendance)
+
+
+# -- single grains and their unions ---------------------------------------------
+def _attendance_grain(spark: SparkSession, root: str, metric: str, grain: str) -> DataFrame:
+    return grains.attendance_grain(attendance_joined_job(spark, root), metric, grain)
+
+
+def minutes_by_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return _attendance_grain(spark, root, MINUTES, "year")
+
+
+def classes_by_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return _attendance_grain(spark, root, CLASSES, "year")
+
+
+def classes_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return _attendance_grain(spark, root, CLASSES, "month")
+
+
+def minutes_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return _attendance_grain(spark, root, MINUTES, "month")
+
+
+def classes_overall_job(spark: SparkSession, root: str) -> DataFrame:
+    return _attendance_grain(spark, root, CLASSES, "overall")
+
+
+def minutes_overall_job(spark: SparkSession, root: str) -> DataFrame:
+    return _attendance_grain(spark, root, MINUTES, "overall")
+
+
+def months_trained_by_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return _attendance_grain(spark, root, MONTHS, "year")
+
+
+def months_trained_overall_job(spark: SparkSession, root: str) -> DataFrame:
+    return _attendance_grain(spark, root, MONTHS, "overall")
+
+
+def moves_by_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return grains.skill_grain(moves_joined_job(spark, root), "move", "year")
+
+
+def moves_overall_job(spark: SparkSession, root: str) -> DataFrame:
+    return grains.skill_grain(moves_joined_job(spark, root), "move", "overall")
+
+
+def positions_by_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return grains.skill_grain(positions_joined_job(spark, root), "position", "year")
+
+
+def positions_overall_job(spark: SparkSession, root: str) -> DataFrame:
+    return grains.skill_grain(positions_joined_job(spark, root), "position", "overall")
+
+
+def union_attendance_grains_job(spark: SparkSession, root: str) -> DataFrame:
+    return grains.union_attendance_grains(attendance_joined_job(spark, root))
+
+
+def union_skill_grains_job(spark: SparkSession, root: str) -> DataFrame:
+    return grains.union_skill_grains(moves_joined_job(spark, root), "move")
+
+
+def time_spent_training_job(spark: SparkSession, root: str, view: str = "overall") -> DataFrame:
+    return reports.time_spent_training(_attendance_mart(Tables(spark, root)), view)
+
+
+def classes_attended_job(spark: SparkSession, root: str, view: str = "overall") -> DataFrame:
+    return reports.classes_attended(_attendance_mart(Tables(spark, root)), view)
+
+
+def class_hours_job(spark: SparkSession, root: str, view: str = "overall") -> DataFrame:
+    return reports.class_hours(_attendance_mart(Tables(spark, root)), view)
+
+
+def sort_skills_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sort_skills(_skill_counts(Tables(spark, root)))
