@@ -151,9 +151,11 @@ def skill_count_stream(log_stream: DataFrame, move_catalog: DataFrame, table_pat
     retracts what the older one contributed when the table is read.
     """
     log = rename_headers(log_stream)
-    # Exact repeats are rows equal in every raw column; JSON keeps '' apart
-    # from null and names each field, so rows differ when any cell differs.
-    log = log.withColumn("row_hash", F.sha2(F.to_json(F.struct(*log.columns)), 256))
+    # Exact repeats are rows equal in every raw column. The row hash covers
+    # every value and every null flag, so '' and null differ, and so do rows
+    # whose values sit in different slots.
+    cells = [F.col(c) for c in log.columns] + [F.col(c).isNull() for c in log.columns]
+    log = log.withColumn("row_hash", F.xxhash64(*cells))
     dated = (clean_wide_log(log, keep=[*LOG_COLUMNS, "row_hash"])
              .withColumn("_date", parse_sheet_date("date"))
              .where(F.col("_date").isNotNull()))
