@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tatami.operators.keys import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 
 def small_group_rank(df: DataFrame, partition_by: Sequence[str], value: str,
@@ -22,15 +21,16 @@ def small_group_rank(df: DataFrame, partition_by: Sequence[str], value: str,
 
 
 def histogram_rank(df: DataFrame, partition_by: Sequence[str], value: str,
-                   rank_col: str = "rank", max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                   rank_col: str = "rank") -> DataFrame:
     """Rank = 1 + number of rows of the partition with a strictly greater ``value``.
 
     For partitions of unbounded size (all members of a year). Instead of a
     window over every row of a partition, the ranks are computed on the
     histogram of distinct values per partition (its size is bounded by the
     value domain, not by the row count) and joined back on (partition,
-    value). The histogram side is broadcast when its checked size allows,
-    so a value shared by many rows does not skew a shuffle.
+    value). Adaptive execution measures the histogram after its shuffle and
+    broadcasts it when it is small; otherwise a value shared by many rows is
+    split by the skew-join handling.
     """
     keys = list(partition_by)
     hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
@@ -38,4 +38,4 @@ def histogram_rank(df: DataFrame, partition_by: Sequence[str], value: str,
              .rowsBetween(Window.unboundedPreceding, -1))
     ranks = hist.select(*keys, value, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1)
                         .cast("long").alias(rank_col))
-    return df.join(bounded_broadcast(ranks, max_broadcast_rows), [*keys, value], "inner")
+    return df.join(ranks, [*keys, value], "inner")

@@ -35,9 +35,10 @@ def build_session(master: str = "local[*]", app_name: str = "tatami",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    The setting is read from the session. Only when it is unset (a local
-    run or a test) is a fresh folder taken and registered, so that
-    ``DataFrame.checkpoint`` and the stored-table helpers have a home.
+    The setting is read from the session. Only when it is unset and Spark
+    runs in local mode (a test or a laptop) is a fresh folder taken and
+    registered; on a cluster an unset folder is an error, since a folder on
+    one machine is not reachable from the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +46,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="tatami-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
