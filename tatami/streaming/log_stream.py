@@ -115,9 +115,10 @@ def monthly_attendance(spark: SparkSession, table_path: str, lateness_days: int
     """
     arrivals = spark.read.parquet(table_path)
     first = arrivals.groupBy(*SESSION, "month").agg(F.min("arrival").alias("arrival"))
-    close = F.to_utc_timestamp(
-        F.add_months(month_start("month"), 1).cast("timestamp"), F.current_timezone()) \
-        + F.make_dt_interval(F.lit(lateness_days))
+    next_month = F.add_months(month_start("month"), 1)
+    midnight_utc = F.make_timestamp(F.year(next_month), F.month(next_month), F.lit(1), F.lit(0), F.lit(0),
+                                    F.lit(0), F.lit("UTC"))
+    close = midnight_utc + F.make_dt_interval(F.lit(lateness_days))
     flagged = first.withColumn("late", F.col("arrival") >= close)
     report = (flagged.groupBy("month")
               .agg(F.count_if(~F.col("late")).alias("sessions"), F.count_if("late").alias("late_sessions")))
