@@ -32,10 +32,9 @@ def stream_log_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_monthly_attendance_job(spark: SparkSession, root: str, lateness_days: int = 28) -> DataFrame:
     work = _work(spark, "stream-monthly")
     stream = log_stream.read_log_stream(spark, table_path(root, "training_log"))
-    log_stream.session_arrivals_stream(stream, read_table(spark, root, "class_catalog"),
-                                       f"{work}/session_arrivals", f"{work}/_progress")
-    report, late = log_stream.monthly_attendance(spark, f"{work}/session_arrivals", lateness_days)
-    late.write.mode("overwrite").parquet(f"{work}/late_sessions")
+    log_stream.session_arrivals_stream(stream, read_table(spark, root, "class_catalog"), work,
+                                       f"{work}/_progress", lateness_days)
+    report, _ = log_stream.monthly_attendance(spark, f"{work}/session_arrivals", lateness_days)
     return report
 
 

@@ -10,6 +10,8 @@ readers fold the folders into the current value of each key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,32 +99,113 @@ def current_attendance(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 # -- monthly attendance with lateness ------------------------------------------
-def session_arrivals_stream(log_stream: DataFrame, class_catalog: DataFrame, table_path: str,
-                            checkpoint: str, available_now: bool = True) -> None:
-    """Stream the earliest export time of every session into a batch-keyed table."""
+def month_close(month: str | F.Column, lateness_days: int) -> F.Column:
+    """UTC midnight starting the month after ``month`` ('yyyy-MM'), plus the allowance."""
+    next_month = F.add_months(month_start(month), 1)
+    midnight_utc = F.make_timestamp(F.year(next_month), F.month(next_month), F.lit(1), F.lit(0), F.lit(0),
+                                    F.lit(0), F.lit("UTC"))
+    return midnight_utc + F.make_dt_interval(F.lit(lateness_days))
+
+
+def _month_report(first: DataFrame, lateness_days: int) -> tuple[DataFrame, DataFrame]:
+    flagged = first.withColumn("late", F.col("arrival") >= month_close("month", lateness_days))
+    report = (flagged.groupBy("month")
+              .agg(F.count_if(~F.col("late")).alias("sessions"), F.count_if("late").alias("late_sessions")))
+    return report, flagged.where("late").drop("late")
+
+
+def _fold_arrivals(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy(*SESSION, "month").agg(F.min("arrival").alias("arrival"))
+
+
+def months_closing(earliest: dt.date, previous: dt.datetime | None, clock: dt.datetime,
+                   lateness_days: int) -> list[str]:
+    """'yyyy-MM' months from ``earliest`` on whose close lies in (previous, clock]."""
+    def close(year: int, month: int) -> dt.datetime:
+        nxt = dt.datetime(year + month // 12, month % 12 + 1, 1, tzinfo=dt.timezone.utc)
+        return nxt + dt.timedelta(days=lateness_days)
+
+    out, year, month = [], earliest.year, earliest.month
+    while close(year, month) <= clock:
+        if previous is None or close(year, month) > previous:
+            out.append(f"{year:04d}-{month:02d}")
+        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+    return out
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def session_arrivals_stream(log_stream: DataFrame, class_catalog: DataFrame, out_root: str,
+                            checkpoint: str, lateness_days: int = 28, available_now: bool = True) -> None:
+    """Stream first export times of sessions, and emit each month once its allowance has passed.
+
+    The state store keeps, per session, its earliest and latest export
+    time. Every micro-batch writes the sessions it changed into
+    ``session_arrivals`` (one folder per batch, partitioned by month) and
+    its late ones into ``late_sessions``. The stream clock is the latest
+    export time seen so far, kept per batch in ``clock``. The months whose
+    close (the next month's UTC midnight plus ``lateness_days``) falls
+    between the previous clock and this one are counted from their own
+    month partitions of the stored arrivals and appended to
+    ``closed_months``. A replayed batch rewrites its own folders only.
+    """
     good, _ = _sessions(log_stream, class_catalog)
-    arrivals = (good.groupBy(*SESSION).agg(F.min("exported_at").alias("arrival"))
+    arrivals = (good.groupBy(*SESSION)
+                .agg(F.min("exported_at").alias("arrival"), F.max("exported_at").alias("last_seen"))
                 .withColumn("month", month_key("date")))
-    _run(arrivals, "update", table_path, checkpoint, available_now)
+    spark = log_stream.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            (batch.drop("last_seen").write.mode("overwrite").partitionBy("month")
+             .parquet(f"{out_root}/session_arrivals/batch_id={batch_id}"))
+            _, late = _month_report(batch.drop("last_seen"), lateness_days)
+            late.write.mode("overwrite").parquet(f"{out_root}/late_sessions/batch_id={batch_id}")
+            seen = batch.agg(F.max("last_seen").alias("clock"), F.min("date").alias("earliest")).first()
+            previous, earliest = None, seen["earliest"]
+            if _exists(spark, f"{out_root}/clock"):
+                before = (spark.read.parquet(f"{out_root}/clock").where(F.col("batch") < batch_id)
+                          .agg(F.max("clock").alias("clock"), F.min("earliest").alias("earliest")).first())
+                previous = before["clock"]
+                if before["earliest"] is not None and (earliest is None or before["earliest"] < earliest):
+                    earliest = before["earliest"]
+            clocks = [c for c in (previous, seen["clock"]) if c is not None]
+            clock = max(clocks) if clocks else None
+            if clock is None or earliest is None:
+                return
+            clock_row = [(batch_id, clock, earliest)]
+            (spark.createDataFrame(clock_row, "batch long, clock timestamp, earliest date")
+             .write.mode("overwrite").parquet(f"{out_root}/clock/batch_id={batch_id}"))
+            utc = dt.timezone.utc
+            newly = months_closing(earliest, previous.astimezone(utc) if previous else None,
+                                   clock.astimezone(utc), lateness_days)
+            if newly:
+                stored = spark.read.parquet(f"{out_root}/session_arrivals").where(F.col("month").isin(newly))
+                report, _ = _month_report(_fold_arrivals(stored), lateness_days)
+                (report.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+                 .parquet(f"{out_root}/closed_months/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    query = (arrivals.writeStream.outputMode("update").foreachBatch(write)
+             .option("checkpointLocation", checkpoint))
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="0 seconds")
+    query.start().awaitTermination()
 
 
-def monthly_attendance(spark: SparkSession, table_path: str, lateness_days: int = 28) -> tuple[DataFrame, DataFrame]:
-    """(sessions per month on time and late, the late sessions) from the arrivals table.
+def monthly_attendance(spark: SparkSession, arrivals_path: str, lateness_days: int = 28) -> tuple[DataFrame, DataFrame]:
+    """(sessions per month on time and late, the late sessions) from the stored arrivals.
 
-    A month closes at UTC midnight starting the next month plus the
-    lateness allowance; a session is late when its first export came at or
-    after its month's close.
+    Folding every stored first arrival per session gives the exact answer
+    whatever order the log was read in; a session is late when its first
+    export came at or after its month's close.
     """
-    arrivals = spark.read.parquet(table_path)
-    first = arrivals.groupBy(*SESSION, "month").agg(F.min("arrival").alias("arrival"))
-    next_month = F.add_months(month_start("month"), 1)
-    midnight_utc = F.make_timestamp(F.year(next_month), F.month(next_month), F.lit(1), F.lit(0), F.lit(0),
-                                    F.lit(0), F.lit("UTC"))
-    close = midnight_utc + F.make_dt_interval(F.lit(lateness_days))
-    flagged = first.withColumn("late", F.col("arrival") >= close)
-    report = (flagged.groupBy("month")
-              .agg(F.count_if(~F.col("late")).alias("sessions"), F.count_if("late").alias("late_sessions")))
-    return report, flagged.where("late").drop("late")
+    return _month_report(_fold_arrivals(spark.read.parquet(arrivals_path)), lateness_days)
 
 
 # -- skill counts with retraction ------------------------------------------

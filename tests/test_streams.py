@@ -1,5 +1,6 @@
 """Stream jobs give the batch answer in any batch split and after a restart."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -63,10 +64,22 @@ def test_skill_stream_in_batches(spark, root, split_log, tmp_path):
 def test_monthly_stream_in_batches(spark, root, split_log, tmp_path):
     path, _ = split_log
     stream = log_stream.read_log_stream(spark, path, max_files_per_trigger=1)
-    out = str(tmp_path / "arrivals")
+    out = str(tmp_path / "monthly")
     log_stream.session_arrivals_stream(stream, read_table(spark, root, "class_catalog"), out, str(tmp_path / "p"))
-    report, late = log_stream.monthly_attendance(spark, out, 28)
+    report, late = log_stream.monthly_attendance(spark, f"{out}/session_arrivals", 28)
     cols, expected = duckdb_rows(root, SQL["stream_monthly_attendance"])
     got_cols, got = spark_rows(report)
     assert got_cols == cols and got == expected
     assert late.count() == report.agg(F.sum("late_sessions")).first()[0]
+    closed = spark.read.parquet(f"{out}/closed_months")
+    # Each month is reported once, by the batch whose clock passed its close.
+    assert closed.count() == closed.select("month").distinct().count() > 0
+    assert spark.read.parquet(f"{out}/late_sessions").count() > 0
+
+
+def test_months_close_after_their_allowance():
+    utc = dt.timezone.utc
+    clock = dt.datetime(2023, 3, 1, tzinfo=utc) + dt.timedelta(days=28)
+    assert log_stream.months_closing(dt.date(2023, 1, 15), None, clock, 28) == ["2023-01", "2023-02"]
+    assert log_stream.months_closing(dt.date(2023, 1, 15), clock - dt.timedelta(seconds=1), clock, 28) == ["2023-02"]
+    assert log_stream.months_closing(dt.date(2023, 1, 15), clock, clock, 28) == []
