@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from tatami.functions.dates import parse_sheet_date
 from tatami.operators.cleaning import clean_wide_log, rename_headers
 from tatami.operators.keys import assign_dense_ids, bounded_broadcast, resolve_names
-from tatami.operators.quality import count_repeated_keys, unresolved_names
+from tatami.operators.quality import count_repeated_keys
 from tatami.operators.reshape import unpivot_slots
 from tatami.schemas import LOG_VERSION_COLUMNS, MOVE_SLOTS, POSITION_SLOTS
 from tatami.session import checkpoint_dir
 from tatami.sources.store import TableStore
+from tatami.sources.tables import spread_for_reuse
 
 FACT_TABLES = ("class_attendance", "moves_practiced", "positions_practiced")
 CHECK_NAMES = ("bad_date", "unresolved_class", "unresolved_move", "unresolved_position",
@@ -102,11 +103,26 @@ def with_audit(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 # -- checks ---------------------------------------------------------------
 def unresolved_log_names(clean_log: DataFrame, catalogs: Catalogs) -> DataFrame:
-    """Every class, move and position value of the log that matches no catalog name."""
-    classes = unresolved_names(clean_log.select("class"), "class", catalogs.classes, "class")
-    moves = unresolved_names(unpivot_skill(clean_log, MOVES), "move", catalogs.moves, "move")
-    positions = unresolved_names(unpivot_skill(clean_log, POSITIONS), "position", catalogs.positions, "position")
-    return classes.unionByName(moves).unionByName(positions)
+    """Every class, move and position value of the log that matches no catalog name.
+
+    One pass over the log: the class and the seven slots become (kind,
+    name) rows (a blank class is kept as null, empty slots are dropped),
+    are counted with map-side partial aggregation, and one broadcast
+    anti-join against the catalog names, tagged by kind, keeps the misses.
+    """
+    cells = [F.struct(F.lit("class").alias("kind"), F.col("class").alias("name"))]
+    cells += [F.struct(F.lit("move").alias("kind"), F.col(c).alias("name")) for c in MOVES.slots]
+    cells += [F.struct(F.lit("position").alias("kind"), F.col(c).alias("name")) for c in POSITIONS.slots]
+    values = (clean_log.select(F.inline(F.array(*cells)))
+              .where((F.col("kind") == "class") | F.col("name").isNotNull()))
+    counted = values.groupBy("kind", "name").agg(F.count(F.lit(1)).alias("rows"))
+    known = (catalogs.classes.select(F.lit("class").alias("_kind"), F.col("name").alias("_name"))
+             .unionByName(catalogs.moves.select(F.lit("move").alias("_kind"), F.col("name").alias("_name")))
+             .unionByName(catalogs.positions.select(F.lit("position").alias("_kind"), F.col("name").alias("_name")))
+             .distinct())
+    known = bounded_broadcast(known)
+    cond = (counted["kind"] == known["_kind"]) & (counted["name"] == known["_name"])
+    return counted.join(known, cond, "left_anti").select("kind", "name", "rows")
 
 
 def load_checks(clean_log: DataFrame, catalogs: Catalogs) -> DataFrame:
@@ -154,7 +170,7 @@ def ingest_training_log(raw_log: DataFrame, catalogs: Catalogs, store: TableStor
     tables as they were.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    clean = clean_wide_log(raw_log).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = spread_for_reuse(clean_wide_log(raw_log)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = dict(load_checks(clean, catalogs).collect())
         if all(v == 0 for v in counts.values()):
@@ -242,7 +258,7 @@ def ingest_by_member(raw_log: DataFrame, catalogs: Catalogs, store: TableStore,
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     spark = raw_log.sparkSession
-    clean = clean_wide_log(raw_log).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = spread_for_reuse(clean_wide_log(raw_log)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         checkpoint_dir(spark)
         flags = member_problems(clean, catalogs)

@@ -46,10 +46,20 @@ def _count(df: DataFrame, check_name: str, table_name: str) -> DataFrame:
                      F.col("violations").cast("long"))
 
 
-def _missing_rows(fact: DataFrame, column: str, catalog: DataFrame) -> DataFrame:
-    ids = bounded_broadcast(catalog.select(F.col("id").alias("_id")).distinct())
-    present = fact.where(F.col(column).isNotNull())
-    return present.join(ids, present[column] == ids["_id"], "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+def _reference_and_null_rows(fact: DataFrame, column: str, catalog: DataFrame,
+                             required: list[str]) -> DataFrame:
+    """(foreign-key violations, not-null violations) of one fact in a single scan.
+
+    The catalog ids are broadcast after a size check; a left join marks
+    rows whose id is missing, and one aggregate counts both kinds of rows.
+    """
+    ids = bounded_broadcast(catalog.select(F.col("id").alias("_id"), F.lit(True).alias("_known")).distinct())
+    marked = fact.join(ids, fact[column] == ids["_id"], "left")
+    any_null = F.lit(False)
+    for c in required:
+        any_null = any_null | F.col(c).isNull()
+    missing = F.col(column).isNotNull() & F.col("_known").isNull()
+    return marked.agg(F.count_if(missing).alias("foreign_key"), F.count_if(any_null).alias("not_null"))
 
 
 def _orphan_rows(practiced: DataFrame, attendance: DataFrame) -> DataFrame:
@@ -59,32 +69,29 @@ def _orphan_rows(practiced: DataFrame, attendance: DataFrame) -> DataFrame:
     return counted.join(sessions, cond, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
 
 
-def _null_rows(fact: DataFrame, columns: list[str]) -> DataFrame:
-    any_null = F.lit(False)
-    for c in columns:
-        any_null = any_null | F.col(c).isNull()
-    return fact.agg(F.count_if(any_null).alias("violations"))
-
-
 def validate_stored_facts(attendance: DataFrame, moves_practiced: DataFrame, positions_practiced: DataFrame,
                           class_catalog: DataFrame, move_catalog: DataFrame,
                           position_catalog: DataFrame) -> DataFrame:
-    """Violation counts per (check, table): unique key, foreign key, session key, not null."""
-    parts = [
-        _count(count_repeated_keys(attendance, SESSION_KEY), "unique_key", "class_attendance"),
-        _count(count_repeated_keys(moves_practiced, ["id"]), "unique_key", "moves_practiced"),
-        _count(count_repeated_keys(positions_practiced, ["id"]), "unique_key", "positions_practiced"),
-        _count(_missing_rows(attendance, "class_id", class_catalog), "foreign_key", "class_attendance"),
-        _count(_missing_rows(moves_practiced, "move_id", move_catalog), "foreign_key", "moves_practiced"),
-        _count(_missing_rows(positions_practiced, "position_id", position_catalog), "foreign_key",
-               "positions_practiced"),
-        _count(_orphan_rows(moves_practiced, attendance), "session_key", "moves_practiced"),
-        _count(_orphan_rows(positions_practiced, attendance), "session_key", "positions_practiced"),
-        _count(_null_rows(attendance, SESSION_KEY), "not_null", "class_attendance"),
-        _count(_null_rows(moves_practiced, ["id", *SESSION_KEY, "move_id"]), "not_null", "moves_practiced"),
-        _count(_null_rows(positions_practiced, ["id", *SESSION_KEY, "position_id"]), "not_null",
-               "positions_practiced"),
+    """Violation counts per (check, table): unique key, foreign key, session key, not null.
+
+    Each fact is scanned once for its foreign-key and not-null counts,
+    once for its key counts, and the practiced facts once more for the
+    session anti-join (whose attendance side is shared by both).
+    """
+    facts = [
+        ("class_attendance", attendance, "class_id", class_catalog, SESSION_KEY, SESSION_KEY),
+        ("moves_practiced", moves_practiced, "move_id", move_catalog, ["id"], ["id", *SESSION_KEY, "move_id"]),
+        ("positions_practiced", positions_practiced, "position_id", position_catalog, ["id"],
+         ["id", *SESSION_KEY, "position_id"]),
     ]
+    parts = []
+    for table, fact, column, catalog, key, required in facts:
+        parts.append(_count(count_repeated_keys(fact, key), "unique_key", table))
+        counts = _reference_and_null_rows(fact, column, catalog, required)
+        parts.append(counts.unpivot([], ["foreign_key", "not_null"], "check_name", "violations")
+                     .select("check_name", F.lit(table).alias("table_name"), F.col("violations").cast("long")))
+    parts.append(_count(_orphan_rows(moves_practiced, attendance), "session_key", "moves_practiced"))
+    parts.append(_count(_orphan_rows(positions_practiced, attendance), "session_key", "positions_practiced"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
