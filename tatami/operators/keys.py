@@ -19,6 +19,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def dimension_ids(catalog: DataFrame) -> DataFrame:
+    """The (id, name) pairs of a catalog, the only columns name resolution needs."""
+    return catalog.select("id", "name")
+
+
 def resolve_names(df: DataFrame, name_col: str, catalog: DataFrame, id_col: str,
                   max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Add ``id_col``: the id of every catalog row whose name equals ``name_col`` exactly.

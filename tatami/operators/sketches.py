@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tatami.functions.dates import year_key
 from tatami.operators.activity import with_location
+from tatami.session import checkpoint_dir
 
 # HyperLogLog++ relative standard deviation; 1% keeps estimates well inside
 # a 5% relative error bound.
@@ -46,7 +47,10 @@ def approx_top_moves(moves_practiced: DataFrame, share: float = 0.01) -> DataFra
     moves at or above the share are kept. The counts are exact, which is
     within any error bound for heavy hitters.
     """
-    counts = moves_practiced.groupBy("move_id").agg(F.count(F.lit(1)).alias("times")).persist()
+    checkpoint_dir(moves_practiced.sparkSession)
+    # One pass over the fact; the per-move counts are saved to the shared
+    # checkpoint folder so the total and the filter both read them back.
+    counts = moves_practiced.groupBy("move_id").agg(F.count(F.lit(1)).alias("times")).checkpoint(eager=True)
     total = counts.agg(F.sum("times")).first()[0] or 0
     return (counts.where(F.col("times") >= F.lit(share * total))
             .select(F.col("move_id").cast("int"), F.col("times").cast("double")))

@@ -70,6 +70,15 @@ def resolve_class_ids(clean_log: DataFrame, class_catalog: DataFrame) -> DataFra
     return resolve_names(clean_log, "class", class_catalog, "class_id")
 
 
+def normalize_log(clean_log: DataFrame, class_catalog: DataFrame) -> DataFrame:
+    """The cleaned log with the class id of each row's class name (null when unknown).
+
+    A class name held by two catalog rows gives the log row once per id.
+    """
+    return resolve_class_ids(clean_log, class_catalog).select(
+        "member_id", "date", "class", "class_id", "notes", *POSITION_SLOTS, *MOVE_SLOTS, "exported_at")
+
+
 def resolve_skill_ids(clean_log: DataFrame, catalog: DataFrame, spec: SkillSpec) -> DataFrame:
     return resolve_names(unpivot_skill(clean_log, spec), spec.skill, catalog, spec.skill_id)
 

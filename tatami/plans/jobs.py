@@ -14,9 +14,11 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tatami.operators import activity, grains, quality, reports, series, sketches
 from tatami.operators.cleaning import clean_wide_log, normalize_headers
+from tatami.operators.keys import dimension_ids
 from tatami.operators.metrics import CLASSES, MINUTES, MONTHS, attendance_metrics, skill_metrics
 from tatami.operators.models import attendance_joined, moves_joined, positions_joined
 from tatami.plans import catalogs as catalog_plans
@@ -71,6 +73,19 @@ def unpivot_positions_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest.unpivot_skill(Tables(spark, root).clean_log(), ingest.POSITIONS)
 
 
+def normalize_log_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ingest.normalize_log(t.clean_log(), t.class_catalog)
+
+
+def dimension_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    parts = [dimension_ids(catalog).select(F.lit(name).alias("catalog_name"), "id", "name")
+             for name, catalog in (("class", t.class_catalog), ("move", t.move_catalog),
+                                   ("position", t.position_catalog))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def resolve_class_ids_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return ingest.resolve_class_ids(t.clean_log(), t.class_catalog).select(
