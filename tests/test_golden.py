@@ -136,3 +136,17 @@ def test_empty_facts_give_empty_marts(spark, facts):
     assert reports.kpi_summary(attendance_metrics(attendance_joined(empty, cats.classes))).count() == 0
     row = reports.last_updated(empty).collect()
     assert len(row) == 1 and row[0]["last_updated"] is None and row[0]["label"] is None
+
+
+def test_headers_of_the_stored_log_match_a_direct_reading(spark):
+    import os
+    import re
+
+    import pyarrow.parquet as pq
+
+    from tatami.plans import jobs
+    from tests.conftest import data_dir
+    root = os.path.join(data_dir(), "sf0.01")
+    names = pq.read_schema(os.path.join(root, "training_log.parquet")).names
+    expected = sorted((i, n, re.sub(r"\W+", "", n.lower())) for i, n in enumerate(names, start=1))
+    assert sorted(tuple(r) for r in jobs.normalize_headers_job(spark, root).collect()) == expected
