@@ -44,7 +44,9 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 def _batch_writer(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        # Rebalance lets adaptive execution merge the state partitions'
+        # small outputs into files of a useful size before writing.
+        batch.hint("rebalance").write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
     return write
 
 
@@ -162,7 +164,9 @@ def session_arrivals_stream(log_stream: DataFrame, class_catalog: DataFrame, out
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            (batch.drop("last_seen").write.mode("overwrite").partitionBy("month")
+            # Rebalancing on month gives each month few files; a month with
+            # many sessions in one batch is split by adaptive execution.
+            (batch.drop("last_seen").hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
              .parquet(f"{out_root}/session_arrivals/batch_id={batch_id}"))
             _, late = _month_report(batch.drop("last_seen"), lateness_days)
             late.write.mode("overwrite").parquet(f"{out_root}/late_sessions/batch_id={batch_id}")
@@ -218,7 +222,7 @@ def _write_current_contributions(batch: DataFrame, batch_id: int, table_path: st
     pairs = F.flatten(F.transform(current, lambda v: F.transform(
         v["moves"], lambda m: F.struct(m["move"].alias("move"), v["year"].alias("year"), m["n"].alias("n")))))
     (batch.select(*LOGGED_CLASS, pairs.alias("contributions"), F.lit(batch_id).cast("long").alias("batch"))
-     .write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
+     .hint("rebalance").write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
 
 
 def skill_count_stream(log_stream: DataFrame, move_catalog: DataFrame, table_path: str,
