@@ -42,23 +42,6 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _batch_writer(table_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Rebalance lets adaptive execution merge the state partitions'
-        # small outputs into files of a useful size before writing.
-        batch.hint("rebalance").write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
-    return write
-
-
-def _run(stream: DataFrame, output_mode: str, table_path: str, checkpoint: str,
-         available_now: bool = True) -> None:
-    query = (stream.writeStream.outputMode(output_mode)
-             .foreachBatch(_batch_writer(table_path))
-             .option("checkpointLocation", checkpoint))
-    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="0 seconds")
-    query.start().awaitTermination()
-
-
 def _sessions(log_stream: DataFrame, class_catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows with a real date and a resolved class, rows held back) of the cleaned stream."""
     parsed = clean_wide_log(log_stream).withColumn("_date", parse_sheet_date("date"))
@@ -73,28 +56,42 @@ def _sessions(log_stream: DataFrame, class_catalog: DataFrame) -> tuple[DataFram
 
 
 # -- current attendance ----------------------------------------------------
+def _run_batches(stream: DataFrame, write, checkpoint: str, available_now: bool) -> None:
+    query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="0 seconds")
+    query.start().awaitTermination()
+
+
 def ingest_attendance_stream(log_stream: DataFrame, class_catalog: DataFrame, table_path: str,
                              quarantine_path: str, checkpoint: str, available_now: bool = True) -> None:
     """Keep the attendance table current as log rows stream in.
 
-    The latest (exported_at, notes) of each session is a streaming max
-    held in the state store, so a correction exported later replaces the
-    earlier version, and a late replay of an old version changes nothing.
-    Rows with a bad date or an unknown class stream into a quarantine table.
+    The latest (exported_at, notes) of a session is a maximum, and maxima
+    combine in any order: every micro-batch writes the maximum of each
+    session it saw into its own folder, and readers take the maximum over
+    all folders. A correction exported later therefore replaces an earlier
+    version whichever batch brings it, no state store has to hold every
+    session, and a replayed batch rewrites only its own folder. Rows with a
+    bad date or an unknown class go to a quarantine folder of the same batch.
     """
-    good, held = _sessions(log_stream, class_catalog)
-    latest = (good.groupBy(*SESSION)
-              .agg(F.max(F.struct("exported_at", "notes")).alias("_latest"))
-              .select(*SESSION, F.col("_latest.exported_at").alias("exported_at"),
-                      F.col("_latest.notes").alias("notes")))
-    (held.writeStream.format("parquet").option("path", quarantine_path)
-     .option("checkpointLocation", f"{checkpoint}/quarantine")
-     .trigger(availableNow=True).start().awaitTermination())
-    _run(latest, "update", table_path, f"{checkpoint}/attendance", available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            good, held = _sessions(batch, class_catalog)
+            held.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            latest = (good.groupBy(*SESSION)
+                      .agg(F.max(F.struct("exported_at", "notes")).alias("_latest"))
+                      .select(*SESSION, F.col("_latest.exported_at").alias("exported_at"),
+                              F.col("_latest.notes").alias("notes")))
+            latest.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    _run_batches(log_stream, write, checkpoint, available_now)
 
 
 def current_attendance(spark: SparkSession, table_path: str) -> DataFrame:
-    """The attendance table as of the last batch: one row per session."""
+    """The attendance table as of the last batch: the latest version of every session."""
     versions = spark.read.parquet(table_path)
     folded = versions.groupBy(*SESSION).agg(F.max(F.struct("exported_at", "notes")).alias("_v"))
     return folded.select("member_id", "date", F.col("class_id").cast("int"), F.col("_v.notes").alias("notes"))
@@ -145,45 +142,45 @@ def session_arrivals_stream(log_stream: DataFrame, class_catalog: DataFrame, out
                             checkpoint: str, lateness_days: int = 28, available_now: bool = True) -> None:
     """Stream first export times of sessions, and emit each month once its allowance has passed.
 
-    The state store keeps, per session, its earliest and latest export
-    time. Every micro-batch writes the sessions it changed into
-    ``session_arrivals`` (one folder per batch, partitioned by month) and
-    its late ones into ``late_sessions``. The stream clock is the latest
-    export time seen so far, kept per batch in ``clock``. The months whose
-    close (the next month's UTC midnight plus ``lateness_days``) falls
-    between the previous clock and this one are counted from their own
-    month partitions of the stored arrivals and appended to
-    ``closed_months``. A replayed batch rewrites its own folders only.
+    A session's first export time is a minimum, and minima combine in any
+    order, so every micro-batch writes the earliest export of each session
+    it saw into ``session_arrivals`` (one folder per batch, partitioned by
+    month) and the late ones among them into ``late_sessions``; readers take
+    the minimum over all folders. The stream clock is the latest export
+    time seen so far, kept per batch in ``clock``. The months whose close
+    (the next month's UTC midnight plus ``lateness_days``) falls between the
+    previous clock and this one are counted from their own month partitions
+    of the stored arrivals and appended to ``closed_months``. A replayed
+    batch rewrites its own folders only.
     """
-    good, _ = _sessions(log_stream, class_catalog)
-    arrivals = (good.groupBy(*SESSION)
-                .agg(F.min("exported_at").alias("arrival"), F.max("exported_at").alias("last_seen"))
-                .withColumn("month", month_key("date")))
     spark = log_stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            good, _ = _sessions(batch, class_catalog)
+            arrivals = (good.groupBy(*SESSION).agg(F.min("exported_at").alias("arrival"))
+                        .withColumn("month", month_key("date")))
             # Rebalancing on month gives each month few files; a month with
             # many sessions in one batch is split by adaptive execution.
-            (batch.drop("last_seen").hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
+            (arrivals.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
              .parquet(f"{out_root}/session_arrivals/batch_id={batch_id}"))
-            _, late = _month_report(batch.drop("last_seen"), lateness_days)
+            _, late = _month_report(arrivals, lateness_days)
             late.write.mode("overwrite").parquet(f"{out_root}/late_sessions/batch_id={batch_id}")
-            seen = batch.agg(F.max("last_seen").alias("clock"), F.min("date").alias("earliest")).first()
-            previous, earliest = None, seen["earliest"]
+            seen = batch.agg(F.max("exported_at").alias("clock")).first()["clock"]
+            first_day = good.agg(F.min("date").alias("earliest")).first()["earliest"]
+            previous, earliest = None, first_day
             if _exists(spark, f"{out_root}/clock"):
                 before = (spark.read.parquet(f"{out_root}/clock").where(F.col("batch") < batch_id)
                           .agg(F.max("clock").alias("clock"), F.min("earliest").alias("earliest")).first())
                 previous = before["clock"]
                 if before["earliest"] is not None and (earliest is None or before["earliest"] < earliest):
                     earliest = before["earliest"]
-            clocks = [c for c in (previous, seen["clock"]) if c is not None]
+            clocks = [c for c in (previous, seen) if c is not None]
             clock = max(clocks) if clocks else None
             if clock is None or earliest is None:
                 return
-            clock_row = [(batch_id, clock, earliest)]
-            (spark.createDataFrame(clock_row, "batch long, clock timestamp, earliest date")
+            (spark.createDataFrame([(batch_id, clock, earliest)], "batch long, clock timestamp, earliest date")
              .write.mode("overwrite").parquet(f"{out_root}/clock/batch_id={batch_id}"))
             utc = dt.timezone.utc
             newly = months_closing(earliest, previous.astimezone(utc) if previous else None,
@@ -196,10 +193,7 @@ def session_arrivals_stream(log_stream: DataFrame, class_catalog: DataFrame, out
         finally:
             batch.unpersist()
 
-    query = (arrivals.writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", checkpoint))
-    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="0 seconds")
-    query.start().awaitTermination()
+    _run_batches(log_stream, write, checkpoint, available_now)
 
 
 def monthly_attendance(spark: SparkSession, arrivals_path: str, lateness_days: int = 28) -> tuple[DataFrame, DataFrame]:
