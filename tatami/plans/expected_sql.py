@@ -12,5 +12,5 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}

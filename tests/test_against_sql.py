@@ -1,16 +1,16 @@
-"""Every query with reference SQL returns exactly what the SQL returns."""
+"""Every query with expected SQL returns exactly what the SQL returns."""
 
 import os
 
 import pytest
 
 from tatami.plans import jobs
-from tatami.plans.reference_sql import reference_sql
+from tatami.plans.expected_sql import expected_sql
 from tatami.streaming import jobs as stream_jobs
 from tests.compare import diff, duckdb_rows, spark_rows
 from tests.conftest import data_dir
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def job_for(name):

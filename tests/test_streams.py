@@ -6,13 +6,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tatami.plans.reference_sql import reference_sql
+from tatami.plans.expected_sql import expected_sql
 from tatami.sources.tables import read_table
 from tatami.streaming import log_stream
 from tests.compare import duckdb_rows, spark_rows
 from tests.conftest import data_dir
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 @pytest.fixture(scope="module")
