@@ -59,6 +59,32 @@ def missing_references(fact: DataFrame, column: str, catalog: DataFrame, table_n
                           F.col("missing_id").cast("int").alias("missing_id"), "rows")
 
 
+def missing_references_many(facts: Sequence[tuple[str, DataFrame, Sequence[tuple[str, DataFrame]]]]) -> DataFrame:
+    """Missing ids of several fact columns, each fact scanned once.
+
+    ``facts`` holds (table name, fact, [(column, catalog), ...]). Every
+    fact's id columns become tagged (table, column, id) rows in one pass,
+    are counted with partial aggregation, and one broadcast anti-join
+    against the catalog ids, tagged by (table, column), keeps the misses.
+    """
+    used, known = None, None
+    for table, fact, columns in facts:
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("int").alias("missing_id"))
+                          for c, _ in columns])
+        rows = (fact.select(F.inline(cells)).where(F.col("missing_id").isNotNull())
+                .select(F.lit(table).alias("table_name"), "column_name", "missing_id"))
+        used = rows if used is None else used.unionByName(rows)
+        for c, catalog in columns:
+            ids = catalog.select(F.lit(table).alias("_table"), F.lit(c).alias("_column"),
+                                 F.col("id").cast("int").alias("_id"))
+            known = ids if known is None else known.unionByName(ids)
+    counted = used.groupBy("table_name", "column_name", "missing_id").agg(F.count(F.lit(1)).alias("rows"))
+    known = bounded_broadcast(known.distinct())
+    cond = ((counted["table_name"] == known["_table"]) & (counted["column_name"] == known["_column"])
+            & (counted["missing_id"] == known["_id"]))
+    return counted.join(known, cond, "left_anti")
+
+
 SESSION_KEY = ["member_id", "date", "class_id"]
 
 

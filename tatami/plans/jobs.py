@@ -150,18 +150,12 @@ def check_unique_key_job(spark: SparkSession, root: str) -> DataFrame:
 
 def check_foreign_key_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    parts = [
-        quality.missing_references(t.class_attendance, "class_id", t.class_catalog, "class_attendance"),
-        quality.missing_references(t.moves_practiced, "class_id", t.class_catalog, "moves_practiced"),
-        quality.missing_references(t.positions_practiced, "class_id", t.class_catalog, "positions_practiced"),
-        quality.missing_references(t.moves_practiced, "move_id", t.move_catalog, "moves_practiced"),
-        quality.missing_references(t.positions_practiced, "position_id", t.position_catalog,
-                                   "positions_practiced"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return quality.missing_references_many([
+        ("class_attendance", t.class_attendance, [("class_id", t.class_catalog)]),
+        ("moves_practiced", t.moves_practiced, [("class_id", t.class_catalog), ("move_id", t.move_catalog)]),
+        ("positions_practiced", t.positions_practiced,
+         [("class_id", t.class_catalog), ("position_id", t.position_catalog)]),
+    ])
 
 
 def check_session_key_job(spark: SparkSession, root: str) -> DataFrame:
