@@ -91,3 +91,18 @@ def test_duplicate_names_fan_out(spark):
     clean = clean_wide_log(raw_log(spark))
     resolved = ingest.resolve_skill_ids(clean, catalogs(spark).moves, ingest.MOVES)
     assert sorted(r["move_id"] for r in resolved.where("move = 'Foot Lock'").collect()) == [4, 5]
+
+
+def test_single_column_check_agrees_with_the_log_check(spark):
+    import os
+
+    from tatami.operators.quality import unresolved_names
+    from tatami.plans import jobs
+    from tests.conftest import data_dir
+    t = jobs.Tables(spark, os.path.join(data_dir(), "sf0.01"))
+    clean = t.clean_log()
+    single = {(r["name"], r["rows"]) for r in unresolved_names(clean, "class", t.class_catalog, "class").collect()}
+    fused = {(r["name"], r["rows"]) for r in ingest.unresolved_log_names(clean, t.catalogs())
+             .where("kind = 'class'").collect()}
+    # The sample log has blank classes, which must be reported as null.
+    assert single == fused and any(name is None for name, _ in single)
