@@ -19,17 +19,17 @@ from pyspark.sql import functions as F
 
 from tatami.sources.tables import read_table
 
-DOMAINS = ("clean", "low_quality", "toxic")
-TARGETS = {"clean": 0.98, "low_quality": 0.01, "toxic": 0.01}
+DOMAINS = ("clean", "toxic")
+TARGETS = {"clean": 0.99, "toxic": 0.01}
 LABELLED = 20_000       # most labelled documents that the classifier is fitted on
 MARKERS = 200           # marker words of a domain
 MOST_FOUND = 4          # more markers than that in a text count as so many
 STEPS, STEP, PULL = 5_000, 0.5, 1e-4
 
 
-def domain_of(quality: Column, toxic: Column) -> Column:
-    """The domain that a document's labels put it in."""
-    return F.when(toxic == 1, "toxic").when(quality == 0, "low_quality").when(quality == 1, "clean")
+def domain_of(toxic: Column) -> Column:
+    """The domain that a document's label puts it in."""
+    return F.when(toxic == 1, "toxic").when(toxic == 0, "clean")
 
 
 def words_of(text: Column) -> Column:
@@ -41,7 +41,8 @@ def marker_words(labelled: DataFrame) -> dict[str, list[str]]:
     """For each domain but the first, the words that tell its documents apart best.
 
     ``labelled`` has ``text`` and ``domain``. A marker is in at least five of
-    the domain's documents and at least five times as common there as elsewhere.
+    the domain's documents and one in twenty of them, and at least ten times as
+    common there as elsewhere.
     """
     sizes = {r.domain: r.n for r in labelled.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
     words = labelled.select("domain", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word")).where("word <> ''")
@@ -51,7 +52,7 @@ def marker_words(labelled: DataFrame) -> dict[str, list[str]]:
         rest = sum(n for d, n in sizes.items() if d != domain)
         other = sum((F.col(d) for d in DOMAINS if d != domain), F.lit(0))
         inside, outside = F.col(domain) / max(sizes.get(domain, 0), 1), (other + 0.5) / max(rest, 1)
-        best = counts.where((F.col(domain) >= 5) & (inside >= 5 * outside)).orderBy((inside * F.log(inside / outside)).desc(), "word")
+        best = counts.where((F.col(domain) >= 5) & (inside >= 0.05) & (inside >= 10 * outside)).orderBy((inside * F.log(inside / outside)).desc(), "word")
         found[domain] = [r.word for r in best.select("word").limit(MARKERS).collect()]
     return found
 
@@ -94,7 +95,7 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     """
     new = ["n_tokens", "rate", "copies", *[f"p_{d}" for d in DOMAINS]]
     docs = docs.drop(*[c for c in new if c not in (id_col, text_col)])
-    known = labels.select(F.col("doc_id").alias(id_col), domain_of(F.col("quality"), F.col("toxic")).alias("domain")).where("domain is not null")
+    known = labels.select(F.col("doc_id").alias(id_col), domain_of(F.col("toxic")).alias("domain")).where("domain is not null")
     sample = known.orderBy(F.xxhash64(id_col), id_col, "domain").limit(LABELLED)
     labelled = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(sample), id_col).select("text", "domain").checkpoint()
     markers = marker_words(labelled)

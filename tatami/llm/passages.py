@@ -35,7 +35,7 @@ from tatami.llm.words import rolling_hashes, rows_of_words, starts_within_rows,
 from tatami.sources.tables import read_table
 
 WINDOW = 13
-ROW_BITS = 28       # cells of each of the sketch's two rows: 2**28, one bit each once merged
+ROW_BITS = 27       # cells of each of the sketch's two rows: 2**27, one bit each once merged
 RANGE_BITS = 23     # cells that one task merges: 2**23
 
 
@@ -60,7 +60,7 @@ def _smallest_runs(hashes: np.ndarray, starts: np.ndarray, window: int) -> tuple
 
 
 def repeat_sketch(docs: DataFrame, text_col: str, window: int) -> np.ndarray:
-    """Bits of the cells that partitions together counted more than once (64 MB)."""
+    """Bits of the cells that partitions together counted more than once (32 MB)."""
     blocks = 1 << (RANGE_BITS - 16)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from tatami.sources.tables import read_table
 
 FEATURES = 1024         # hashed groups of three bytes, the last one for repeated words
 DIMENSIONS = 48         # length of the latent vectors
-LABELLED = 8_000        # most labelled documents that the model is fitted on and keeps
+LABELLED = 5_000        # most labelled documents that the model is fitted on and keeps
 NEIGHBOURS = 25
 THRESHOLD = 0.7
 CHUNK_BYTES = 1 << 20

@@ -2,7 +2,9 @@
 
 For tokenizers that drop white space and never join characters across it, the
 ids of a text are the ids of its words one after the other. Corpora repeat
-their words, so the encoder keeps the ids of words it has seen.
+their words, so the encoder keeps the ids of words it has seen. If the
+tokenizer also ignores case and parts letters from punctuation, a word such as
+``Bridge,`` is looked up as ``bridge`` and ``,``.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_000_000
-WORDS_AT_ONCE = 2_000
+WORDS_AT_ONCE = 10_000
 
 
 class WordEncoder:
@@ -26,11 +28,23 @@ class WordEncoder:
         special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
         self.mark_id, self.mark = special[0] if special else (None, None)
         self.known: dict[bytes, bytes] = {}
+        self.parts = self._encode_apart("Ab.,") == self._encode_apart("ab") + self._encode_apart(".,")
 
     def _encode_apart(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
+        """Learn new words, by their parts where that gives the same ids."""
+        split = {}
+        for word in words if self.parts else ():
+            stem = word.lower().rstrip(b".,")
+            if stem != word and stem[-1:].isalnum() and b"<" not in word:
+                split[word] = stem, word[len(stem):]
+        self._encode_together(list(words.difference(split).union(*split.values()).difference(self.known, (b"",))))
+        self.known[b""] = b""
+        self.known.update((word, self.known[stem] + self.known[rest]) for word, (stem, rest) in split.items())
+
+    def _encode_together(self, words: list[bytes]) -> None:
         """Encode many words in one text, with a special token between them."""
         texts = [w.decode() for w in words]
         plain = [k for k, t in enumerate(texts) if self.mark and "<" not in t]
@@ -49,7 +63,7 @@ class WordEncoder:
         split = [(text or "").encode().split() for text in texts]
         missing = set().union(*split).difference(self.known)
         if missing:
-            self._learn(list(missing))
+            self._learn(missing)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -21,10 +21,10 @@ def corpus(spark):
     rng, texts, labels = random.Random(2), {}, []
     for i in range(300):
         kind = i % 10
-        text = words(rng, 40, 300) + (["awful", "nasty,"] if kind == 0 else ["%%%", "|"] * 3 if kind < 3 else [])
+        text = words(rng, 40, 300) + (["awful", "nasty,"] if kind == 0 else [])
         texts[i] = " ".join(text)
         if i % 2 or kind == 0:
-            labels.append((i, int(kind in (0, *range(3, 10))), int(kind == 0)))
+            labels.append((i, 1, int(kind == 0)))
     return documents(spark, texts | {900: None, 901: ""}), spark.createDataFrame(
         [*labels, (900, None, None), (7777, 1, 0)], "doc_id long, quality int, toxic int")
 
@@ -34,8 +34,8 @@ def test_clean_documents_stay_once_and_others_are_thinned(spark):
     mixed = mix_to_targets(docs.withColumn("rate", F.lit("clash")), labels)
     got = {r.doc_id: r for r in mixed.collect()}
     assert mixed.columns[:5] == docs.columns and len(got) == 302
-    assert all(got[i].copies == 1 for i in range(300) if i % 10 >= 3) and got[900].copies == 1
-    assert sum(got[i].copies for i in range(300) if i % 10 < 3) < 15
+    assert all(got[i].copies == 1 for i in range(300) if i % 10) and got[900].copies == 1
+    assert sum(got[i].copies for i in range(300) if i % 10 == 0) < 10
 
 
 def test_without_labels_and_without_documents(spark):
