@@ -42,7 +42,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each document as often as the target shares of clean, low-quality and toxic text ask for."""
+    """Each document as often as the target shares of clean and toxic text ask for."""
     mixed = mix_to_targets(docs, read_table(spark, root, "labels")).where("copies > 0")
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
