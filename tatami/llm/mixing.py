@@ -41,7 +41,7 @@ def marker_words(labelled: DataFrame) -> dict[str, list[str]]:
     """For each domain but the first, the words that tell its documents apart best.
 
     ``labelled`` has ``text`` and ``domain``. A marker is in at least five of
-    the domain's documents and one in twenty of them, and at least ten times as
+    the domain's documents and one in a hundred of them, and twenty times as
     common there as elsewhere.
     """
     sizes = {r.domain: r.n for r in labelled.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -52,7 +52,7 @@ def marker_words(labelled: DataFrame) -> dict[str, list[str]]:
         rest = sum(n for d, n in sizes.items() if d != domain)
         other = sum((F.col(d) for d in DOMAINS if d != domain), F.lit(0))
         inside, outside = F.col(domain) / max(sizes.get(domain, 0), 1), (other + 0.5) / max(rest, 1)
-        best = counts.where((F.col(domain) >= 5) & (inside >= 0.05) & (inside >= 10 * outside)).orderBy((inside * F.log(inside / outside)).desc(), "word")
+        best = counts.where((F.col(domain) >= 5) & (inside >= 0.01) & (inside >= 20 * outside)).orderBy((inside * F.log(inside / outside)).desc(), "word")
         found[domain] = [r.word for r in best.select("word").limit(MARKERS).collect()]
     return found
 
