@@ -7,7 +7,8 @@
 ``--source`` is a folder of Parquet tables (the raw log, the catalogs and,
 on the first run, the stored facts); ``--store`` is the folder whose
 published tables the load replaces. A store that has published nothing yet
-starts from the facts under ``--source``.
+starts from the facts under ``--source``. A load that fails its checks exits
+with status 1 and lists the names that no catalog knows.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tatami.plans import jobs, marts
+from tatami.plans import ingest, jobs, marts
 from tatami.session import build_session
 from tatami.sources.store import TableStore
 from tatami.streaming import jobs as stream_jobs
@@ -43,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--rows", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     if args.command == "query":
         _query(args.name)(spark, args.source).show(args.rows, truncate=False)
         return 0
@@ -51,9 +52,14 @@ def main(argv: list[str] | None = None) -> int:
     store = TableStore(spark, args.store, seed_root=args.source)
     if args.command == "weekly-refresh":
         out = marts.weekly_refresh(tables.training_log, tables.catalogs(), store)
-    else:
-        out = marts.refresh_marts(store, tables.catalogs())
-    out.show(truncate=False)
+        out.show(truncate=False)
+        if out.where("status = 'failed'").isEmpty():
+            return 0
+        offenders = ingest.unresolved_log_names(tables.clean_log(), tables.catalogs()).orderBy("kind", "name")
+        for row in offenders.toLocalIterator():
+            print(f"unknown {row.kind}: {row.name!r} ({row.rows} rows)", file=sys.stderr)
+        return 1
+    marts.refresh_marts(store, tables.catalogs()).show(truncate=False)
     return 0
 
 

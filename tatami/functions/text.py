@@ -38,8 +38,11 @@ def hours_from_minutes(minutes: str | Column) -> Column:
 def utc_label(ts: str | Column) -> Column:
     """An instant written 'yyyy-MM-dd HH:mm:ss UTC' in UTC, whatever the session zone."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    wall = F.to_utc_timestamp(col, F.current_timezone())
-    return F.when(col.isNotNull(), F.concat(F.date_format(wall, "yyyy-MM-dd HH:mm:ss"), F.lit(" UTC")))
+    seconds = F.unix_seconds(col)
+    second = F.pmod(seconds, F.lit(86400)).cast("int")
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).cast("string")
+    clock = F.format_string("%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    return F.when(col.isNotNull(), F.concat(day, F.lit(" "), clock, F.lit(" UTC")))
 
 
 def leader_headline_text(names: Column, skill_type: Column, view: Column) -> Column:

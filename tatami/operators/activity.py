@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tatami.functions.dates import month_key, parse_sheet_date, utc_date, year_key
 from tatami.functions.text import hours_from_minutes
-from tatami.operators.keys import bounded_broadcast
 from tatami.operators.ranking import histogram_rank, small_group_rank
 
 
@@ -19,7 +18,7 @@ def minutes_by_class_type(joined: DataFrame) -> DataFrame:
 
 def with_location(joined: DataFrame, class_catalog: DataFrame) -> DataFrame:
     """The attendance model with the class's gym (null for an unknown class)."""
-    gyms = bounded_broadcast(class_catalog.select(F.col("id").alias("class_id"), "location"))
+    gyms = class_catalog.select(F.col("id").alias("class_id"), "location")
     return joined.join(gyms, "class_id", "left")
 
 
@@ -39,7 +38,7 @@ def attendance_by_location(joined: DataFrame, class_catalog: DataFrame) -> DataF
 
 def move_type_mix(moves_practiced: DataFrame, move_catalog: DataFrame) -> DataFrame:
     """Times practiced per (year, move type) and its share of the year."""
-    types = bounded_broadcast(move_catalog.select(F.col("id").alias("move_id"), F.col("type").alias("move_type")))
+    types = move_catalog.select(F.col("id").alias("move_id"), F.col("type").alias("move_type"))
     counted = (moves_practiced.join(types, "move_id", "left")
                .groupBy(year_key("date").alias("year"), "move_type")
                .agg(F.count(F.lit(1)).alias("times_practiced")))
@@ -100,7 +99,7 @@ def class_popularity_rank(attendance: DataFrame, class_catalog: DataFrame) -> Da
     A year holds at most one row per class id, so the ranking window is
     bounded by the number of classes.
     """
-    names = bounded_broadcast(class_catalog.select(F.col("id").alias("class_id"), F.col("name").alias("class")))
+    names = class_catalog.select(F.col("id").alias("class_id"), F.col("name").alias("class"))
     per_member = (attendance.groupBy(year_key("date").alias("year"), "class_id", "member_id")
                   .agg(F.count(F.lit(1)).alias("_n")))
     per_class = (per_member.groupBy("year", "class_id")

@@ -1,4 +1,4 @@
-"""Name-to-id resolution, bounded broadcasts and dense fact ids."""
+"""Name-to-id resolution and dense fact ids."""
 
 from __future__ import annotations
 
@@ -7,32 +7,19 @@ from pyspark.sql import functions as F
 
 from tatami.session import checkpoint_dir
 
-# Largest catalog (in rows) that is shipped whole to every task. Catalogs are
-# a few hundred rows; a larger one falls back to a shuffled join, where
-# adaptive execution splits a skewed name.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking its row count."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def dimension_ids(catalog: DataFrame) -> DataFrame:
     """The (id, name) pairs of a catalog, the only columns name resolution needs."""
     return catalog.select("id", "name")
 
 
-def resolve_names(df: DataFrame, name_col: str, catalog: DataFrame, id_col: str,
-                  max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def resolve_names(df: DataFrame, name_col: str, catalog: DataFrame, id_col: str) -> DataFrame:
     """Add ``id_col``: the id of every catalog row whose name equals ``name_col`` exactly.
 
     A name listed under several ids gives one row per id (the join fans
     out); a name with no match, or null, keeps one row with a null id.
     """
     ids = catalog.select(F.col("name").alias("_name"), F.col("id").alias(id_col))
-    ids = bounded_broadcast(ids, max_broadcast_rows)
     return df.join(ids, df[name_col] == ids["_name"], "left").drop("_name")
 
 

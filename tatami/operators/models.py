@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tatami.functions.dates import month_key, year_key
-from tatami.operators.keys import bounded_broadcast
 
 
 def attendance_joined(attendance: DataFrame, class_catalog: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def attendance_joined(attendance: DataFrame, class_catalog: DataFrame) -> DataFr
     classes = class_catalog.select(
         F.col("id").alias("class_id"), F.col("name").alias("class"),
         F.col("type").alias("class_type"), F.col("duration").alias("class_duration"))
-    joined = attendance.join(bounded_broadcast(classes), "class_id", "left")
+    joined = attendance.join(classes, "class_id", "left")
     return joined.select(
         "member_id", "date", year_key("date").alias("year"), month_key("date").alias("month"),
         "class_id", "class", "class_type", "class_duration")
@@ -29,7 +28,7 @@ def attendance_joined(attendance: DataFrame, class_catalog: DataFrame) -> DataFr
 def skill_joined(practiced: DataFrame, catalog: DataFrame, skill_id: str, skill: str) -> DataFrame:
     """Practiced-skill rows with the skill's name and year (null name when unknown)."""
     names = catalog.select(F.col("id").alias(skill_id), F.col("name").alias(skill))
-    joined = practiced.join(bounded_broadcast(names), skill_id, "left")
+    joined = practiced.join(names, skill_id, "left")
     return joined.select("id", "member_id", "date", year_key("date").alias("year"),
                          "class_id", skill_id, skill)
 

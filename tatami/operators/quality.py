@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tatami.operators.keys import bounded_broadcast
 
 
 def unresolved_names(values: DataFrame, name_col: str, catalog: DataFrame, kind: str) -> DataFrame:
@@ -21,7 +20,7 @@ def unresolved_names(values: DataFrame, name_col: str, catalog: DataFrame, kind:
     A null value never matches, so it is reported as one value of its own.
     """
     counted = values.groupBy(F.col(name_col).alias("name")).agg(F.count(F.lit(1)).alias("rows"))
-    names = bounded_broadcast(catalog.select(F.col("name").alias("_name")).distinct())
+    names = catalog.select(F.col("name").alias("_name")).distinct()
     missing = counted.join(names, counted["name"] == names["_name"], "left_anti")
     return missing.select(F.lit(kind).alias("kind"), "name", "rows")
 
@@ -53,7 +52,7 @@ def missing_references(fact: DataFrame, column: str, catalog: DataFrame, table_n
     """Non-null values of ``fact.column`` that no catalog ``id`` holds, with row counts."""
     counted = (fact.where(F.col(column).isNotNull())
                .groupBy(F.col(column).alias("missing_id")).agg(F.count(F.lit(1)).alias("rows")))
-    ids = bounded_broadcast(catalog.select(F.col("id").alias("_id")).distinct())
+    ids = catalog.select(F.col("id").alias("_id")).distinct()
     missing = counted.join(ids, counted["missing_id"] == ids["_id"], "left_anti")
     return missing.select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
                           F.col("missing_id").cast("int").alias("missing_id"), "rows")
@@ -79,7 +78,7 @@ def missing_references_many(facts: Sequence[tuple[str, DataFrame, Sequence[tuple
                                  F.col("id").cast("int").alias("_id"))
             known = ids if known is None else known.unionByName(ids)
     counted = used.groupBy("table_name", "column_name", "missing_id").agg(F.count(F.lit(1)).alias("rows"))
-    known = bounded_broadcast(known.distinct())
+    known = known.distinct()
     cond = ((counted["table_name"] == known["_table"]) & (counted["column_name"] == known["_column"])
             & (counted["missing_id"] == known["_id"]))
     return counted.join(known, cond, "left_anti")

@@ -10,19 +10,17 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tatami.functions.dates import parse_sheet_date
 from tatami.operators.cleaning import clean_wide_log, rename_headers
-from tatami.operators.keys import assign_dense_ids, bounded_broadcast, resolve_names
+from tatami.operators.keys import assign_dense_ids, resolve_names
 from tatami.operators.quality import count_repeated_keys
 from tatami.operators.reshape import unpivot_slots
 from tatami.schemas import LOG_VERSION_COLUMNS, MOVE_SLOTS, POSITION_SLOTS
 from tatami.session import checkpoint_dir
 from tatami.sources.store import TableStore
-from tatami.sources.tables import spread_for_reuse
 
 FACT_TABLES = ("class_attendance", "moves_practiced", "positions_practiced")
 CHECK_NAMES = ("bad_date", "unresolved_class", "unresolved_move", "unresolved_position",
@@ -129,7 +127,6 @@ def unresolved_log_names(clean_log: DataFrame, catalogs: Catalogs) -> DataFrame:
              .unionByName(catalogs.moves.select(F.lit("move").alias("_kind"), F.col("name").alias("_name")))
              .unionByName(catalogs.positions.select(F.lit("position").alias("_kind"), F.col("name").alias("_name")))
              .distinct())
-    known = bounded_broadcast(known)
     cond = (counted["kind"] == known["_kind"]) & (counted["name"] == known["_name"])
     return counted.join(known, cond, "left_anti").select("kind", "name", "rows")
 
@@ -179,14 +176,11 @@ def ingest_training_log(raw_log: DataFrame, catalogs: Catalogs, store: TableStor
     tables as they were.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    clean = spread_for_reuse(clean_wide_log(raw_log)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = dict(load_checks(clean, catalogs).collect())
-        if all(v == 0 for v in counts.values()):
-            store.replace(build_facts(clean, catalogs, run_ts))
-        return _checks_frame(raw_log.sparkSession, counts)
-    finally:
-        clean.unpersist()
+    clean = clean_wide_log(raw_log)
+    counts = dict(load_checks(clean, catalogs).collect())
+    if all(v == 0 for v in counts.values()):
+        store.replace(build_facts(clean, catalogs, run_ts))
+    return _checks_frame(raw_log.sparkSession, counts)
 
 
 def member_problems(clean_log: DataFrame, catalogs: Catalogs) -> DataFrame:
@@ -201,32 +195,30 @@ def member_problems(clean_log: DataFrame, catalogs: Catalogs) -> DataFrame:
     which add a flag without fanning rows out.
     """
     def known(names: DataFrame, alias: str) -> DataFrame:
-        return bounded_broadcast(names.select(F.col("name").alias(alias)).distinct())
+        return names.select(F.col("name").alias(alias)).distinct()
 
     flagged = clean_log.withColumn("_date", parse_sheet_date("date"))
     classes = known(catalogs.classes, "_cname")
     flagged = (flagged.join(classes, flagged["class"] == classes["_cname"], "left")
                .withColumn("_class_ok", F.col("_cname").isNotNull()).drop("_cname"))
-    slot_bad = []
+    slot_bad = {}
     for spec in (MOVES, POSITIONS):
         names = known(_catalog_of(catalogs, spec), "_sname")
         for slot in spec.slots:
             alias = f"_{slot}_name"
             flagged = (flagged.join(names.withColumnRenamed("_sname", alias),
                                     flagged[slot] == F.col(alias), "left"))
-            slot_bad.append(F.col(slot).isNotNull() & F.col(alias).isNull())
-    bad_slot = F.lit(False)
-    for b in slot_bad:
-        bad_slot = bad_slot | b
+            bad = F.col(slot).isNotNull() & F.col(alias).isNull()
+            slot_bad[spec.skill] = slot_bad.get(spec.skill, F.lit(False)) | bad
     return flagged.select(
         "member_id", "_date", "class", "_class_ok",
         F.col("_date").isNull().alias("bad_date"), (~F.col("_class_ok")).alias("unresolved_class"),
-        bad_slot.alias("unresolved_slot"),
+        slot_bad[MOVES.skill].alias("unresolved_move"), slot_bad[POSITIONS.skill].alias("unresolved_position"),
         *[c for c in clean_log.columns if c not in ("member_id", "class")])
 
 
 def _member_outcomes(flags: DataFrame) -> DataFrame:
-    bad = F.col("bad_date") | F.col("unresolved_class") | F.col("unresolved_slot")
+    bad = F.col("bad_date") | F.col("unresolved_class") | F.col("unresolved_move") | F.col("unresolved_position")
     per_key = (flags.groupBy("member_id", "_date", "class", "_class_ok")
                .agg(F.count(F.lit(1)).alias("_n"), F.count_if(bad).alias("_bad")))
     session = F.col("_date").isNotNull() & F.col("_class_ok")
@@ -247,7 +239,8 @@ def _quarantine(flags: DataFrame, failed: DataFrame) -> DataFrame:
     repeated = F.col("_date").isNotNull() & F.col("_class_ok") & (F.col("_key_rows") > 1)
     failing = F.concat_ws(",", F.when(F.col("bad_date"), F.lit("bad_date")),
                           F.when(F.col("unresolved_class"), F.lit("unresolved_class")),
-                          F.when(F.col("unresolved_slot"), F.lit("unresolved_slot")),
+                          F.when(F.col("unresolved_move"), F.lit("unresolved_move")),
+                          F.when(F.col("unresolved_position"), F.lit("unresolved_position")),
                           F.when(repeated, F.lit("repeated_session")))
     return joined.select("member_id", "date", "class", "notes", *POSITION_SLOTS, *MOVE_SLOTS,
                          "exported_at", F.nullif(failing, F.lit("")).alias("failed_checks"))
@@ -267,28 +260,26 @@ def ingest_by_member(raw_log: DataFrame, catalogs: Catalogs, store: TableStore,
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     spark = raw_log.sparkSession
-    clean = spread_for_reuse(clean_wide_log(raw_log)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checkpoint_dir(spark)
-        flags = member_problems(clean, catalogs)
-        outcomes = _member_outcomes(flags).checkpoint(eager=True)
-        loaded = outcomes.where("loaded").select("member_id")
-        failed = outcomes.where(~F.col("loaded")).select("member_id")
-        loaded_log = clean.join(loaded, "member_id", "left_semi")
-        built = build_facts(loaded_log, catalogs, run_ts)
-        tables = {}
-        for name in FACT_TABLES:
-            kept = store.read(name).join(loaded, "member_id", "left_anti")
-            fresh = built[name]
-            if name != "class_attendance":
-                top = kept.agg(F.max("id")).first()[0] or 0
-                fresh = fresh.withColumn("id", F.col("id") + F.lit(int(top)).cast("long"))
-            tables[name] = kept.unionByName(fresh, allowMissingColumns=True).select(*store.read(name).columns)
-        tables["log_quarantine"] = _quarantine(flags, failed)
-        store.replace(tables)
-        return outcomes
-    finally:
-        clean.unpersist()
+    clean = clean_wide_log(raw_log)
+    checkpoint_dir(spark)
+    stored = store.snapshot()
+    flags = member_problems(clean, catalogs)
+    outcomes = _member_outcomes(flags).checkpoint(eager=True)
+    loaded = outcomes.where("loaded").select("member_id")
+    failed = outcomes.where(~F.col("loaded")).select("member_id")
+    loaded_log = clean.join(loaded, "member_id", "left_semi")
+    built = build_facts(loaded_log, catalogs, run_ts)
+    tables = {}
+    for name in FACT_TABLES:
+        kept = stored.read(name).join(loaded, "member_id", "left_anti")
+        fresh = built[name]
+        if name != "class_attendance":
+            top = kept.agg(F.max("id")).first()[0] or 0
+            fresh = fresh.withColumn("id", F.col("id") + F.lit(int(top)).cast("long"))
+        tables[name] = kept.unionByName(fresh, allowMissingColumns=True).select(*stored.read(name).columns)
+    tables["log_quarantine"] = _quarantine(flags, failed)
+    store.replace(tables)
+    return outcomes
 
 
 def merge_log_exports(raw_log: DataFrame) -> DataFrame:

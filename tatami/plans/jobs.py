@@ -221,19 +221,28 @@ def positions_joined_job(spark: SparkSession, root: str) -> DataFrame:
     return positions_joined(t.positions_practiced, t.position_catalog)
 
 
+def _stored_mart(spark: SparkSession, root: str, name: str, mart: DataFrame) -> DataFrame:
+    """Store ``mart`` whole under its name, and return the stored table."""
+    store = new_store(spark, root, "mart")
+    store.replace({name: mart})
+    return store.read(name)
+
+
 def class_attendance_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return marts.class_attendance_metrics(t.class_attendance, t.class_catalog)
+    return _stored_mart(spark, root, "class_attendance_metrics",
+                        marts.class_attendance_metrics(t.class_attendance, t.class_catalog))
 
 
 def move_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return marts.move_metrics(t.moves_practiced, t.move_catalog)
+    return _stored_mart(spark, root, "move_metrics", marts.move_metrics(t.moves_practiced, t.move_catalog))
 
 
 def position_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return marts.position_metrics(t.positions_practiced, t.position_catalog)
+    return _stored_mart(spark, root, "position_metrics",
+                        marts.position_metrics(t.positions_practiced, t.position_catalog))
 
 
 def member_attendance_metrics_job(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,8 @@ def position_metrics(positions_practiced: DataFrame, position_catalog: DataFrame
 
 
 def build_marts(store: TableStore, catalogs: Catalogs) -> dict[str, DataFrame]:
-    """The three marts over the store's current facts."""
+    """The three marts over the store's current facts, all of one run."""
+    store = store.snapshot()
     return {
         "class_attendance_metrics": class_attendance_metrics(store.read("class_attendance"), catalogs.classes),
         "move_metrics": move_metrics(store.read("moves_practiced"), catalogs.moves),

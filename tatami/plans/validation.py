@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tatami.operators.keys import bounded_broadcast
 from tatami.operators.metrics import attendance_metrics, skill_metrics
 from tatami.operators.models import attendance_joined, moves_joined, positions_joined
 from tatami.operators.quality import SESSION_KEY, count_repeated_keys, null_counts
@@ -53,7 +52,7 @@ def _reference_and_null_rows(fact: DataFrame, column: str, catalog: DataFrame,
     The catalog ids are broadcast after a size check; a left join marks
     rows whose id is missing, and one aggregate counts both kinds of rows.
     """
-    ids = bounded_broadcast(catalog.select(F.col("id").alias("_id"), F.lit(True).alias("_known")).distinct())
+    ids = catalog.select(F.col("id").alias("_id"), F.lit(True).alias("_known")).distinct()
     marked = fact.join(ids, fact[column] == ids["_id"], "left")
     any_null = F.lit(False)
     for c in required:

@@ -2,8 +2,10 @@
 
 Each run writes its tables under a new folder of its own and then publishes
 them by writing the next numbered manifest, a small JSON file naming the
-folder of every table. Readers use the highest manifest, so they see either
-all tables of one run or all of the next, never a mixture; a run that stops
+folder of every table. Readers use the highest manifest, and a reader of
+several tables takes a snapshot first, so it sees either all tables of one run
+or all of the next, never a mixture. A manifest is written under another name
+and renamed into place, so none is ever seen half written; a run that stops
 before publishing leaves the previous state in force, and starting it again
 simply writes a fresh folder and publishes that. Parquet folders are never
 changed once written.
@@ -32,6 +34,13 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
+        self._fixed: dict | None = None
+
+    def snapshot(self) -> TableStore:
+        """A reader that keeps to the tables published now."""
+        reader = TableStore(self.spark, self.root, self.seed_root)
+        reader._fixed = self.manifest()
+        return reader
 
     # -- manifests -----------------------------------------------------
     def _manifest_dir(self):
@@ -50,6 +59,8 @@ class TableStore:
 
     def manifest(self) -> dict:
         """The published state: ``{"version": n, "tables": {name: path}}``."""
+        if self._fixed is not None:
+            return self._fixed
         numbers = self._manifest_numbers()
         if not numbers:
             return {"version": 0, "tables": {}}
@@ -107,12 +118,14 @@ class TableStore:
         version = current["version"] + 1
         body = json.dumps({"version": version, "tables": tables}, sort_keys=True)
         target = self._Path(f"{self.root}/{_MANIFEST_DIR}/manifest-{version:08d}.json")
-        # create(overwrite=False) fails if another run published this number first.
-        out = self._fs.create(target, False)
+        draft = self._Path(f"{self.root}/{_MANIFEST_DIR}/draft-{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(body.encode("utf-8")))
         finally:
             out.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise RuntimeError(f"another run published version {version} first; run again")
         return version
 
     def replace(self, tables: dict[str, DataFrame], run_id: str | None = None) -> int:

@@ -33,20 +33,6 @@ def read_wide_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return spark.read.parquet(path)
 
 
-def spread_for_reuse(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the default parallelism when it has fewer partitions.
-
-    For an input that is read once and reused many times (a persisted log):
-    a single export file is one partition, and every stage over it up to
-    the first shuffle would run as one task. Inputs already split into at
-    least that many partitions are returned unchanged, with no shuffle.
-    """
-    wanted = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
-
-
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast and order ``df`` to a declared schema.
 

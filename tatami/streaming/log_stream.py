@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tatami.functions.dates import month_key, month_start, parse_sheet_date, year_key
 from tatami.operators.cleaning import clean_wide_log, rename_headers
-from tatami.operators.keys import bounded_broadcast, resolve_names
+from tatami.operators.keys import resolve_names
 from tatami.schemas import LOG_COLUMNS, MOVE_SLOTS
 
 SESSION = ["member_id", "date", "class_id"]
@@ -117,6 +117,10 @@ def _fold_arrivals(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy(*SESSION, "month").agg(F.min("arrival").alias("arrival"))
 
 
+# Stored first arrivals; named so that a log without a valid row reads as no rows.
+ARRIVALS = "member_id long, date date, class_id int, arrival timestamp, month string"
+
+
 def months_closing(earliest: dt.date, previous: dt.datetime | None, clock: dt.datetime,
                    lateness_days: int) -> list[str]:
     """'yyyy-MM' months from ``earliest`` on whose close lies in (previous, clock]."""
@@ -203,11 +207,12 @@ def monthly_attendance(spark: SparkSession, arrivals_path: str, lateness_days: i
     whatever order the log was read in; a session is late when its first
     export came at or after its month's close.
     """
-    return _month_report(_fold_arrivals(spark.read.parquet(arrivals_path)), lateness_days)
+    arrivals = spark.read.schema(ARRIVALS).parquet(arrivals_path)
+    return _month_report(_fold_arrivals(arrivals), lateness_days)
 
 
 # -- skill counts with retraction ------------------------------------------
-LOGGED_CLASS = ["member_id", "date", "class"]
+LOGGED_CLASS = ["member_id", "date", "class_text"]
 
 
 def _write_current_contributions(batch: DataFrame, batch_id: int, table_path: str) -> None:
@@ -223,7 +228,7 @@ def skill_count_stream(log_stream: DataFrame, move_catalog: DataFrame, table_pat
                        checkpoint: str, available_now: bool = True) -> None:
     """Stream the current move contributions of every logged class.
 
-    A logged class is (member, date text, class text). Its state in the
+    A logged class is (member, date text, class text as typed, so blank and null differ). Its state in the
     state store is the latest export time and the set of distinct rows
     exported (exact repeats collapse in the set); the rows at the latest
     time are its current version. Each row carries its resolved moves as
@@ -237,11 +242,12 @@ def skill_count_stream(log_stream: DataFrame, move_catalog: DataFrame, table_pat
     # every value and every null flag, so '' and null differ, and so do rows
     # whose values sit in different slots.
     cells = [F.col(c) for c in log.columns] + [F.col(c).isNull() for c in log.columns]
-    log = log.withColumn("row_hash", F.xxhash64(*cells))
-    dated = (clean_wide_log(log, keep=[*LOG_COLUMNS, "row_hash"])
+    # The prefix keeps a blank class from being read as null.
+    log = log.withColumns({"row_hash": F.xxhash64(*cells), "class_text": F.concat(F.lit("="), "class")})
+    dated = (clean_wide_log(log, keep=[*LOG_COLUMNS, "row_hash", "class_text"])
              .withColumn("_date", parse_sheet_date("date"))
              .where(F.col("_date").isNotNull()))
-    ids_per_name = bounded_broadcast(move_catalog.groupBy("name").agg(F.count(F.lit(1)).alias("n")))
+    ids_per_name = move_catalog.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
     moves = []
     for k, slot in enumerate(MOVE_SLOTS, start=1):
         names = ids_per_name.select(F.col("name").alias(f"_name{k}"), F.col("n").alias(f"_n{k}"))

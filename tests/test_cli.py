@@ -16,8 +16,9 @@ def test_query_command(spark, capsys):
 
 def test_weekly_refresh_on_a_dirty_log_changes_nothing(spark, scratch, capsys):
     source = os.path.join(data_dir(), "sf0.001")
-    assert main(["weekly-refresh", "--source", source, "--store", f"{scratch}/store"]) == 0
-    assert "skipped" in capsys.readouterr().out
+    assert main(["weekly-refresh", "--source", source, "--store", f"{scratch}/store"]) == 1
+    said = capsys.readouterr()
+    assert "skipped" in said.out and "unknown class: " in said.err
     assert TableStore(spark, f"{scratch}/store").manifest()["version"] == 0
 
 

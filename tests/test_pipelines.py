@@ -92,7 +92,7 @@ def test_members_load_or_fail_on_their_own(spark, scratch):
     assert len(ids) == len(set(ids))
     quarantine = store.read("log_quarantine").collect()
     assert {r["member_id"] for r in quarantine} == {8} and len(quarantine) == 3
-    assert any("unresolved_slot" in r["failed_checks"] for r in quarantine)
+    assert any("unresolved_move" in r["failed_checks"] for r in quarantine)
 
 
 def test_seed_catalogs_keeps_bad_catalog_out(spark, scratch):

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tatami.plans import jobs
+from tatami.plans import jobs, marts
 from tests.conftest import data_dir
 
 # Queries that only read (writers and streams run actions of their own).
@@ -24,7 +24,8 @@ def plan_of(df) -> str:
 
 
 def test_flagship_scans_attendance_once_with_pruned_columns(spark, root):
-    plan = plan_of(jobs.class_attendance_metrics_job(spark, root))
+    t = jobs.Tables(spark, root)
+    plan = plan_of(marts.class_attendance_metrics(t.class_attendance, t.class_catalog))
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
     attendance = [s for s in scans if "member_id" not in s and "date" in s]
     assert len(attendance) == 1

@@ -53,3 +53,24 @@ def test_store_publishes_tables_together(spark, scratch):
     v2 = store.replace({"a": spark.range(5)})
     assert (v1, v2) == (1, 2)
     assert store.read("a").count() == 5 and store.read("b").count() == 3
+
+
+def test_a_reader_of_several_tables_keeps_to_one_run(spark, scratch):
+    from tatami.sources.store import TableStore
+    store = TableStore(spark, f"{scratch}/store")
+    store.replace({"a": spark.range(1), "b": spark.range(1)})
+    reader = store.snapshot()
+    first = reader.read("a").count()
+    store.replace({"a": spark.range(5), "b": spark.range(5)})
+    assert (first, reader.read("b").count(), store.read("b").count()) == (1, 1, 5)
+
+
+def test_a_run_stopped_while_publishing_leaves_the_old_tables(spark, scratch):
+    from tatami.sources.store import TableStore
+    store = TableStore(spark, f"{scratch}/store")
+    store.replace({"a": spark.range(2)})
+
+    open(f"{scratch}/store/_manifests/draft-half-written", "w").close()
+    assert store.read("a").count() == 2
+    store.replace({"a": spark.range(3)})
+    assert store.read("a").count() == 3
