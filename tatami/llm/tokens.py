@@ -52,7 +52,8 @@ class WordEncoder:
             self.known[words[k]] = self._encode_apart(texts[k])
         for at in range(0, len(plain), WORDS_AT_ONCE):
             part = plain[at:at + WORDS_AT_ONCE]
-            ids = np.array(self.tokenizer.encode(self.mark.join(texts[k] for k in part), add_special_tokens=False).ids, "<u4")
+            joined = self.mark.join(texts[k] for k in part)
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
             for k, piece in zip(part, np.split(ids, np.flatnonzero(ids == self.mark_id))):
                 self.known[words[k]] = (piece[1:] if k != part[0] else piece).tobytes()
 
