@@ -23,6 +23,12 @@ def blank_to_null(c: str | Column) -> Column:
     return F.nullif(col, F.lit(""))
 
 
+def present_text(c: str | Column) -> Column:
+    """A text that is never null and equal for equal values only: '=' and the value, or '' for null."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(F.concat(F.lit("="), col.cast("string")), F.lit(""))
+
+
 def months_label(n: str | Column) -> Column:
     """'<n> months', also for one month."""
     col = F.col(n) if isinstance(n, str) else n

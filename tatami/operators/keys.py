@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tatami.session import checkpoint_dir
@@ -23,6 +23,16 @@ def resolve_names(df: DataFrame, name_col: str, catalog: DataFrame, id_col: str)
     return df.join(ids, df[name_col] == ids["_name"], "left").drop("_name")
 
 
+def row_digest(df: DataFrame, columns: list[str] | None = None) -> Column:
+    """SHA-256 of a row's values in ``columns`` (default: all), equal for equal rows, nulls included.
+
+    Grouping on it tells versions of a row apart without moving long texts.
+    """
+    kinds = dict(df.dtypes)
+    cells = [(F.unix_micros(c) if kinds[c] == "timestamp" else F.col(c)).alias(c) for c in columns or df.columns]
+    return F.unhex(F.sha2(F.to_json(F.struct(*cells)), 256))
+
+
 def assign_dense_ids(df: DataFrame, order_cols: list[str], id_col: str = "id") -> DataFrame:
     """Number the rows 1..n without gaps in the order of ``order_cols``.
 

@@ -12,17 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-
-def unresolved_names(values: DataFrame, name_col: str, catalog: DataFrame, kind: str) -> DataFrame:
-    """Distinct values of ``name_col`` that equal no catalog name, with their row counts.
-
-    A null value never matches, so it is reported as one value of its own.
-    """
-    counted = values.groupBy(F.col(name_col).alias("name")).agg(F.count(F.lit(1)).alias("rows"))
-    names = catalog.select(F.col("name").alias("_name")).distinct()
-    missing = counted.join(names, counted["name"] == names["_name"], "left_anti")
-    return missing.select(F.lit(kind).alias("kind"), "name", "rows")
+from tatami.operators.keys import row_digest
 
 
 def null_counts(model: DataFrame, model_name: str, columns: Sequence[str]) -> DataFrame:
@@ -38,27 +28,17 @@ def repeated_keys(df: DataFrame, key: Sequence[str], compared: Sequence[str],
     """Keys held by two or more rows, with how many distinct rows share each.
 
     Distinct rows are compared over ``compared`` with nulls equal to each
-    other. Two grouped aggregations, both with partial map-side counts.
+    other, by digest, so long texts are not shuffled. Two grouped
+    aggregations, both with partial map-side counts.
     """
-    key, compared = list(key), list(compared)
-    extra = [c for c in compared if c not in key]
-    versions = df.groupBy(*key, *extra).agg(F.count(F.lit(1)).alias("_n"))
+    key = list(key)
+    versions = df.groupBy(*key, row_digest(df, list(compared)).alias("_version")).agg(F.count(F.lit(1)).alias("_n"))
     per_key = versions.groupBy(*key).agg(F.sum("_n").alias(rows_name),
                                          F.count(F.lit(1)).alias(distinct_name))
     return per_key.where(F.col(rows_name) > 1)
 
 
-def missing_references(fact: DataFrame, column: str, catalog: DataFrame, table_name: str) -> DataFrame:
-    """Non-null values of ``fact.column`` that no catalog ``id`` holds, with row counts."""
-    counted = (fact.where(F.col(column).isNotNull())
-               .groupBy(F.col(column).alias("missing_id")).agg(F.count(F.lit(1)).alias("rows")))
-    ids = catalog.select(F.col("id").alias("_id")).distinct()
-    missing = counted.join(ids, counted["missing_id"] == ids["_id"], "left_anti")
-    return missing.select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
-                          F.col("missing_id").cast("int").alias("missing_id"), "rows")
-
-
-def missing_references_many(facts: Sequence[tuple[str, DataFrame, Sequence[tuple[str, DataFrame]]]]) -> DataFrame:
+def missing_references(facts: Sequence[tuple[str, DataFrame, Sequence[tuple[str, DataFrame]]]]) -> DataFrame:
     """Missing ids of several fact columns, each fact scanned once.
 
     ``facts`` holds (table name, fact, [(column, catalog), ...]). Every

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tatami.functions.dates import parse_sheet_date
+from tatami.functions.text import present_text
 from tatami.operators.cleaning import clean_wide_log, rename_headers
-from tatami.operators.keys import assign_dense_ids, resolve_names
+from tatami.operators.keys import assign_dense_ids, resolve_names, row_digest
 from tatami.operators.quality import count_repeated_keys
 from tatami.operators.reshape import unpivot_slots
 from tatami.schemas import LOG_VERSION_COLUMNS, MOVE_SLOTS, POSITION_SLOTS
@@ -89,19 +90,46 @@ def build_class_attendance(clean_log: DataFrame, class_catalog: DataFrame) -> Da
             .select("member_id", F.col("_date").alias("date"), F.col("class_id").cast("int"), "notes"))
 
 
-def build_practiced(clean_log: DataFrame, catalogs: Catalogs, spec: SkillSpec) -> DataFrame:
-    """Practiced-skill rows with dense ids, ordered by slot, member, date, class and skill."""
+def practiced_rows(clean_log: DataFrame, catalogs: Catalogs, spec: SkillSpec) -> DataFrame:
+    """Practiced skills with a real date and resolved names, before they are numbered."""
     skills = resolve_skill_ids(clean_log, _catalog_of(catalogs, spec), spec)
     both = resolve_names(skills, "class", catalogs.classes, "class_id")
     dated = both.withColumn("_date", parse_sheet_date("date"))
-    kept = (dated.where(F.col("_date").isNotNull() & F.col("class_id").isNotNull()
+    return (dated.where(F.col("_date").isNotNull() & F.col("class_id").isNotNull()
                         & F.col(spec.skill_id).isNotNull())
             .select("slot", "member_id", F.col("_date").alias("date"),
                     F.col("class_id").cast("int"), F.col(spec.skill_id).cast("int")))
+
+
+def build_practiced(clean_log: DataFrame, catalogs: Catalogs, spec: SkillSpec) -> DataFrame:
+    """Practiced-skill rows with dense ids, ordered by slot, member, date, class and skill."""
+    kept = practiced_rows(clean_log, catalogs, spec)
     numbered = assign_dense_ids(kept, ["slot", "member_id", "date", "class_id", spec.skill_id])
     return numbered.select("id", "member_id", "date", "class_id", spec.skill_id)
 
 
+def preview_reload(clean_log: DataFrame, catalogs: Catalogs, stored: dict[str, DataFrame]) -> DataFrame:
+    """Per fact table and member: rows that a full reload would keep, add and remove.
+
+    ``stored`` maps each fact table to its rows. Rows are equal when all
+    columns but id and audit stamps agree; repeats count. Nothing is written.
+    """
+    built = {"class_attendance": build_class_attendance(clean_log, catalogs.classes)}
+    built |= {spec.table: practiced_rows(clean_log, catalogs, spec).drop("slot") for spec in (MOVES, POSITIONS)}
+    sides = None
+    for table, new in built.items():
+        for df, is_new in ((new, 1), (stored[table].select(new.columns), 0)):
+            side = df.select(F.lit(table).alias("table_name"), "member_id", row_digest(df).alias("_row"),
+                             F.lit(is_new).alias("_new"))
+            sides = side if sides is None else sides.unionByName(side)
+    counts = (sides.groupBy("table_name", "member_id", "_row")
+              .agg(F.sum("_new").alias("_built"), F.sum(1 - F.col("_new")).alias("_stored"))
+              .withColumn("_both", F.least("_built", "_stored")))
+    return (counts.groupBy("table_name", "member_id")
+            .agg(F.sum("_both").alias("kept"), F.sum(F.col("_built") - F.col("_both")).alias("added"),
+                 F.sum(F.col("_stored") - F.col("_both")).alias("removed")))
+
+
 def with_audit(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Stamp every row with one run time as created_at and updated_at."""
     ts = F.lit(run_ts).cast("timestamp")
@@ -286,29 +314,25 @@ def merge_log_exports(raw_log: DataFrame) -> DataFrame:
     """One current version per logged class: the latest export of each raw key.
 
     The key is (member_id, date text, class text), nulls being values of
-    their own. Exact repeats are dropped first (partial aggregation), and the
-    rows at their key's latest export time are kept by a semi-join on
-    (key, exported_at), so a key exported many times never lands in one task.
+    their own. The latest export times are found on the key columns alone; a
+    semi-join keeps the rows that have them, and exact repeats are dropped
+    where the join left them, so rows with their notes are shuffled once.
     """
     log = rename_headers(raw_log)
-    key = ["member_id", "date", "class"]
-    distinct = log.dropDuplicates()
-    latest = log.groupBy(*key).agg(F.max("exported_at").alias("_latest"))
-    latest = latest.select(*[F.col(k).alias(f"_{k}") for k in key], "_latest")
-    cond = [distinct[k].eqNullSafe(latest[f"_{k}"]) for k in key] + [distinct["exported_at"] == latest["_latest"]]
-    return distinct.join(latest, cond, "left_semi")
+    # Stand-ins that are never null make plain join keys.
+    keyed = log.withColumns({f"_{k}": present_text(k) for k in ("member_id", "date", "class")})
+    key = ["_member_id", "_date", "_class"]
+    latest = keyed.groupBy(*key).agg(F.max("exported_at").alias("exported_at"))
+    return keyed.join(latest, [*key, "exported_at"], "left_semi").dropDuplicates().select(*log.columns)
 
 
 def log_repeated_sessions(clean_log: DataFrame, class_catalog: DataFrame) -> DataFrame:
     """Sessions logged more than once by a member on one day, with their distinct versions."""
-    resolved = (resolve_class_ids(clean_log, class_catalog)
-                .withColumn("_date", parse_sheet_date("date")).withColumnRenamed("date", "_date_text"))
-    valid = resolved.where(F.col("_date").isNotNull() & F.col("class_id").isNotNull())
-    extra = ["_date_text" if c == "date" else c for c in LOG_VERSION_COLUMNS if c != "member_id"]
-    versions = (valid.groupBy("member_id", F.col("_date").alias("date"), "class_id", *extra)
-                .agg(F.count(F.lit(1)).alias("_n")))
-    per_key = (versions.groupBy("member_id", "date", "class_id")
-               .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions")))
-    return per_key.where(F.col("rows") > 1).select("member_id", "date", F.col("class_id").cast("int"),
-                                                   "rows", "versions")
-
+    digested = clean_log.withColumn("_version", row_digest(clean_log, LOG_VERSION_COLUMNS))
+    valid = (resolve_class_ids(digested, class_catalog)
+             .select("member_id", parse_sheet_date("date").alias("date"), F.col("class_id").cast("int"), "_version")
+             .where("date is not null and class_id is not null"))
+    key = ["member_id", "date", "class_id"]
+    versions = valid.groupBy(*key, "_version").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = versions.groupBy(*key).agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
+    return per_key.where(F.col("rows") > 1)

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tatami.operators import activity, grains, quality, reports, series, sketches
+from tatami.operators import activity, advice, grains, quality, reports, series, sketches
 from tatami.operators.cleaning import clean_wide_log, normalize_headers
 from tatami.operators.keys import dimension_ids
 from tatami.operators.metrics import CLASSES, MINUTES, MONTHS, attendance_metrics, skill_metrics
@@ -150,7 +150,7 @@ def check_unique_key_job(spark: SparkSession, root: str) -> DataFrame:
 
 def check_foreign_key_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return quality.missing_references_many([
+    return quality.missing_references([
         ("class_attendance", t.class_attendance, [("class_id", t.class_catalog)]),
         ("moves_practiced", t.moves_practiced, [("class_id", t.class_catalog), ("move_id", t.move_catalog)]),
         ("positions_practiced", t.positions_practiced,
@@ -472,3 +472,24 @@ def class_hours_job(spark: SparkSession, root: str, view: str = "overall") -> Da
 
 def sort_skills_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.sort_skills(_skill_counts(Tables(spark, root)))
+
+
+# -- advice ---------------------------------------------------------------
+def preview_reload_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ingest.preview_reload(t.clean_log(), t.catalogs(), {name: getattr(t, name) for name in ingest.FACT_TABLES})
+
+
+def suggest_name_fixes_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    names = dimension_ids_job(spark, root).select(F.col("catalog_name").alias("kind"), "name")
+    return advice.suggest_name_fixes(ingest.unresolved_log_names(t.clean_log(), t.catalogs()), names)
+
+
+def recommend_moves_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    t = Tables(spark, root)
+    return advice.recommend_moves(t.moves_practiced, t.move_catalog, n)
+
+
+def dropout_risk_job(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    return advice.dropout_risk(Tables(spark, root).class_attendance, as_of)

@@ -10,14 +10,14 @@ readers fold the folders into the current value of each key.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tatami.functions.dates import month_key, month_start, parse_sheet_date, year_key
-from tatami.operators.cleaning import clean_wide_log, rename_headers
-from tatami.operators.keys import resolve_names
+from tatami.functions.text import present_text
+from tatami.operators.cleaning import clean_wide_log
+from tatami.operators.keys import resolve_names, row_digest
+from tatami.plans.ingest import merge_log_exports
 from tatami.schemas import LOG_COLUMNS, MOVE_SLOTS
 
 SESSION = ["member_id", "date", "class_id"]
@@ -118,22 +118,7 @@ def _fold_arrivals(arrivals: DataFrame) -> DataFrame:
 
 
 # Stored first arrivals; named so that a log without a valid row reads as no rows.
-ARRIVALS = "member_id long, date date, class_id int, arrival timestamp, month string"
-
-
-def months_closing(earliest: dt.date, previous: dt.datetime | None, clock: dt.datetime,
-                   lateness_days: int) -> list[str]:
-    """'yyyy-MM' months from ``earliest`` on whose close lies in (previous, clock]."""
-    def close(year: int, month: int) -> dt.datetime:
-        nxt = dt.datetime(year + month // 12, month % 12 + 1, 1, tzinfo=dt.timezone.utc)
-        return nxt + dt.timedelta(days=lateness_days)
-
-    out, year, month = [], earliest.year, earliest.month
-    while close(year, month) <= clock:
-        if previous is None or close(year, month) > previous:
-            out.append(f"{year:04d}-{month:02d}")
-        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
-    return out
+ARRIVALS = "member_id long, date date, class_id int, arrival timestamp, month string, batch_id long"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -148,14 +133,14 @@ def session_arrivals_stream(log_stream: DataFrame, class_catalog: DataFrame, out
 
     A session's first export time is a minimum, and minima combine in any
     order, so every micro-batch writes the earliest export of each session
-    it saw into ``session_arrivals`` (one folder per batch, partitioned by
-    month) and the late ones among them into ``late_sessions``; readers take
-    the minimum over all folders. The stream clock is the latest export
-    time seen so far, kept per batch in ``clock``. The months whose close
-    (the next month's UTC midnight plus ``lateness_days``) falls between the
-    previous clock and this one are counted from their own month partitions
-    of the stored arrivals and appended to ``closed_months``. A replayed
-    batch rewrites its own folders only.
+    it saw into ``session_arrivals``, one folder per batch, partitioned by
+    month. The stream clock is the latest export time seen so far. A month
+    is closed when the clock has reached its close: the next month's UTC
+    midnight plus ``lateness_days``. A batch that closes a month, or brings
+    sessions of a closed one, counts that month anew from its own partitions
+    and writes a new version of its counts and of its late sessions. Read
+    them with :func:`closed_months`, which takes each month's newest version.
+    A replayed batch reads no later batch and rewrites its own folders only.
     """
     spark = log_stream.sparkSession
 
@@ -169,37 +154,39 @@ def session_arrivals_stream(log_stream: DataFrame, class_catalog: DataFrame, out
             # many sessions in one batch is split by adaptive execution.
             (arrivals.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
              .parquet(f"{out_root}/session_arrivals/batch_id={batch_id}"))
-            _, late = _month_report(arrivals, lateness_days)
-            late.write.mode("overwrite").parquet(f"{out_root}/late_sessions/batch_id={batch_id}")
-            seen = batch.agg(F.max("exported_at").alias("clock")).first()["clock"]
-            first_day = good.agg(F.min("date").alias("earliest")).first()["earliest"]
-            previous, earliest = None, first_day
+            months = [r["month"] for r in good.select(month_key("date").alias("month")).distinct().collect()]
+            previous = None
             if _exists(spark, f"{out_root}/clock"):
-                before = (spark.read.parquet(f"{out_root}/clock").where(F.col("batch") < batch_id)
-                          .agg(F.max("clock").alias("clock"), F.min("earliest").alias("earliest")).first())
-                previous = before["clock"]
-                if before["earliest"] is not None and (earliest is None or before["earliest"] < earliest):
-                    earliest = before["earliest"]
-            clocks = [c for c in (previous, seen) if c is not None]
-            clock = max(clocks) if clocks else None
-            if clock is None or earliest is None:
-                return
-            (spark.createDataFrame([(batch_id, clock, earliest)], "batch long, clock timestamp, earliest date")
-             .write.mode("overwrite").parquet(f"{out_root}/clock/batch_id={batch_id}"))
-            utc = dt.timezone.utc
-            newly = months_closing(earliest, previous.astimezone(utc) if previous else None,
-                                   clock.astimezone(utc), lateness_days)
-            if newly:
-                stored = spark.read.parquet(f"{out_root}/session_arrivals").where(F.col("month").isin(newly))
-                report, _ = _month_report(_fold_arrivals(stored), lateness_days)
-                (report.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-                 .parquet(f"{out_root}/closed_months/batch_id={batch_id}"))
+                previous = (spark.read.schema("clock long, batch_id long").parquet(f"{out_root}/clock")
+                            .where(F.col("batch_id") < batch_id).agg(F.max("clock")).first()[0])
+            seen = batch.agg(F.max(F.unix_micros("exported_at"))).first()[0]
+            clock = max((c for c in (previous, seen) if c is not None), default=0)
+            (spark.createDataFrame([(clock,)], "clock long").write.mode("overwrite")
+             .parquet(f"{out_root}/clock/batch_id={batch_id}"))
+            close = F.unix_micros(month_close("month", lateness_days))
+            changed = F.col("month").isin(months) | (F.lit(previous is None) | (close > F.lit(previous)))
+            stored = (spark.read.schema(ARRIVALS).parquet(f"{out_root}/session_arrivals")
+                      .where((F.col("batch_id") <= batch_id) & (close <= F.lit(clock)) & changed))
+            report, late = _month_report(_fold_arrivals(stored), lateness_days)
+            # The counts come last: they are what makes a version current.
+            late.write.mode("overwrite").parquet(f"{out_root}/late_sessions/batch_id={batch_id}")
+            report.write.mode("overwrite").parquet(f"{out_root}/closed_months/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
     _run_batches(log_stream, write, checkpoint, available_now)
 
 
+def closed_months(spark: SparkSession, out_root: str) -> tuple[DataFrame, DataFrame]:
+    """(counts per closed month, late sessions of those months), each month in its newest version."""
+    versions = spark.read.parquet(f"{out_root}/closed_months")
+    newest = versions.groupBy("month").agg(F.max_by(F.struct("sessions", "late_sessions", "batch_id"), "batch_id").alias("_v"))
+    late = spark.read.parquet(f"{out_root}/late_sessions")
+    current = newest.select("month", F.col("_v.batch_id").alias("batch_id"))
+    return (newest.select("month", "_v.sessions", "_v.late_sessions"),
+            late.join(current, ["month", "batch_id"], "left_semi").drop("batch_id"))
+
+
 def monthly_attendance(spark: SparkSession, arrivals_path: str, lateness_days: int = 28) -> tuple[DataFrame, DataFrame]:
     """(sessions per month on time and late, the late sessions) from the stored arrivals.
 
@@ -212,66 +199,47 @@ def monthly_attendance(spark: SparkSession, arrivals_path: str, lateness_days: i
 
 
 # -- skill counts with retraction ------------------------------------------
-LOGGED_CLASS = ["member_id", "date", "class_text"]
-
-
-def _write_current_contributions(batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Store, per logged class changed in this batch, what its current version contributes."""
-    current = F.filter("versions", lambda v: v["ts"] == F.col("latest"))
-    pairs = F.flatten(F.transform(current, lambda v: F.transform(
-        v["moves"], lambda m: F.struct(m["move"].alias("move"), v["year"].alias("year"), m["n"].alias("n")))))
-    (batch.select(*LOGGED_CLASS, pairs.alias("contributions"), F.lit(batch_id).cast("long").alias("batch"))
-     .hint("rebalance").write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
+LOGGED_CLASS = ["member_id", "date_text", "class_text"]
 
 
 def skill_count_stream(log_stream: DataFrame, move_catalog: DataFrame, table_path: str,
                        checkpoint: str, available_now: bool = True) -> None:
-    """Stream the current move contributions of every logged class.
-
-    A logged class is (member, date text, class text as typed, so blank and null differ). Its state in the
-    state store is the latest export time and the set of distinct rows
-    exported (exact repeats collapse in the set); the rows at the latest
-    time are its current version. Each row carries its resolved moves as
-    (name, number of catalog ids with that name), so a name listed twice
-    counts twice. Every micro-batch writes, for the classes it changed,
-    their current contributions; a newer export of a class therefore
-    retracts what the older one contributed when the table is read.
+    """Stream what each version of a logged class contributes to the move counts.
+
+    A logged class is (member, date text, class text), compared as typed, so
+    a blank class and a null one differ. Every micro-batch writes the latest
+    versions among its own rows, with their resolved moves as (name, number
+    of catalog ids with that name), so a name listed twice counts twice.
+    :func:`current_skill_counts` takes the latest version over all batches,
+    so a newer export retracts what the older one contributed. No state is
+    kept between batches, and a replayed batch rewrites its own folder.
     """
-    log = rename_headers(log_stream)
-    # Exact repeats are rows equal in every raw column. The row hash covers
-    # every value and every null flag, so '' and null differ, and so do rows
-    # whose values sit in different slots.
-    cells = [F.col(c) for c in log.columns] + [F.col(c).isNull() for c in log.columns]
-    # The prefix keeps a blank class from being read as null.
-    log = log.withColumns({"row_hash": F.xxhash64(*cells), "class_text": F.concat(F.lit("="), "class")})
-    dated = (clean_wide_log(log, keep=[*LOG_COLUMNS, "row_hash", "class_text"])
-             .withColumn("_date", parse_sheet_date("date"))
-             .where(F.col("_date").isNotNull()))
-    ids_per_name = move_catalog.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-    moves = []
-    for k, slot in enumerate(MOVE_SLOTS, start=1):
-        names = ids_per_name.select(F.col("name").alias(f"_name{k}"), F.col("n").alias(f"_n{k}"))
-        dated = dated.join(names, dated[slot] == names[f"_name{k}"], "left")
-        moves.append(F.when(F.col(f"_n{k}").isNotNull(),
-                            F.struct(F.col(slot).alias("move"), F.col(f"_n{k}").alias("n"))))
-    rows = dated.select(*LOGGED_CLASS, F.unix_micros("exported_at").alias("ts"), "row_hash",
-                        year_key("_date").alias("year"),
-                        F.filter(F.array(*moves), lambda m: m.isNotNull()).alias("moves"))
-    versions = (rows.groupBy(*LOGGED_CLASS)
-                .agg(F.max("ts").alias("latest"),
-                     F.collect_set(F.struct("ts", "row_hash", "year", "moves")).alias("versions")))
-    query = (versions.writeStream.outputMode("update")
-             .foreachBatch(lambda b, i: _write_current_contributions(b, i, table_path))
-             .option("checkpointLocation", checkpoint))
-    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="0 seconds")
-    query.start().awaitTermination()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        current = merge_log_exports(batch)
+        current = current.withColumns({"row_digest": row_digest(current), "date_text": F.col("date"),
+                                       "class_text": present_text("class")})
+        dated = (clean_wide_log(current, keep=[*LOG_COLUMNS, "row_digest", "date_text", "class_text"])
+                 .withColumn("_date", parse_sheet_date("date")).where(F.col("_date").isNotNull()))
+        ids_per_name = move_catalog.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+        moves = []
+        for k, slot in enumerate(MOVE_SLOTS, start=1):
+            names = ids_per_name.select(F.col("name").alias(f"_name{k}"), F.col("n").alias(f"_n{k}"))
+            dated = dated.join(names, dated[slot] == names[f"_name{k}"], "left")
+            moves.append(F.when(F.col(f"_n{k}").isNotNull(),
+                                F.struct(F.col(slot).alias("move"), F.col(f"_n{k}").alias("n"))))
+        (dated.select(*LOGGED_CLASS, "exported_at", "row_digest", year_key("_date").alias("year"),
+                      F.filter(F.array(*moves), lambda m: m.isNotNull()).alias("moves"))
+         .write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
+
+    _run_batches(log_stream, write, checkpoint, available_now)
 
 
 def current_skill_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Times per (move, year) over the latest contributions of every logged class."""
-    stored = spark.read.parquet(table_path)
-    latest = (stored.groupBy(*LOGGED_CLASS)
-              .agg(F.max_by("contributions", "batch").alias("contributions")))
-    pairs = latest.select(F.inline("contributions"))
-    return (pairs.groupBy("move", "year").agg(F.sum("n").cast("long").alias("times"))
+    """Times per (move, year) over the latest version of every logged class, exact repeats counted once."""
+    stored = spark.read.parquet(table_path).drop("batch_id")
+    latest = stored.groupBy(*LOGGED_CLASS).agg(F.max("exported_at").alias("exported_at"))
+    current = (stored.join(latest, [*LOGGED_CLASS, "exported_at"], "left_semi")
+               .dropDuplicates([*LOGGED_CLASS, "exported_at", "row_digest"]))
+    uses = current.select("year", F.inline("moves"))
+    return (uses.groupBy("move", "year").agg(F.sum("n").cast("long").alias("times"))
             .select("move", "year", "times"))

@@ -74,7 +74,7 @@ def test_unknown_move_id_and_orphan_session(spark):
         .withColumn("date", F.to_date("date"))
     att = spark.createDataFrame([(7, "2022-11-07", 1)], "member_id long, date string, class_id int") \
         .withColumn("date", F.to_date("date"))
-    missing = missing_references(moves, "move_id", cats.moves, "moves_practiced").collect()
+    missing = missing_references([("moves_practiced", moves, [("move_id", cats.moves)])]).collect()
     assert [(r["missing_id"], r["rows"]) for r in missing] == [(99, 1)]
     orphans = orphan_sessions(moves, att, "moves_practiced").collect()
     assert [(str(r["date"]), r["rows"]) for r in orphans] == [("2022-11-08", 1)]
@@ -96,12 +96,12 @@ def test_duplicate_names_fan_out(spark):
 def test_single_column_check_agrees_with_the_log_check(spark):
     import os
 
-    from tatami.operators.quality import unresolved_names
     from tatami.plans import jobs
     from tests.conftest import data_dir
     t = jobs.Tables(spark, os.path.join(data_dir(), "sf0.01"))
     clean = t.clean_log()
-    single = {(r["name"], r["rows"]) for r in unresolved_names(clean, "class", t.class_catalog, "class").collect()}
+    known = {r["name"] for r in t.class_catalog.collect()}
+    single = {(r["class"], r["count"]) for r in clean.groupBy("class").count().collect() if r["class"] not in known}
     fused = {(r["name"], r["rows"]) for r in ingest.unresolved_log_names(clean, t.catalogs())
              .where("kind = 'class'").collect()}
     # The sample log has blank classes, which must be reported as null.

@@ -6,11 +6,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tatami.functions.text import clean_header_name
 from tatami.plans.expected_sql import expected_sql
 from tatami.sources.tables import read_table
 from tatami.streaming import log_stream
 from tests.compare import duckdb_rows, spark_rows
 from tests.conftest import data_dir
+from tests.fixtures import RAW_HEADER, catalogs
 
 SQL = expected_sql()
 
@@ -70,16 +72,68 @@ def test_monthly_stream_in_batches(spark, root, split_log, tmp_path):
     cols, expected = duckdb_rows(root, SQL["stream_monthly_attendance"])
     got_cols, got = spark_rows(report)
     assert got_cols == cols and got == expected
-    assert late.count() == report.agg(F.sum("late_sessions")).first()[0]
-    closed = spark.read.parquet(f"{out}/closed_months")
-    # Each month is reported once, by the batch whose clock passed its close.
-    assert closed.count() == closed.select("month").distinct().count() > 0
-    assert spark.read.parquet(f"{out}/late_sessions").count() > 0
-
-
-def test_months_close_after_their_allowance():
-    utc = dt.timezone.utc
-    clock = dt.datetime(2023, 3, 1, tzinfo=utc) + dt.timedelta(days=28)
-    assert log_stream.months_closing(dt.date(2023, 1, 15), None, clock, 28) == ["2023-01", "2023-02"]
-    assert log_stream.months_closing(dt.date(2023, 1, 15), clock - dt.timedelta(seconds=1), clock, 28) == ["2023-02"]
-    assert log_stream.months_closing(dt.date(2023, 1, 15), clock, clock, 28) == []
+    assert late.count() == report.agg(F.sum("late_sessions")).first()[0] > 0
+    # The batches hold different members, so most months are corrected after they were first emitted.
+    closed, closed_late = log_stream.closed_months(spark, out)
+    clock = read_table(spark, root, "training_log").agg(F.max("exported_at").alias("clock"))
+    due = report.join(clock, log_stream.month_close("month", 28) <= F.col("clock")).drop("clock")
+    assert closed.count() > 0 and spark_rows(closed) == spark_rows(due)
+    assert spark_rows(closed_late.select(late.columns)) == spark_rows(late)
+
+
+def _log(spark, rows):
+    """Log rows (member, date, class, move1, exported_at), made up for the tests."""
+    rows = [(m, d, c, None, None, None, None, v, None, None, None, None, dt.datetime.fromisoformat(t)) for m, d, c, v, t in rows]
+    text = ", ".join(f"`{h}` string" for h in RAW_HEADER[1:-1])
+    return spark.createDataFrame(rows, f"member_id long, {text}, exported_at timestamp").toDF(
+        *[clean_header_name(h) for h in RAW_HEADER])
+
+
+def _feed(spark, folder, *batches):
+    """The log folder with one file for each batch, read one file at a time."""
+    for rows in batches:
+        _log(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+    return log_stream.read_log_stream(spark, folder, max_files_per_trigger=1)
+
+
+def test_monthly_stream_corrects_closed_months(spark, tmp_path):
+    classes, log, out = catalogs(spark).classes, str(tmp_path / "log"), str(tmp_path / "out")
+
+    def run(*batches):
+        log_stream.session_arrivals_stream(_feed(spark, log, *batches), classes, out, str(tmp_path / "p"))
+        counts, late = log_stream.closed_months(spark, out)
+        return sorted(map(tuple, counts.collect())), late.count()
+
+    first = (1, "2023-01-10", "Morning Basics", None, "2023-01-11T00:00:00+00:00")
+    # January closes on 1 March (28 days after its end), not a second earlier.
+    assert run([first, (1, "2023-02-20", "Open Session", None, "2023-02-28T23:59:59+00:00")]) == ([], 0)
+    assert run([(2, "2023-02-21", "Open Session", None, "2023-03-01T00:00:00+00:00")]) == ([("2023-01", 1, 0)], 0)
+    # A correction of an on-time session is not late; a session first exported now is.
+    assert run([(*first[:4], "2023-03-05T00:00:00+00:00")]) == ([("2023-01", 1, 0)], 0)
+    late = (3, "2023-01-12", "Evening Drills", None, "2023-03-06T00:00:00+00:00")
+    assert run([late]) == ([("2023-01", 1, 1)], 1)
+    # An earlier export of it that is read afterwards makes it on time.
+    assert run([(*late[:4], "2023-01-13T00:00:00+00:00")]) == ([("2023-01", 2, 0)], 0)
+
+
+def test_streams_of_a_log_without_a_valid_row(spark, tmp_path):
+    log, out = str(tmp_path / "log"), str(tmp_path / "out")
+    stream = _feed(spark, log, [(1, "TBD", "Open Session", "Arm Lock", "2023-01-11T00:00:00+00:00")])
+    log_stream.session_arrivals_stream(stream, catalogs(spark).classes, out, str(tmp_path / "p"))
+    assert [df.count() for df in (*log_stream.closed_months(spark, out),
+                                  *log_stream.monthly_attendance(spark, f"{out}/session_arrivals"))] == [0] * 4
+    log_stream.skill_count_stream(stream, catalogs(spark).moves, f"{out}/skills", str(tmp_path / "q"))
+    assert log_stream.current_skill_counts(spark, f"{out}/skills").count() == 0
+
+
+def test_skill_stream_retracts_and_keeps_blank_and_null_classes_apart(spark, tmp_path):
+    early, later = "2023-01-11T00:00:00+00:00", "2023-01-12T00:00:00+00:00"
+    stream = _feed(spark, str(tmp_path / "log"),
+                   [(1, "2023-01-10", "", "Arm Lock", early), (1, "2023-01-10", None, "Arm Lock", early),
+                    (2, "2023-01-10", "Open Session", "Hip Sweep", later)],
+                   [(1, "2023-01-10", "", "Foot Lock", later), (2, "2023-01-10", "Open Session", "Hip Sweep", later),
+                    (2, "2023-01-10", "Open Session", "Arm Lock", early)])
+    log_stream.skill_count_stream(stream, catalogs(spark).moves, str(tmp_path / "out"), str(tmp_path / "p"))
+    counts = {(r["move"], r["year"]): r["times"] for r in log_stream.current_skill_counts(spark, str(tmp_path / "out")).collect()}
+    # Two catalog ids are named Foot Lock; the exact repeat of Hip Sweep counts once.
+    assert counts == {("Arm Lock", "2023"): 1, ("Foot Lock", "2023"): 2, ("Hip Sweep", "2023"): 1}
