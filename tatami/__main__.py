@@ -3,6 +3,7 @@
     python -m tatami weekly-refresh --source /data/gym --store /data/gym-store
     python -m tatami refresh-marts --source /data/gym --store /data/gym-store
     python -m tatami query top_skills --source /data/gym --rows 20
+    python -m tatami query classes_per_month --source /data/gym --set view=2023
 
 ``--source`` is a folder of Parquet tables (the raw log, the catalogs and,
 on the first run, the stored facts); ``--store`` is the folder whose
@@ -14,20 +15,35 @@ with status 1 and lists the names that no catalog knows.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
 
 from tatami.plans import ingest, jobs, marts
 from tatami.session import build_session
+from tatami.sources import sheets
 from tatami.sources.store import TableStore
 from tatami.streaming import jobs as stream_jobs
 
 
 def _query(name: str):
-    fn = getattr(jobs, f"{name}_job", None) or getattr(stream_jobs, f"{name}_job", None)
-    if fn is None:
-        known = sorted(n[:-4] for n in dir(jobs) + dir(stream_jobs) if n.endswith("_job"))
-        raise SystemExit(f"unknown query {name!r}; known: {', '.join(known)}")
-    return fn
+    for module in (jobs, stream_jobs, sheets):
+        if fn := getattr(module, f"{name}_job", None):
+            return fn
+    known = sorted(n[:-4] for n in dir(jobs) + dir(stream_jobs) + dir(sheets) if n.endswith("_job"))
+    raise SystemExit(f"unknown query {name!r}; known: {', '.join(known)}")
+
+
+def _parameters(fn, settings: list[str]) -> dict:
+    """Arguments for ``fn`` from KEY=VALUE texts, each in the type that the function declares."""
+    kinds = {k: str(p.annotation) for k, p in list(inspect.signature(fn).parameters.items())[2:]}
+    out = {}
+    for key, _, value in (s.partition("=") for s in settings):
+        if key not in kinds:
+            raise SystemExit(f"unknown parameter {key!r}; known: {', '.join(kinds) or 'none'}")
+        read = int if kinds[key].startswith("int") else dt.date.fromisoformat if "date" in kinds[key] else str
+        out[key] = read(value)
+    return out
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -42,12 +58,15 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("name")
     q.add_argument("--source", required=True)
     q.add_argument("--rows", type=int, default=20, help="rows to print")
+    q.add_argument("--set", action="append", default=[], metavar="KEY=VALUE", help="a parameter of the query")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master)
     if args.command == "query":
-        _query(args.name)(spark, args.source).show(args.rows, truncate=False)
+        query = _query(args.name)
+        chosen = _parameters(query, args.set)
+        query(build_session(args.master), args.source, **chosen).show(args.rows, truncate=False)
         return 0
+    spark = build_session(args.master)
     tables = jobs.Tables(spark, args.source)
     store = TableStore(spark, args.store, seed_root=args.source)
     if args.command == "weekly-refresh":

@@ -1,10 +1,12 @@
 """The command line runs queries and the weekly load against folders."""
 
+import datetime as dt
 import os
 
 import pytest
 
-from tatami.__main__ import main
+from tatami.__main__ import _parameters, main
+from tatami.plans import jobs
 from tatami.sources.store import TableStore
 from tests.conftest import data_dir
 
@@ -25,3 +27,11 @@ def test_weekly_refresh_on_a_dirty_log_changes_nothing(spark, scratch, capsys):
 def test_unknown_query_names_the_known_ones():
     with pytest.raises(SystemExit, match="kpi_summary"):
         main(["query", "no_such_query", "--source", "unused"])
+
+
+def test_query_parameters_take_their_declared_types():
+    assert _parameters(jobs.recommend_moves_job, ["n=3"]) == {"n": 3}
+    assert _parameters(jobs.dropout_risk_job, ["as_of=2023-04-01"]) == {"as_of": dt.date(2023, 4, 1)}
+    assert _parameters(jobs.metric_value_job, ["view=2023"]) == {"view": "2023"}
+    with pytest.raises(SystemExit, match="unknown parameter 'm'; known: n"):
+        _parameters(jobs.recommend_moves_job, ["m=3"])
