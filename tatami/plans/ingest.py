@@ -101,13 +101,17 @@ def practiced_rows(clean_log: DataFrame, catalogs: Catalogs, spec: SkillSpec) ->
                     F.col("class_id").cast("int"), F.col(spec.skill_id).cast("int")))
 
 
-def build_practiced(clean_log: DataFrame, catalogs: Catalogs, spec: SkillSpec) -> DataFrame:
+def number_practiced(rows: DataFrame, spec: SkillSpec) -> DataFrame:
     """Practiced-skill rows with dense ids, ordered by slot, member, date, class and skill."""
-    kept = practiced_rows(clean_log, catalogs, spec)
-    numbered = assign_dense_ids(kept, ["slot", "member_id", "date", "class_id", spec.skill_id])
+    numbered = assign_dense_ids(rows, ["slot", "member_id", "date", "class_id", spec.skill_id])
     return numbered.select("id", "member_id", "date", "class_id", spec.skill_id)
 
 
+def build_practiced(clean_log: DataFrame, catalogs: Catalogs, spec: SkillSpec) -> DataFrame:
+    """The practiced-skills fact of ``spec``, numbered."""
+    return number_practiced(practiced_rows(clean_log, catalogs, spec), spec)
+
+
 def preview_reload(clean_log: DataFrame, catalogs: Catalogs, stored: dict[str, DataFrame]) -> DataFrame:
     """Per fact table and member: rows that a full reload would keep, add and remove.
 
@@ -137,8 +141,8 @@ def with_audit(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 # -- checks ---------------------------------------------------------------
-def unresolved_log_names(clean_log: DataFrame, catalogs: Catalogs) -> DataFrame:
-    """Every class, move and position value of the log that matches no catalog name.
+def unresolved_log_names(clean_log: DataFrame, catalogs: Catalogs, by: tuple[str, ...] = ()) -> DataFrame:
+    """Every class, move and position value of the log (per ``by``) that matches no catalog name.
 
     One pass over the log: the class and the seven slots become (kind,
     name) rows (a blank class is kept as null, empty slots are dropped),
@@ -148,15 +152,15 @@ def unresolved_log_names(clean_log: DataFrame, catalogs: Catalogs) -> DataFrame:
     cells = [F.struct(F.lit("class").alias("kind"), F.col("class").alias("name"))]
     cells += [F.struct(F.lit("move").alias("kind"), F.col(c).alias("name")) for c in MOVES.slots]
     cells += [F.struct(F.lit("position").alias("kind"), F.col(c).alias("name")) for c in POSITIONS.slots]
-    values = (clean_log.select(F.inline(F.array(*cells)))
+    values = (clean_log.select(*by, F.inline(F.array(*cells)))
               .where((F.col("kind") == "class") | F.col("name").isNotNull()))
-    counted = values.groupBy("kind", "name").agg(F.count(F.lit(1)).alias("rows"))
+    counted = values.groupBy(*by, "kind", "name").agg(F.count(F.lit(1)).alias("rows"))
     known = (catalogs.classes.select(F.lit("class").alias("_kind"), F.col("name").alias("_name"))
              .unionByName(catalogs.moves.select(F.lit("move").alias("_kind"), F.col("name").alias("_name")))
              .unionByName(catalogs.positions.select(F.lit("position").alias("_kind"), F.col("name").alias("_name")))
              .distinct())
     cond = (counted["kind"] == known["_kind"]) & (counted["name"] == known["_name"])
-    return counted.join(known, cond, "left_anti").select("kind", "name", "rows")
+    return counted.join(known, cond, "left_anti").select(*by, "kind", "name", "rows")
 
 
 def load_checks(clean_log: DataFrame, catalogs: Catalogs) -> DataFrame:
@@ -274,6 +278,22 @@ def _quarantine(flags: DataFrame, failed: DataFrame) -> DataFrame:
                          "exported_at", F.nullif(failing, F.lit("")).alias("failed_checks"))
 
 
+def replace_members(stored: TableStore, loaded: DataFrame, built: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three facts with the rows of ``loaded`` members replaced by the built ones.
+
+    New practiced ids continue after the largest id kept, so ids stay unique.
+    """
+    tables = {}
+    for name in FACT_TABLES:
+        kept = stored.read(name).join(loaded, "member_id", "left_anti")
+        fresh = built[name]
+        if name != "class_attendance":
+            top = kept.agg(F.max("id")).first()[0] or 0
+            fresh = fresh.withColumn("id", F.col("id") + F.lit(int(top)).cast("long"))
+        tables[name] = kept.unionByName(fresh, allowMissingColumns=True).select(*stored.read(name).columns)
+    return tables
+
+
 def ingest_by_member(raw_log: DataFrame, catalogs: Catalogs, store: TableStore,
                      run_ts: dt.datetime | None = None) -> DataFrame:
     """Per-member reload: members with a clean sheet are replaced, the others keep their facts.
@@ -297,14 +317,7 @@ def ingest_by_member(raw_log: DataFrame, catalogs: Catalogs, store: TableStore,
     failed = outcomes.where(~F.col("loaded")).select("member_id")
     loaded_log = clean.join(loaded, "member_id", "left_semi")
     built = build_facts(loaded_log, catalogs, run_ts)
-    tables = {}
-    for name in FACT_TABLES:
-        kept = stored.read(name).join(loaded, "member_id", "left_anti")
-        fresh = built[name]
-        if name != "class_attendance":
-            top = kept.agg(F.max("id")).first()[0] or 0
-            fresh = fresh.withColumn("id", F.col("id") + F.lit(int(top)).cast("long"))
-        tables[name] = kept.unionByName(fresh, allowMissingColumns=True).select(*stored.read(name).columns)
+    tables = replace_members(stored, loaded, built)
     tables["log_quarantine"] = _quarantine(flags, failed)
     store.replace(tables)
     return outcomes

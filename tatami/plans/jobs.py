@@ -22,7 +22,7 @@ from tatami.operators.keys import dimension_ids
 from tatami.operators.metrics import CLASSES, MINUTES, MONTHS, attendance_metrics, skill_metrics
 from tatami.operators.models import attendance_joined, moves_joined, positions_joined
 from tatami.plans import catalogs as catalog_plans
-from tatami.plans import ingest, marts, validation
+from tatami.plans import dashboard, ingest, marts, repair, sheet_load, validation
 from tatami.session import checkpoint_dir
 from tatami.sources.store import TableStore
 from tatami.sources.tables import read_table
@@ -199,6 +199,16 @@ def weekly_refresh_job(spark: SparkSession, root: str) -> DataFrame:
                                 dt.datetime.now(dt.timezone.utc))
 
 
+def load_sheet_exports_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sheet_load.load_sheet_exports(t.sheet_exports, t.catalogs(), new_store(spark, root, "sheets"))
+
+
+def load_repaired_log_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return repair.load_repaired_log(t.training_log, t.catalogs(), new_store(spark, root, "repaired"))
+
+
 def seed_catalogs_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     cats = {"class": t.class_catalog, "move": t.move_catalog, "position": t.position_catalog}
@@ -317,6 +327,12 @@ def member_leaders_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.member_leaders(member_move_metrics_job(spark, root), member_position_metrics_job(spark, root))
 
 
+def dashboard_page_job(spark: SparkSession, root: str, view: str | None = None) -> DataFrame:
+    store = new_store(spark, root, "dashboard")
+    marts.refresh_marts(store, Tables(spark, root).catalogs())
+    return dashboard.dashboard_page(store, view)
+
+
 # -- analyses -------------------------------------------------------------
 def minutes_by_class_type_job(spark: SparkSession, root: str) -> DataFrame:
     return activity.minutes_by_class_type(attendance_joined_job(spark, root))
