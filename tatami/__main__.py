@@ -19,7 +19,7 @@ import datetime as dt
 import inspect
 import sys
 
-from tatami.plans import ingest, jobs, marts
+from tatami.plans import ingest, jobs, marts, repair, sheet_load
 from tatami.session import build_session
 from tatami.sources import sheets
 from tatami.sources.store import TableStore
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tatami")
     parser.add_argument("--master", default=None, help="Spark master (default: the session's own)")
     sub = parser.add_subparsers(dest="command", required=True)
-    for command in ("weekly-refresh", "refresh-marts"):
+    for command in ("weekly-refresh", "load-sheets", "load-repaired-log", "refresh-marts"):
         p = sub.add_parser(command)
         p.add_argument("--source", required=True)
         p.add_argument("--store", required=True)
@@ -78,6 +78,17 @@ def main(argv: list[str] | None = None) -> int:
         for row in offenders.toLocalIterator():
             print(f"unknown {row.kind}: {row.name!r} ({row.rows} rows)", file=sys.stderr)
         return 1
+    if args.command == "load-sheets":
+        out = sheet_load.load_sheet_exports(tables.sheet_exports, tables.catalogs(), store)
+        refused = 0
+        for row in out.where("not loaded").orderBy("member_id").toLocalIterator():
+            refused = 1
+            print(f"member {row.member_id}, file {row.file_id} refused: {row.problems}", file=sys.stderr)
+        return refused
+    if args.command == "load-repaired-log":
+        repair.load_repaired_log(tables.training_log, tables.catalogs(), store)
+        store.read("log_quarantine").groupBy("failed_checks").count().show(truncate=False)
+        return 0
     marts.refresh_marts(store, tables.catalogs()).show(truncate=False)
     return 0
 

@@ -24,6 +24,13 @@ def test_weekly_refresh_on_a_dirty_log_changes_nothing(spark, scratch, capsys):
     assert TableStore(spark, f"{scratch}/store").manifest()["version"] == 0
 
 
+def test_load_sheets_names_refused_ones_and_stores_the_rest(spark, scratch, capsys):
+    source = os.path.join(data_dir(), "sf0.001")
+    assert main(["load-sheets", "--source", source, "--store", f"{scratch}/store"]) == 1
+    assert " refused: [" in capsys.readouterr().err
+    assert {"class_attendance", "refused_sheets", "move_metrics"} <= set(TableStore(spark, f"{scratch}/store").manifest()["tables"])
+
+
 def test_unknown_query_names_the_known_ones():
     with pytest.raises(SystemExit, match="kpi_summary"):
         main(["query", "no_such_query", "--source", "unused"])
