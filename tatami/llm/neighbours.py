@@ -1,11 +1,15 @@
 """Near duplicates among embeddings, found through a pivot-permutation index.
 
-A vector is described by its nearest pivots, in order. Two vectors at a small
-angle have most of them in common. So each vector is entered in the lists of
-its nearest pivots, and two vectors in a list are compared when they share
-enough pivots; the exact cosine then decides. A pair that meets in several
-lists is taken in the list of the lowest pivot it shares, so links are counted
-once.
+A vector is described by its nearest pivots. Two vectors at a small angle have
+most of them in common. So each vector is entered in the lists of its nearest
+pivots, and the vectors of a list are compared by their exact cosine. A pair
+that meets in several lists is taken in the list of the lowest pivot it shares,
+so links are counted once.
+
+Pivots lie well apart from each other. A large group of near copies so has one
+pivot that is the nearest of all its members, and all its pairs meet there.
+With many pivots inside the group, small differences would decide which of them
+are nearest, and most pairs would share none.
 
 The number of pivots grows with the square root of the number of vectors, up to
 a bound, so lists stay short. Equal vectors are one entry.
@@ -26,7 +30,6 @@ from tatami.sources.tables import read_table
 SIMILARITY = 0.95
 MOST_PIVOTS = 4096      # vectors that the index is fitted on, at most
 NEAREST = 6             # pivots that describe a vector
-SHARED = 2              # pivots that two vectors share to be compared
 TILE = 1024
 
 
@@ -38,6 +41,39 @@ def _matrix(column, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, width).astype(np.float64)
 
 
+def pivots_apart(sample: np.ndarray, similarity: float) -> np.ndarray:
+    """Unit vectors of ``sample`` more than twice the linking angle apart, chosen from the densest places first."""
+    near = sample @ sample.T > 2 * similarity**2 - 1
+    free, kept = np.ones(len(sample), bool), []
+    for k in np.argsort(-near.sum(axis=1), kind="stable"):
+        if free[k]:
+            kept.append(k)
+            free &= ~near[k]
+    return sample[kept]
+
+
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, similarity: float) -> list[list[int]]:
+    """The numbers of each unit vector's nearest pivots, in rising order.
+
+    Pivots farther than the nearest one by more than twice the linking angle are
+    left out. That loses no pair: of two linked vectors that share such a pivot,
+    each also has the other's nearest one.
+    """
+    angles = np.arccos(np.clip(vectors @ pivots.T, -1, 1))
+    order = np.argsort(angles, axis=1, kind="stable")[:, :NEAREST]
+    angles = np.take_along_axis(angles, order, axis=1)
+    near = angles <= angles[:, :1] + 2 * np.arccos(similarity) + 1e-6
+    return [np.sort(row[some]).tolist() for row, some in zip(order, near)]
+
+
+def _share_any(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether rows of pivot numbers, filled up with -1, have a number in common."""
+    met = np.zeros(len(left), bool)
+    for k in range(right.shape[1]):
+        met |= ((left == right[:, k:k + 1]) & (left >= 0)).any(axis=1)
+    return met
+
+
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", similarity: float = SIMILARITY) -> DataFrame:
     """``vectors`` with ``n_links``, ``component_id`` and ``kept``.
 
@@ -81,26 +117,24 @@ def _links_of_width(classes: DataFrame, width: int, similarity: float) -> DataFr
     """
     many = min(MOST_PIVOTS, 16 + int(classes.count() ** 0.5))
     sample = classes.select("v", F.xxhash64("key").alias("h")).orderBy("h").limit(many).collect()
-    pivots = _unit(np.array([row.v for row in sample], np.float64).reshape(-1, width))
-    near, shared = min(NEAREST, len(pivots)), min(SHARED, len(pivots))
+    pivots = pivots_apart(_unit(np.array([row.v for row in sample], np.float64).reshape(-1, width)), similarity)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw = np.array(batch.column("v").to_pylist(), np.float32).reshape(-1, width)
             for at in range(0, len(raw), 2048):
                 part = raw[at:at + 2048]
-                order = np.argsort(-(_unit(part.astype(np.float64)) @ pivots.T), axis=1, kind="stable")[:, :near].astype(np.int32)
+                near = nearest_pivots(_unit(part.astype(np.float64)), pivots, similarity)
                 yield pa.record_batch({"key": batch.column("key").slice(at, 2048), "copies": batch.column("copies").slice(at, 2048),
-                                       "pivots": pa.array(order.tolist(), pa.list_(pa.int32())),
+                                       "pivots": pa.array(near, pa.list_(pa.int32())),
                                        "v": pa.array([x.tobytes() for x in part], pa.binary())})
 
     def compare(table: pa.Table) -> pa.Table:
         keys, copies, part = (table.column(c).to_numpy() for c in ("key", "copies", "part"))
         here, vectors = table.column("pivot")[0].as_py(), _unit(_matrix(table.column("v"), width))
-        lists = np.array(table.column("pivots").to_pylist())
-        held = np.zeros((len(keys), len(pivots)), np.float32)
-        np.put_along_axis(held, lists, 1, axis=1)
-        lower = held[:, :here]
+        lower = [[p for p in near if p < here] for near in table.column("pivots").to_pylist()]
+        most = max(map(len, lower))
+        lower = np.array([near + [-1] * (most - len(near)) for near in lower], np.int32).reshape(len(keys), most)
         none = np.zeros(0, np.int64)
         left, right = [none], [none]
         for at in range(0, len(keys), 512):
@@ -109,11 +143,11 @@ def _links_of_width(classes: DataFrame, width: int, similarity: float) -> DataFr
             i, j = np.nonzero(close)
             keep = (i + at < j) & ((part[i + at] != part[j]) | (table.column("low")[0].as_py() == table.column("high")[0].as_py()))
             i, j = i[keep] + at, j[keep]
-            for k in range(0, len(i), 1 << 14):
-                a, b = i[k:k + (1 << 14)], j[k:k + (1 << 14)]
-                ok = ((held[a] * held[b]).sum(axis=1) >= shared) & ~(lower[a] * lower[b]).any(axis=1)
-                left.append(a[ok])
-                right.append(b[ok])
+            for k in range(0, len(i), 1 << 16):
+                a, b = i[k:k + (1 << 16)], j[k:k + (1 << 16)]
+                new = ~_share_any(lower[a], lower[b])
+                left.append(a[new])
+                right.append(b[new])
         left, right = np.concatenate(left), np.concatenate(right)
         more = np.bincount(left, copies[right], len(keys)) + np.bincount(right, copies[left], len(keys))
         label, linked = spanning_labels(len(keys), left, right), more > 0

@@ -4,7 +4,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tatami.llm import near_copies, neighbours
 from tatami.llm.links import connected_components
@@ -81,6 +83,18 @@ def test_vectors_reach_nearly_all_links(spark, monkeypatch, tile):
     assert {got[i].component_id for i in range(700, 720)} == {700} and got[700].n_links == 19
 
 
+def test_large_group_of_near_vectors_keeps_its_links(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(30_000, 64))
+    x[:10_000] = x[0] + rng.normal(size=(10_000, 64)) * 0.2
+    x = x.astype(np.float32)
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x), pa.list_(pa.float32()))}))
+    got = neighbours.link_vectors(vectors).agg(F.sum("n_links")).first()[0]
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    close = sum(int((u[k:k + 1000] @ u.T >= 0.95).sum()) for k in range(0, len(u), 1000)) - len(u)
+    assert close > 50_000_000 and 0.99 * close <= got <= 1.001 * close
+
+
 def test_empty_tables(spark):
     assert near_copies.link_near_copies(spark.createDataFrame([], DOCUMENT_COLUMNS)).count() == 0
     assert neighbours.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
