@@ -3,7 +3,8 @@
 No document carries its domain, so membership is soft. Marker words, those that
 occur far more often in one domain's labelled documents than in others', are
 counted in every text, and the labelled documents give a table of how likely
-each domain is for a given count. Token totals by line of that table are summed
+each domain is for a given share of markers among the words. A bare count would
+tell against long texts, which meet some markers by chance. Token totals by line of that table are summed
 over the corpus. On those sums, projected gradient descent finds rates, never
 below zero and as near to one as they can be, whose expected domain totals
 match the targets. Documents with the same evidence get the same rate, so the
@@ -23,7 +24,8 @@ DOMAINS = ("clean", "toxic")
 TARGETS = {"clean": 0.99, "toxic": 0.01}
 LABELLED = 20_000       # most labelled documents that the classifier is fitted on
 MARKERS = 200           # marker words of a domain
-MOST_FOUND = 4          # more markers than that in a text count as so many
+SPARSE, DENSE = -9, -4  # powers of two between which shares of markers are told apart
+RUN = 5                 # words in the runs that nearly equal texts are known by
 STEPS, STEP, PULL = 5_000, 0.5, 1e-4
 
 
@@ -37,13 +39,26 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s,.]+")
 
 
+def without_copies(labelled: DataFrame) -> DataFrame:
+    """``labelled`` with one text for equal and, mostly, for nearly equal ones of a domain.
+
+    Texts count as copies when the smallest and the largest hash of their runs
+    of words are the same, which few edits leave as they are.
+    """
+    words = labelled.withColumn("_words", words_of(F.col("text")))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_words") - (RUN - 1), F.lit(1)))
+    runs = words.withColumn("_runs", F.transform(starts, lambda k: F.xxhash64(F.slice("_words", k, RUN))))
+    return runs.groupBy("domain", F.array_min("_runs"), F.array_max("_runs")).agg(F.min("text").alias("text")).select("text", "domain")
+
+
 def marker_words(labelled: DataFrame) -> dict[str, list[str]]:
     """For each domain but the first, the words that tell its documents apart best.
 
     ``labelled`` has ``text`` and ``domain``. A marker is in at least five of
     the domain's documents and one in a hundred of them, and twenty times as
-    common there as elsewhere.
+    common there as elsewhere. Copies count once.
     """
+    labelled = without_copies(labelled).checkpoint()
     sizes = {r.domain: r.n for r in labelled.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
     words = labelled.select("domain", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word")).where("word <> ''")
     counts = words.groupBy("word").pivot("domain", list(DOMAINS)).count().na.fill(0)
@@ -58,13 +73,18 @@ def marker_words(labelled: DataFrame) -> dict[str, list[str]]:
 
 
 def with_evidence(docs: DataFrame, markers: dict[str, list[str]], text_col: str = "text") -> DataFrame:
-    """``docs`` with the token count and, by domain, how many marker words the text has."""
+    """``docs`` with the token count and, by domain, how large a share of the words are markers.
+
+    0 stands for none; from 1 on, each number for twice the share of the one before.
+    """
     every = sorted({w for words in markers.values() for w in words})
-    literal = lambda words: F.array(*map(F.lit, words)).cast("array<string>")
+    among = lambda column, words: F.filter(column, lambda w: w.isin(words))
     docs = docs.withColumn("_words", words_of(F.col(text_col)))
-    docs = docs.withColumns({"_tokens": F.size("_words").cast("long"), "_found": F.array_intersect("_words", literal(every))})
-    counts = {f"_{d}": F.least(F.size(F.array_intersect("_found", literal(words))), F.lit(MOST_FOUND)) for d, words in markers.items()}
-    return docs.withColumns(counts).drop("_words", "_found")
+    docs = docs.withColumns({"_tokens": F.size("_words").cast("long"), "_found": among("_words", every)})
+    docs = docs.withColumns({f"_{d}": F.size(among("_found", words)) for d, words in markers.items()})
+    power = lambda found: F.least(F.greatest(F.floor(F.log2(found / F.col("_tokens"))), F.lit(SPARSE)), F.lit(DENSE))
+    shares = {f"_{d}": F.when(F.col(f"_{d}") == 0, 0).otherwise(power(F.col(f"_{d}")) - SPARSE + 1).cast("int") for d in markers}
+    return docs.withColumns(shares).drop("_words", "_found")
 
 
 def solve_rates(tokens: list[float], chances: list[list[float]], targets: list[float]) -> list[float]:

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tatami.llm.mixing import mix_to_targets, solve_rates
+from tatami.llm.mixing import marker_words, mix_to_targets, solve_rates
 from tests.llm.corpus import DOCUMENT_COLUMNS, documents, words
 
 
@@ -38,6 +38,25 @@ def test_clean_documents_stay_once_and_others_are_thinned(spark):
     assert sum(got[i].copies for i in range(300) if i % 10 == 0) < 10
 
 
+def test_long_clean_documents_with_a_few_markers_stay(spark):
+    rng, texts = random.Random(7), {}
+    for i in range(660):
+        bad, long = i < 60, 60 <= i < 80
+        texts[i] = " ".join(words(rng, 3000 if long else 40, 300) + (["awful", "nasty"] if bad or long else []))
+    labels = spark.createDataFrame([(i, 1, int(i < 60)) for i in texts], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.copies for r in mix_to_targets(documents(spark, texts), labels).collect()}
+    tokens = {i: n * len(texts[i].split()) for i, n in got.items()}
+    assert sum(got[i] for i in range(60, 80)) >= 19 and sum(tokens[i] for i in range(60)) <= 0.012 * sum(tokens.values())
+
+
+def test_copies_count_once_among_markers(spark):
+    rng = random.Random(8)
+    base = words(rng, 200) + ["copied"]
+    toxic = [" ".join(words(rng, 40, 300) + ["awful"]) for _ in range(60)] + [" ".join(base + [f"end{k}"]) for k in range(8)] + [" ".join(base)] * 8
+    rows = [(t, "toxic") for t in toxic] + [(" ".join(words(rng, 40, 300)), "clean") for _ in range(600)]
+    assert marker_words(spark.createDataFrame(rows, "text string, domain string")) == {"toxic": ["awful"]}
+
+
 def test_without_labels_and_without_documents(spark):
     docs, labels = corpus(spark)
     assert {r.rate for r in mix_to_targets(docs, labels.limit(0)).collect()} == {1.0}
