@@ -4,8 +4,9 @@ A page is a sequence of words and tags. A word scores positive and a tag
 negative; a linear scan finds the run with the highest sum, which lies in the
 article, as menus and footers have few words for their tags. The scores are
 log-likelihood ratios learned from pages that mark their article themselves.
-The run then grows to the element that encloses it, and what isn't article text
-inside that element goes.
+The run then grows to the article or main element that encloses it. Without
+one, it grows outwards as long as that adds more plain text than links and text
+of menus and the like. What isn't article text inside that element goes.
 """
 
 from __future__ import annotations
@@ -50,19 +51,24 @@ def _left_out(name: str, attributes: str) -> bool:
 
 
 def read_page(page: str) -> list[tuple]:
-    """A page as texts and tags in order: (text or None, path of open elements, block number, left out)."""
-    out, path, block, at = [], [], 0, 0
+    """A page as texts and tags in order: (text or None, path of open elements, block number, left out, in a link).
+
+    An element in a path is its number and name.
+    """
+    out, path, block, at, linked = [], [], 0, 0, False
 
     def text(to: int) -> None:
         if to > at and not page[at:to].isspace():
-            out.append((page[at:to], tuple(n for n, tag, _ in path if tag != "p"), block, bool(path) and path[-1][2]))
+            out.append((page[at:to], tuple((n, tag) for n, tag, _ in path if tag != "p"), block, bool(path) and path[-1][2], linked))
 
     for number, found in enumerate(TOKEN.finditer(page)):
         text(found.start())
         at, name = found.end(), (found[3] or "").lower()
         if not name:
             continue
-        out.append((None, (), block, bool(path) and path[-1][2]))
+        out.append((None, (), block, bool(path) and path[-1][2], linked))
+        if name == "a":
+            linked = not found[2]
         if name in BLOCKS:
             block += 1
         if name in BLOCKS and path and path[-1][1] == "p":
@@ -94,12 +100,34 @@ def learn_scores(pages: list[str | None]) -> tuple[float, float]:
     return (max(0.05, math.log(share[True] / share[False])), min(-0.05, math.log((1 - share[True]) / (1 - share[False]))))
 
 
+def _shared(a: tuple, b: tuple) -> int:
+    """How many elements two paths have in common."""
+    return next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def article_path(parts: list[tuple], path: tuple) -> tuple:
+    """The path of the element that holds the whole article, of which ``path`` encloses the best run."""
+    names = [name for _, name in path]
+    if "article" in names:
+        return path[:names.index("article") + 1]
+    if "main" in names:
+        return path[:names.index("main") + 1]
+    added = [[0, 0] for _ in path]      # by element grown to: words of plain text, other words
+    for text, other, _, out, linked in parts:
+        if text is not None and (depth := _shared(other, path)) < len(path):
+            added[depth][out or linked] += len(text.split())
+    depth = len(path)
+    while depth and (added[depth - 1][0] > added[depth - 1][1] or added[depth - 1] == [0, 0]):
+        depth -= 1
+    return path[:depth]
+
+
 def main_text(page: str | None, scores: tuple[float, float]) -> str:
     """The article's blocks, one a line; empty if the page has no words outside menus and the like."""
     parts = read_page(page or "")
     best = total = 0.0
     begin, region = 0, None
-    for k, (text, _, _, out) in enumerate(parts):
+    for k, (text, _, _, out, _) in enumerate(parts):
         total += scores[1] if text is None else len(text.split()) * scores[1 if out else 0]
         if total <= 0:
             total, begin = 0.0, k + 1
@@ -109,10 +137,10 @@ def main_text(page: str | None, scores: tuple[float, float]) -> str:
         return ""
     texts = [part for part in parts[region[0]:region[1] + 1] if part[0] is not None and not part[3]]
     first, last = min(p[1] for p in texts), max(p[1] for p in texts)
-    depth = next((k for k, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))
+    whole = article_path(parts, first[:_shared(first, last)])
     blocks: dict[int, list[str]] = {}
-    for text, path, block, out in parts:
-        if text is not None and not out and path[:depth] == first[:depth]:
+    for text, path, block, out, _ in parts:
+        if text is not None and not out and path[:len(whole)] == whole:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join(html.unescape("".join(x)).split()) for x in blocks.values())
     return "\n".join(line for line in lines if line)

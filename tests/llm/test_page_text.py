@@ -23,6 +23,17 @@ def test_page_without_article_element():
     assert main_text(page, learn_scores([PAGE])) == TEXT and main_text(page, learn_scores([])) == TEXT
 
 
+def test_whole_article_around_the_best_run():
+    aside = f"<aside>{'<p>Read this too</p>' * 40}</aside>"
+    parts = f"<h1>Short headline</h1><div class=content><section><p>{WORDS}</p></section>{aside}<section><p>{WORDS * 3}</p></section></div>"
+    menu = "<div><ul>" + "<li><a href=/x>One more page</a></li>" * 20 + "</ul></div>"
+    want = f"Short headline\n{WORDS}\n{WORDS * 3}"
+    for name in ("article", "main"):
+        assert main_text(f"<body>{menu}<{name}>{parts}</{name}></body>", (1.0, -3.0)) == want
+    plain = f"<h1>Short headline</h1><div class=content><p>{WORDS}</p><p>{WORDS * 3}</p></div>"
+    assert main_text(f"<body>{menu}<div>{plain}</div></body>", (1.0, -3.0)) == want
+
+
 def test_odd_pages(spark):
     odd = {1: None, 2: "", 3: "just words", 4: "<p>", 5: "<div><p>a &lt;b&gt; c", 6: "<nav>menu only</nav>", 7: "a < b and <b>c</b>", 8: PAGE,
            9: "<p>" + WORDS * 2000}
