@@ -29,9 +29,15 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    first = link_near_copies(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The first document of each group of near copies, by id; those without an id come last.
+
+    Ids may be null or repeated, so rows are told apart by a key of their own.
+    """
+    keyed = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    linked = link_near_copies(keyed, id_col="_row").join(keyed.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    first = linked.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
