@@ -23,8 +23,10 @@ from tatami.sources.tables import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; all of them when there are no labels to learn from."""
     model = fit_quality(docs, read_table(spark, root, "labels"))
+    if not len(model.labels):
+        return docs
     return score_quality(docs, model).where(F.col("score") >= THRESHOLD).select(*docs.columns)
 
 
