@@ -2,7 +2,9 @@
 
 A word is a maximal run of bytes other than space, tab, line feed, vertical
 tab, form feed and carriage return. ``bytes.split()`` cuts at the same places,
-so word ``i`` of a text's hashes is ``text.encode().split()[i]``.
+so word ``i`` of a text's hashes is ``text.encode().split()[i]``. With
+``PLAIN_WORDS`` every ASCII character but letters and digits parts words, and
+case is ignored.
 """
 
 from __future__ import annotations
@@ -16,16 +18,17 @@ _BASE = 0x9E3779B97F4A7C15
 _MULTIPLIER = np.uint64(0xD1342543DE82EF95)
 
 
-def _byte_codes(fold_case: bool) -> np.ndarray:
-    """A random odd number for each byte, 0 for white space."""
+def _byte_codes(fold_case: bool, gaps: bytes = WHITE_SPACE) -> np.ndarray:
+    """A random odd number for each byte, 0 for those that part words."""
     codes = np.random.default_rng(20240229).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    codes[list(WHITE_SPACE)] = 0
+    codes[list(gaps)] = 0
     if fold_case:
         codes[65:91] = codes[97:123]
     return codes
 
 
 _CODES = {fold: _byte_codes(fold) for fold in (False, True)}
+PLAIN_WORDS = _byte_codes(True, bytes(b for b in range(128) if not chr(b).isalnum()))
 _powers = {}
 
 
@@ -61,15 +64,15 @@ def text_bytes(texts) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def word_hashes(texts, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts, fold_case: bool = False, codes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each row's words begin and end.
 
     Row ``i`` has the words ``hashes[bounds[i]:bounds[i + 1]]``. ``fold_case``
-    reads A-Z as a-z. Texts are taken in chunks of about a megabyte; a longer
+    reads A-Z as a-z; ``codes`` gives another kind of words. Texts are taken in chunks of about a megabyte; a longer
     text is a chunk of its own.
     """
     data, offsets = text_bytes(texts)
-    codes, n_rows = _CODES[fold_case], len(offsets) - 1
+    codes, n_rows = _CODES[fold_case] if codes is None else codes, len(offsets) - 1
     parts, counts, row = [], np.zeros(n_rows + 1, np.int64), 0
     while row < n_rows:
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1)
