@@ -71,6 +71,20 @@ def bucket_bounds(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers compressed with all their first bytes in front, then all second ones, so leading zeros take no room."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unsqueeze(packed: pa.BinaryScalar, kind) -> np.ndarray:
+    """The numbers that ``squeeze`` took."""
+    packed, kind = packed.as_buffer(), np.dtype(kind)
+    n = int.from_bytes(packed[:8].to_pybytes(), "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], n * kind.itemsize, "zstd"), np.uint8).reshape(kind.itemsize, n)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(n)
+
+
 def ask(packs: DataFrame, n_buckets: int, id_col: str,
         request: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
         answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
@@ -89,14 +103,14 @@ def ask(packs: DataFrame, n_buckets: int, id_col: str,
             "bucket": pa.array(full, pa.int32()),
             "block": pa.array(np.full(len(full), packed.column("block")[0].as_py()), pa.int32()),
             "kind": pa.array([values.dtype.str] * len(full), pa.string()),
-            "keys": pa.array([keys[bounds[b]:bounds[b + 1]].tobytes() for b in full], pa.binary()),
-            "values": pa.array([values[bounds[b]:bounds[b + 1]].tobytes() for b in full], pa.binary()),
+            "keys": pa.array([squeeze(np.diff(keys[bounds[b]:bounds[b + 1]], prepend=np.uint64(0))) for b in full], pa.binary()),
+            "values": pa.array([squeeze(values[bounds[b]:bounds[b + 1]]) for b in full], pa.binary()),
         })
 
     def merge(sent: pa.Table) -> pa.Table:
         kind = sent.column("kind")[0].as_py()
-        parts = [np.frombuffer(x.as_buffer(), np.uint64) for x in sent.column("keys")]
-        values = np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in sent.column("values")])
+        parts = [np.cumsum(unsqueeze(x, np.uint64), dtype=np.uint64) for x in sent.column("keys")]
+        values = np.concatenate([unsqueeze(x, kind) for x in sent.column("values")])
         keys = np.concatenate(parts)
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
@@ -105,7 +119,7 @@ def ask(packs: DataFrame, n_buckets: int, id_col: str,
         back = np.empty_like(said)
         back[order] = said
         replies = np.split(back, np.cumsum([len(x) for x in parts])[:-1])
-        packed = [np.packbits(x).tobytes() if x.dtype == bool else x.tobytes() for x in replies]
+        packed = [np.packbits(x).tobytes() if x.dtype == bool else squeeze(x) for x in replies]
         return pa.table({"block": sent.column("block"), "bucket": sent.column("bucket"),
                          "answers": pa.array(packed, pa.binary())})
 
@@ -121,5 +135,5 @@ def told(replies: pa.Table, keys: np.ndarray, n_buckets: int, dtype) -> np.ndarr
         if out.dtype == bool:
             out[low:high] = np.unpackbits(np.frombuffer(answers.as_buffer(), np.uint8), count=high - low)
         else:
-            out[low:high] = np.frombuffer(answers.as_buffer(), dtype)
+            out[low:high] = unsqueeze(answers, dtype)
     return out

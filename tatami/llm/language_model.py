@@ -26,7 +26,7 @@ from tatami.sources.tables import read_table
 
 END = np.uint64(0x5851F42D4C957F2D)     # stands for the end of a document, and for what is before its first word
 PAIR = np.uint64(0x9E3779B97F4A7C15)
-ONCE = np.uint32(1 << 31)               # marks one of the blocks that share a key
+ONCE = np.uint64(1 << 63)               # marks one of the blocks that share a key
 BUCKETS, STEPS = 33, 4                  # context buckets; bins to a power of two in the held-out histogram
 ROUNDS = 50
 
@@ -71,22 +71,21 @@ def corpus_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         train = np.repeat(table.column(train_col).to_numpy(zero_copy_only=False).astype(bool), np.diff(bounds))
         words, pairs = _keys(tokens, before)
         keys, where = np.unique(np.concatenate([words, pairs]), return_inverse=True)
-        own = np.bincount(where, weights=np.concatenate([train, train]), minlength=len(keys)).astype(np.uint32)
+        own = np.bincount(where, weights=np.concatenate([train, train]), minlength=len(keys)).astype(np.uint64)
         return keys, own, where[:len(tokens)], where[len(tokens):], train, bounds
 
     def answer(keys, values, first):
-        sums = np.minimum(np.add.reduceat(values.astype(np.int64), first), (1 << 31) - 1)
-        out = np.repeat(sums, np.diff(np.append(first, len(keys)))).astype(np.uint32)
+        out = np.repeat(np.add.reduceat(values, first), np.diff(np.append(first, len(keys))))
         out[first] |= ONCE
         return out
 
     def gather(packed: pa.Table, replies: pa.Table) -> pa.Table:
         table = unpack(packed, id_col)
         keys, own, words, pairs, train, bounds = totals(table)
-        said = told(replies, keys, n_buckets, np.uint32)
+        said = told(replies, keys, n_buckets, np.uint64)
         counts = said & ~ONCE
         new = int(((said >= ONCE) & (counts > 0) & (keys & np.uint64(1) == 0)).sum())
-        rest = counts.astype(np.int64) - own
+        rest = (counts - own).astype(np.int64)
         ends = bounds[1:] - 1
         context = np.concatenate([words[ends[:1]], words[:-1]]) if len(words) else words
         w, p, c = (rest[x[train]] for x in (words, pairs, context))
