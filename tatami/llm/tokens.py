@@ -2,7 +2,8 @@
 
 For tokenizers that drop white space and never join characters across it, the
 ids of a text are the ids of its words one after the other. Corpora repeat
-their words, so the encoder keeps the ids of words it has seen. If the
+their words, so the encoder keeps the ids of words it has seen, until no text
+has come for some seconds: Spark reuses Python processes for other work. If the
 tokenizer also ignores case and parts letters from punctuation, a word such as
 ``Bridge,`` is looked up as ``bridge`` and ``,``.
 """
@@ -11,12 +12,14 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from threading import Lock, Timer
 
 import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_000_000
 WORDS_AT_ONCE = 10_000
+IDLE_SECONDS = 3
 
 
 class WordEncoder:
@@ -28,6 +31,7 @@ class WordEncoder:
         special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
         self.mark_id, self.mark = special[0] if special else (None, None)
         self.known: dict[bytes, bytes] = {}
+        self.lock, self.idle = Lock(), None
         self.parts = self._encode_apart("Ab.,") == self._encode_apart("ab") + self._encode_apart(".,")
 
     def _encode_apart(self, text: str) -> bytes:
@@ -57,15 +61,27 @@ class WordEncoder:
             for k, piece in zip(part, np.split(ids, np.flatnonzero(ids == self.mark_id))):
                 self.known[words[k]] = (piece[1:] if k != part[0] else piece).tobytes()
 
+    def forget(self) -> None:
+        """Free the memory of all words seen."""
+        with self.lock:
+            self.known.clear()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null: none)."""
+        if self.idle:
+            self.idle.cancel()
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        split = [(text or "").encode().split() for text in texts]
-        missing = set().union(*split).difference(self.known)
-        if missing:
-            self._learn(missing)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.forget()
+        with self.lock:
+            split = [(text or "").encode().split() for text in texts]
+            missing = set().union(*split).difference(self.known)
+            if missing:
+                self._learn(missing)
+            ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.idle = Timer(IDLE_SECONDS, self.forget)
+        self.idle.daemon = True
+        self.idle.start()
+        return ids
 
 
 @lru_cache(maxsize=2)
