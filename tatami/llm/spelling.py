@@ -24,10 +24,16 @@ LEAST_COUNT = 3
 EQUAL_PARTS, NEXT_PARTS = 6, 3      # parts of the alphabet for words of equal and of neighbouring lengths
 
 
+def lower_ascii(word: str | Column) -> Column:
+    """``word`` with A-Z in lower case; most words need no letter looked up."""
+    word = F.col(word) if isinstance(word, str) else word
+    return F.when(word == F.lower(word), word).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase))
+
+
 def word_counts(docs: DataFrame, text_col: str = "text", least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT) -> DataFrame:
     """(word, n) for words of enough letters and uses. Words are runs of Latin letters; only A-Z are lower-cased."""
     runs = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(f"[{LETTERS}]+"), F.lit(0))).alias("word"))
-    words = runs.where(F.length("word") >= least_letters).select(F.translate("word", ascii_uppercase, ascii_lowercase).alias("word"))
+    words = runs.where(F.length("word") >= least_letters).select(lower_ascii("word").alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count)
 
 
