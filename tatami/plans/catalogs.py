@@ -16,7 +16,7 @@ def seed_catalogs(catalogs: dict[str, DataFrame], store: TableStore | None = Non
 
     A catalog with a repeated id or a missing required value is reported
     and not stored; repeated names are reported but accepted. Passing
-    catalogs are published together in one manifest.
+    catalogs are published together.
     """
     conformed = {name: conform_catalog(df, name) for name, df in catalogs.items()}
     reports = [catalog_report(df, name) for name, df in conformed.items()]

@@ -21,7 +21,7 @@ from tatami.operators.quality import count_repeated_keys
 from tatami.operators.reshape import unpivot_slots
 from tatami.schemas import LOG_VERSION_COLUMNS, MOVE_SLOTS, POSITION_SLOTS
 from tatami.session import checkpoint_dir
-from tatami.sources.store import TableStore
+from tatami.sources.store import TableStore, part_of
 
 FACT_TABLES = ("class_attendance", "moves_practiced", "positions_practiced")
 CHECK_NAMES = ("bad_date", "unresolved_class", "unresolved_move", "unresolved_position",
@@ -202,10 +202,9 @@ def ingest_training_log(raw_log: DataFrame, catalogs: Catalogs, store: TableStor
                         run_ts: dt.datetime | None = None) -> DataFrame:
     """Full reload: check the whole log, then replace the three facts only if it is clean.
 
-    Every check runs before any write. The facts are staged under a new run
-    folder and published in one manifest, so readers see all old or all new
-    facts, and a failed check or an interrupted run leaves the stored
-    tables as they were.
+    Every check runs before any write. The facts are written into new folders
+    and published together, so readers see all old or all new facts, and a
+    failed check or an interrupted run leaves the stored tables as they were.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     clean = clean_wide_log(raw_log)
@@ -278,20 +277,25 @@ def _quarantine(flags: DataFrame, failed: DataFrame) -> DataFrame:
                          "exported_at", F.nullif(failing, F.lit("")).alias("failed_checks"))
 
 
-def replace_members(stored: TableStore, loaded: DataFrame, built: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The three facts with the rows of ``loaded`` members replaced by the built ones.
+def replace_members(stored: TableStore, loaded: DataFrame, built: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], list[int] | None]:
+    """The facts with the rows of ``loaded`` members replaced by the built ones, and the store's parts that this touches.
 
-    New practiced ids continue after the largest id kept, so ids stay unique.
+    Only rows in the touched parts are read and returned. None stands for all,
+    as long as the facts aren't stored in parts yet. New practiced ids continue
+    after the largest stored id, so ids stay unique.
     """
+    known = stored.tables()
+    in_parts = all(name in known and known[name].in_parts for name in FACT_TABLES)
+    parts = [row[0] for row in loaded.select(part_of()).distinct().collect()] if in_parts else None
     tables = {}
     for name in FACT_TABLES:
-        kept = stored.read(name).join(loaded, "member_id", "left_anti")
-        fresh = built[name]
+        columns, fresh = stored.read(name).columns, built[name]
         if name != "class_attendance":
-            top = kept.agg(F.max("id")).first()[0] or 0
+            top = stored.read(name).agg(F.max("id")).first()[0] or 0
             fresh = fresh.withColumn("id", F.col("id") + F.lit(int(top)).cast("long"))
-        tables[name] = kept.unionByName(fresh, allowMissingColumns=True).select(*stored.read(name).columns)
-    return tables
+        kept = stored.read(name, parts).join(loaded, "member_id", "left_anti")
+        tables[name] = kept.unionByName(fresh, allowMissingColumns=True).select(*columns)
+    return tables, parts
 
 
 def ingest_by_member(raw_log: DataFrame, catalogs: Catalogs, store: TableStore,
@@ -299,12 +303,10 @@ def ingest_by_member(raw_log: DataFrame, catalogs: Catalogs, store: TableStore,
     """Per-member reload: members with a clean sheet are replaced, the others keep their facts.
 
     Outcomes come from two grouped aggregations (per key, then per member),
-    so no member's rows are ever gathered in one place. The new facts are
-    the stored rows of members not loaded plus the built rows of loaded
-    members; new practiced ids continue after the largest id kept, so ids
-    stay unique. Failed members' log rows go to a quarantine table with the
-    checks they fail. Everything is published in one manifest, so a rerun
-    or a restart reaches the same state.
+    so no member's rows are ever gathered in one place. Only the parts of the
+    facts that loaded members are in are written anew. Failed members' log rows go to a quarantine table with the
+    checks they fail. Everything is published together, so a rerun or a
+    restart reaches the same state.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     spark = raw_log.sparkSession
@@ -317,9 +319,9 @@ def ingest_by_member(raw_log: DataFrame, catalogs: Catalogs, store: TableStore,
     failed = outcomes.where(~F.col("loaded")).select("member_id")
     loaded_log = clean.join(loaded, "member_id", "left_semi")
     built = build_facts(loaded_log, catalogs, run_ts)
-    tables = replace_members(stored, loaded, built)
+    tables, parts = replace_members(stored, loaded, built)
     tables["log_quarantine"] = _quarantine(flags, failed)
-    store.replace(tables)
+    store.replace(tables, by_member=FACT_TABLES, parts=parts)
     return outcomes
 
 

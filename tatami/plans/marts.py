@@ -40,15 +40,13 @@ def build_marts(store: TableStore, catalogs: Catalogs) -> dict[str, DataFrame]:
 def refresh_marts(store: TableStore, catalogs: Catalogs) -> DataFrame:
     """Replace the three stored marts whole; the joined models are never stored.
 
-    Each mart is written under a new run folder; one manifest then makes
-    all three current. Row counts are read back from the written files.
+    All three become current together. Row counts are read back from the
+    written files.
     """
-    run_id = store.new_run_id()
-    staged = {name: store.stage(name, df, run_id) for name, df in build_marts(store, catalogs).items()}
-    store.publish(staged)
-    spark = store.spark
-    counts = [(name, spark.read.parquet(path).count()) for name, path in staged.items()]
-    return spark.createDataFrame(counts, "mart_name string, row_count bigint")
+    store.replace(build_marts(store, catalogs))
+    now = store.snapshot()
+    counts = [(name, now.read(name).count()) for name in MART_NAMES]
+    return store.spark.createDataFrame(counts, "mart_name string, row_count bigint")
 
 
 def weekly_refresh(raw_log: DataFrame, catalogs: Catalogs, store: TableStore,

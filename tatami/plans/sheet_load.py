@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tatami.functions.dates import parse_sheet_date
-from tatami.plans.ingest import Catalogs, build_facts, replace_members, resolve_class_ids, unresolved_log_names
+from tatami.plans.ingest import FACT_TABLES, Catalogs, build_facts, replace_members, resolve_class_ids, unresolved_log_names
 from tatami.plans.marts import refresh_marts
 from tatami.session import checkpoint_dir
 from tatami.sources.sheets import parse_sheets
@@ -55,9 +55,9 @@ def load_sheet_exports(exports: DataFrame, catalogs: Catalogs, store: TableStore
                 .withColumn("problems", F.coalesce("problems", F.array().cast("array<string>")))
                 .withColumn("loaded", F.size("problems") == 0).checkpoint())
     loaded = outcomes.where("loaded").select("member_id")
-    tables = replace_members(stored, loaded, build_facts(sheets.join(loaded, "member_id", "left_semi"), catalogs, run_ts))
+    tables, parts = replace_members(stored, loaded, build_facts(sheets.join(loaded, "member_id", "left_semi"), catalogs, run_ts))
     refused = outcomes.where("not loaded").select("file_id", "problems")
-    store.replace(tables | {"refused_sheets": exports.join(refused, "file_id")})
+    store.replace(tables | {"refused_sheets": exports.join(refused, "file_id")}, by_member=FACT_TABLES, parts=parts)
     refresh_marts(store, catalogs)
 
     now = store.snapshot()

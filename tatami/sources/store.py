@@ -1,135 +1,117 @@
 """A folder of stored tables that are replaced together.
 
-Each run writes its tables under a new folder of its own and then publishes
-them by writing the next numbered manifest, a small JSON file naming the
-folder of every table. Readers use the highest manifest, and a reader of
-several tables takes a snapshot first, so it sees either all tables of one run
-or all of the next, never a mixture. A manifest is written under another name
-and renamed into place, so none is ever seen half written; a run that stops
-before publishing leaves the previous state in force, and starting it again
-simply writes a fresh folder and publishes that. Parquet folders are never
-changed once written.
+A run writes its tables into new folders and, last of all, appends one small
+Parquet file to the list of published tables, naming the folders that are
+current from then on. Readers take the newest such list, so they see all tables
+of one run or all of the next. A run that stops before has changed nothing for
+readers, and starting it again publishes new folders. Folders are never changed
+once written.
+
+A table of members' rows can be stored in parts, by a hash of the member. A run
+that loads a few members then writes the parts they are in, and the list goes
+on naming the old folders of all others.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tatami.sources.tables import table_path
 
-_MANIFEST_DIR = "_manifests"
+PARTS = 16
+WHOLE = -1      # the part of a table that isn't stored in parts
+
+
+def part_of(member: str = "member_id") -> Column:
+    """The part that a member's rows are stored in."""
+    return F.pmod(F.xxhash64(member), F.lit(PARTS)).cast("int")
+
+
+@dataclass
+class Stored:
+    """Where a published table lies: a folder for each part, and its columns as DDL."""
+
+    columns: str
+    folders: dict[int, str] = field(default_factory=dict)
+
+    @property
+    def in_parts(self) -> bool:
+        return WHOLE not in self.folders
 
 
 class TableStore:
-    """Stored tables under ``root``, replaced by publishing new versions."""
+    """Stored tables under ``root``; those never stored are read from ``seed_root``."""
 
     def __init__(self, spark: SparkSession, root: str, seed_root: str | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.seed_root = seed_root.rstrip("/") if seed_root else None
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(self.root).getFileSystem(conf)
-        self._fixed: dict | None = None
+        self.spark, self.root, self.seed_root = spark, root.rstrip("/"), seed_root
+        self._fixed: tuple[int, str, dict[str, Stored]] | None = None
+
+    def _newest(self) -> tuple[int, str, dict[str, Stored]]:
+        """Version, run and tables of the newest publication."""
+        if self._fixed:
+            return self._fixed
+        try:
+            lists = self.spark.read.parquet(f"{self.root}/_published")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0, "", {}
+        newest = lists.groupBy("version", "run").agg(F.collect_list(F.struct("name", "columns", "part", "folder")).alias("rows"))
+        newest = newest.orderBy(F.desc("version"), "run").first()
+        tables: dict[str, Stored] = {}
+        for row in newest.rows:
+            stored = tables.setdefault(row.name, Stored(row.columns))
+            if row.folder is not None:
+                stored.folders[row.part] = row.folder
+        return newest.version, newest.run, tables
 
     def snapshot(self) -> TableStore:
         """A reader that keeps to the tables published now."""
         reader = TableStore(self.spark, self.root, self.seed_root)
-        reader._fixed = self.manifest()
+        reader._fixed = self._newest()
         return reader
 
-    # -- manifests -----------------------------------------------------
-    def _manifest_dir(self):
-        return self._Path(f"{self.root}/{_MANIFEST_DIR}")
-
-    def _manifest_numbers(self) -> list[int]:
-        d = self._manifest_dir()
-        if not self._fs.exists(d):
-            return []
-        numbers = []
-        for status in self._fs.listStatus(d):
-            name = status.getPath().getName()
-            if name.startswith("manifest-") and name.endswith(".json"):
-                numbers.append(int(name[len("manifest-"):-len(".json")]))
-        return sorted(numbers)
-
-    def manifest(self) -> dict:
-        """The published state: ``{"version": n, "tables": {name: path}}``."""
-        if self._fixed is not None:
-            return self._fixed
-        numbers = self._manifest_numbers()
-        if not numbers:
-            return {"version": 0, "tables": {}}
-        path = self._Path(f"{self.root}/{_MANIFEST_DIR}/manifest-{numbers[-1]:08d}.json")
-        stream = self._fs.open(path)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-        finally:
-            stream.close()
-        return json.loads("\n".join(lines))
-
-    # -- tables --------------------------------------------------------
-    def path_of(self, name: str) -> str | None:
-        tables = self.manifest()["tables"]
-        if name in tables:
-            return tables[name]
-        if self.seed_root is not None:
-            return table_path(self.seed_root, name)
-        return None
-
-    def has(self, name: str) -> bool:
-        path = self.path_of(name)
-        return path is not None and self._fs.exists(self._Path(path))
-
-    def read(self, name: str) -> DataFrame:
-        path = self.path_of(name)
-        if path is None:
-            raise KeyError(f"no stored table named {name!r} under {self.root}")
-        return self.spark.read.parquet(path)
-
-    def new_run_id(self) -> str:
-        return uuid.uuid4().hex
-
-    def stage(self, name: str, df: DataFrame, run_id: str,
-              partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the run's version of ``name``; readers do not see it yet."""
-        path = f"{self.root}/{name}/run={run_id}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
-
-    def publish(self, staged: dict[str, str]) -> int:
-        """Make the staged tables current, all together. Returns the new version."""
-        current = self.manifest()
-        tables = dict(current["tables"])
-        tables.update(staged)
-        version = current["version"] + 1
-        body = json.dumps({"version": version, "tables": tables}, sort_keys=True)
-        target = self._Path(f"{self.root}/{_MANIFEST_DIR}/manifest-{version:08d}.json")
-        draft = self._Path(f"{self.root}/{_MANIFEST_DIR}/draft-{uuid.uuid4().hex}")
-        out = self._fs.create(draft, False)
-        try:
-            out.write(bytearray(body.encode("utf-8")))
-        finally:
-            out.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise RuntimeError(f"another run published version {version} first; run again")
-        return version
-
-    def replace(self, tables: dict[str, DataFrame], run_id: str | None = None) -> int:
-        """Stage every table, then publish them in one manifest."""
-        run_id = run_id or self.new_run_id()
-        staged = {name: self.stage(name, df, run_id) for name, df in tables.items()}
-        return self.publish(staged)
+    def tables(self) -> dict[str, Stored]:
+        """The published tables by name."""
+        return self._newest()[2]
+
+    def read(self, name: str, parts: list[int] | None = None) -> DataFrame:
+        """A stored table, or those of its ``parts`` that were written."""
+        stored = self.tables().get(name)
+        if stored is None:
+            if self.seed_root is None:
+                raise KeyError(f"no stored table named {name!r} under {self.root}")
+            return self.spark.read.parquet(table_path(self.seed_root, name))
+        folders = [f for part, f in stored.folders.items() if parts is None or part in parts or part == WHOLE]
+        return self.spark.read.schema(stored.columns).parquet(*folders) if folders else self.spark.createDataFrame([], stored.columns)
+
+    def replace(self, tables: dict[str, DataFrame], by_member: tuple[str, ...] = (), parts: list[int] | None = None) -> int:
+        """Write ``tables`` and publish them together; returns the new version.
+
+        Those named in ``by_member`` are stored in parts. With ``parts``, they
+        hold the rows of these parts only, and the other parts stay as they are.
+        """
+        (version, before, current), run = self._newest(), uuid.uuid4().hex
+        current = dict(current)
+        for name, rows in tables.items():
+            folder, columns = f"{self.root}/{name}/run={run}", ", ".join(f"`{c}` {kind}" for c, kind in rows.dtypes)
+            if name not in by_member:
+                rows.write.parquet(folder)
+                current[name] = Stored(columns, {WHOLE: folder})
+                continue
+            rows.withColumn("_part", part_of()).hint("rebalance", F.col("_part")).write.partitionBy("_part").parquet(folder)
+            written = self.spark.read.schema(f"{columns}, _part int").parquet(folder).select("_part").distinct().collect()
+            kept = {p: f for p, f in current[name].folders.items() if p not in parts} if parts is not None else {}
+            current[name] = Stored(columns, kept | {row[0]: f"{folder}/_part={row[0]}" for row in written})
+        if self._newest()[1] != before:
+            raise RuntimeError("another run has published tables meanwhile; run again")
+        rows = [(version + 1, run, name, stored.columns, part, folder)
+                for name, stored in current.items() for part, folder in (stored.folders or {WHOLE: None}).items()]
+        published = self.spark.createDataFrame(rows, "version long, run string, name string, columns string, part int, folder string")
+        published.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
+        return version + 1

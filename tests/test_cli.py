@@ -21,14 +21,14 @@ def test_weekly_refresh_on_a_dirty_log_changes_nothing(spark, scratch, capsys):
     assert main(["weekly-refresh", "--source", source, "--store", f"{scratch}/store"]) == 1
     said = capsys.readouterr()
     assert "skipped" in said.out and "unknown class: " in said.err
-    assert TableStore(spark, f"{scratch}/store").manifest()["version"] == 0
+    assert TableStore(spark, f"{scratch}/store").tables() == {}
 
 
 def test_load_sheets_names_refused_ones_and_stores_the_rest(spark, scratch, capsys):
     source = os.path.join(data_dir(), "sf0.001")
     assert main(["load-sheets", "--source", source, "--store", f"{scratch}/store"]) == 1
     assert " refused: [" in capsys.readouterr().err
-    assert {"class_attendance", "refused_sheets", "move_metrics"} <= set(TableStore(spark, f"{scratch}/store").manifest()["tables"])
+    assert {"class_attendance", "refused_sheets", "move_metrics"} <= set(TableStore(spark, f"{scratch}/store").tables())
 
 
 def test_unknown_query_names_the_known_ones():

@@ -45,20 +45,20 @@ def test_clean_log_replaces_facts_and_rerun_is_idempotent(spark, scratch):
 
 def test_failed_check_leaves_stored_tables(spark, scratch):
     store = seeded_store(spark, scratch)
-    before = store.manifest()
+    before = store.tables()
     bad = with_cell(0, "Move #1", "arm lock")
     checks = dict(ingest.ingest_training_log(raw_log(spark, bad), catalogs(spark), store).collect())
     assert checks["unresolved_move"] == 1
-    assert store.manifest() == before
+    assert store.tables() == before
 
 
 def test_weekly_refresh_stops_at_failed_ingest(spark, scratch):
     store = seeded_store(spark, scratch)
-    before = store.manifest()
+    before = store.tables()
     bad = with_cell(1, "Class", "")
     out = dict(marts.weekly_refresh(raw_log(spark, bad), catalogs(spark), store).collect())
     assert out == {"ingest": "failed", "marts": "skipped"}
-    assert store.manifest() == before
+    assert store.tables() == before
     out = dict(marts.weekly_refresh(raw_log(spark), catalogs(spark), store).collect())
     assert out == {"ingest": "loaded", "marts": "rebuilt"}
     assert store.read("class_attendance_metrics").count() == 17
@@ -69,7 +69,7 @@ def test_refresh_marts_counts(spark, scratch):
     store = seeded_store(spark, scratch)
     counts = dict(marts.refresh_marts(store, catalogs(spark)).collect())
     assert counts == {"class_attendance_metrics": 17, "move_metrics": 11, "position_metrics": 7}
-    assert not any(name.endswith("_joined") for name in store.manifest()["tables"])
+    assert not any(name.endswith("_joined") for name in store.tables())
 
 
 def test_members_load_or_fail_on_their_own(spark, scratch):
@@ -103,7 +103,7 @@ def test_seed_catalogs_keeps_bad_catalog_out(spark, scratch):
               seed_catalogs({"class": cats.classes, "move": moves, "position": cats.positions}, store).collect()}
     assert report["move"]["duplicate_ids"] == 1 and report["move"]["duplicate_names"] == 1
     assert report["class"]["missing_values"] == 0
-    assert set(store.manifest()["tables"]) == {"class_catalog", "position_catalog"}
+    assert set(store.tables()) == {"class_catalog", "position_catalog"}
     assert dict(store.read("class_catalog").dtypes)["duration"] == "int"
 
 

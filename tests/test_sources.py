@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tatami.operators.cleaning import clean_wide_log
 from tatami.schemas import CLASS_CATALOG
-from tatami.sources.store import TableStore
+from tatami.sources.store import TableStore, part_of
 from tatami.sources.tables import append_table, conform_schema, read_wide_log
 from tests.fixtures import LOG_ROWS, RAW_HEADER, raw_log
 
@@ -44,19 +44,14 @@ def test_append_adds_rows(spark, scratch):
 
 def test_store_publishes_tables_together(spark, scratch):
     store = TableStore(spark, f"{scratch}/store")
-    assert store.manifest()["version"] == 0
+    assert store.tables() == {}
     v1 = store.replace({"a": spark.range(2), "b": spark.range(3)})
-    run = store.new_run_id()
-    store.stage("a", spark.range(10), run)
-    # A staged but unpublished table is invisible to readers.
-    assert store.read("a").count() == 2
     v2 = store.replace({"a": spark.range(5)})
     assert (v1, v2) == (1, 2)
     assert store.read("a").count() == 5 and store.read("b").count() == 3
 
 
 def test_a_reader_of_several_tables_keeps_to_one_run(spark, scratch):
-    from tatami.sources.store import TableStore
     store = TableStore(spark, f"{scratch}/store")
     store.replace({"a": spark.range(1), "b": spark.range(1)})
     reader = store.snapshot()
@@ -65,12 +60,26 @@ def test_a_reader_of_several_tables_keeps_to_one_run(spark, scratch):
     assert (first, reader.read("b").count(), store.read("b").count()) == (1, 1, 5)
 
 
-def test_a_run_stopped_while_publishing_leaves_the_old_tables(spark, scratch):
-    from tatami.sources.store import TableStore
+def test_a_stopped_run_leaves_the_old_tables(spark, scratch):
     store = TableStore(spark, f"{scratch}/store")
-    store.replace({"a": spark.range(2)})
+    store.replace({"a": spark.range(2), "b": spark.range(2)})
+    broken = spark.range(3).select(F.raise_error(F.lit("stopped")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        store.replace({"a": spark.range(9), "b": broken})
+    assert store.read("a").count() == 2 and store.read("b").count() == 2
+    assert store.replace({"a": spark.range(3)}) == 2
 
-    open(f"{scratch}/store/_manifests/draft-half-written", "w").close()
-    assert store.read("a").count() == 2
-    store.replace({"a": spark.range(3)})
-    assert store.read("a").count() == 3
+
+def test_loading_one_member_writes_only_their_part(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    rows = spark.range(200).select((F.col("id") % 50).alias("member_id"), "id")
+    store.replace({"facts": rows}, by_member=("facts",))
+    before = store.tables()["facts"].folders
+    (part,) = spark.createDataFrame([(7,)], "member_id long").select(part_of()).first()
+    mine = store.read("facts", [part])
+    store.replace({"facts": mine.where("member_id <> 7")}, by_member=("facts",), parts=[part])
+    after = store.tables()["facts"].folders
+    assert len(before) > 5 and {p for p in before if before[p] != after[p]} == {part}
+    assert sorted(map(tuple, store.read("facts").collect())) == sorted(map(tuple, rows.where("member_id <> 7").collect()))
+    store.replace({"facts": rows.limit(0)}, by_member=("facts",))
+    assert store.read("facts").count() == 0 and store.read("facts").columns == ["member_id", "id"]
