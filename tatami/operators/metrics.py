@@ -28,11 +28,12 @@ def _grain(year_grouped: str, month_grouped: str | None = None):
     return category, value
 
 
-def attendance_metrics(joined: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def attendance_metrics(joined: DataFrame, by: Sequence[str] = (), times: str | None = None) -> DataFrame:
     """Classes, minutes and months trained per month, year and overall.
 
     ``joined`` is the attendance model (``attendance_joined``); ``by`` adds
     grouping columns such as ``member_id``, giving one mart per member at once.
+    ``times`` names a column telling how many rows of the fact each row stands for.
 
     Only one aggregation reads the fact: rows per (by, year, month), with
     map-side partial counts, so the shuffle carries one row per key and task.
@@ -43,8 +44,9 @@ def attendance_metrics(joined: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     and an empty fact gives no rows at all.
     """
     by = list(by)
+    rows = F.col(times) if times else F.lit(1)
     monthly = (joined.groupBy(*by, "year", "month")
-               .agg(F.count(F.lit(1)).alias("classes"), F.sum("class_duration").alias("minutes")))
+               .agg(F.sum(rows).alias("classes"), F.sum(F.col("class_duration") * rows).alias("minutes")))
     sets = [[*by, "year", "month"], [*by, "year"], list(by)]
     category, value = _grain("year", "month")
     grains = (monthly.groupingSets(sets, *by, "year", "month")
@@ -58,18 +60,19 @@ def attendance_metrics(joined: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                        F.col("metric_value").cast("long").alias("metric_value"))
 
 
-def skill_metrics(joined: DataFrame, skill: str, by: Sequence[str] = ()) -> DataFrame:
+def skill_metrics(joined: DataFrame, skill: str, by: Sequence[str] = (), times: str | None = None) -> DataFrame:
     """Times each skill name was practiced, per year and overall.
 
     Rows are grouped by the skill's name, so ids sharing a name count
     together and unknown ids form one null-named group. Both grains come
     from one aggregation with two grouping sets, so the fact is read and
-    shuffled once, after map-side partial counts.
+    shuffled once, after map-side partial counts. ``times`` is as in
+    ``attendance_metrics``.
     """
     by = list(by)
     category, value = _grain("year")
     grains = (joined.groupingSets([[*by, skill, "year"], [*by, skill]], *by, skill, "year")
-              .agg(F.count(F.lit(1)).alias("metric_value"),
+              .agg(F.sum(times if times else F.lit(1)).alias("metric_value"),
                    category.alias("aggregation_category"), value.alias("aggregation_value")))
     return grains.select(*by, skill, F.lit(TIMES).alias("metric_name"), "aggregation_category",
                          "aggregation_value", F.col("metric_value").cast("long").alias("metric_value"))

@@ -22,7 +22,7 @@ from tatami.operators.keys import dimension_ids
 from tatami.operators.metrics import CLASSES, MINUTES, MONTHS, attendance_metrics, skill_metrics
 from tatami.operators.models import attendance_joined, moves_joined, positions_joined
 from tatami.plans import catalogs as catalog_plans
-from tatami.plans import dashboard, ingest, marts, repair, sheet_load, validation
+from tatami.plans import changes, dashboard, ingest, marts, repair, sheet_load, validation
 from tatami.session import checkpoint_dir
 from tatami.sources.store import TableStore
 from tatami.sources.tables import read_table
@@ -209,6 +209,11 @@ def load_repaired_log_job(spark: SparkSession, root: str) -> DataFrame:
     return repair.load_repaired_log(t.training_log, t.catalogs(), new_store(spark, root, "repaired"))
 
 
+def refresh_changed_members_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return changes.refresh_changed_members(t.training_log, t.catalogs(), new_store(spark, root, "changed"))
+
+
 def seed_catalogs_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     cats = {"class": t.class_catalog, "move": t.move_catalog, "position": t.position_catalog}

@@ -12,13 +12,14 @@ from tatami.operators.cleaning import clean_wide_log
 from tatami.operators.keys import resolve_names, row_digest
 from tatami.operators.quality import SESSION_KEY
 from tatami.operators.reshape import unpivot_slots
-from tatami.plans.ingest import MOVES, POSITIONS, Catalogs, number_practiced, resolve_class_ids, with_audit
+from tatami.plans.ingest import FACT_TABLES, MOVES, POSITIONS, Catalogs, number_practiced, resolve_class_ids, with_audit
 from tatami.plans.marts import refresh_marts
 from tatami.schemas import MOVE_SLOTS, POSITION_SLOTS
 from tatami.session import checkpoint_dir
 from tatami.sources.store import TableStore
 
 SLOTS = [*POSITION_SLOTS, *MOVE_SLOTS]
+KINDS = {"class": "class"} | dict.fromkeys(POSITION_SLOTS, "position") | dict.fromkeys(MOVE_SLOTS, "move")
 
 
 def folded(name: str | Column) -> Column:
@@ -26,21 +27,31 @@ def folded(name: str | Column) -> Column:
     return F.trim(F.regexp_replace(F.translate(F.lower(name), "’–", "'-"), " +", " "))
 
 
-def mend_names(clean_log: DataFrame, catalogs: Catalogs) -> DataFrame:
-    """The log with catalog names in its class and slots, and the typed ones in ``typed``.
+def name_fixes(log: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """(kind, name, mended) for each distinct class, position and move name of ``log`` that can be read as a catalog name.
 
     A name that the catalog holds stays. Another becomes the one catalog name
-    that is equal once both are folded, or null if there is none or several.
+    that is equal once both are folded; if there is none or several, it has no row.
     """
+    cells = [F.struct(F.lit(kind).alias("kind"), F.col(c).alias("name")) for c, kind in KINDS.items()]
+    typed = log.select(F.inline(F.array(*cells))).distinct().withColumn("_folded", folded("name"))
+    known = None
+    for kind, catalog in (("class", catalogs.classes), ("position", catalogs.positions), ("move", catalogs.moves)):
+        names = catalog.groupBy(folded("name").alias("_folded")).agg(F.collect_set("name").alias("_names")).withColumn("kind", F.lit(kind))
+        known = names if known is None else known.unionByName(names)
+    mended = (F.when(F.array_contains("_names", F.col("name")), F.col("name"))
+              .when(F.size("_names") == 1, F.element_at("_names", 1)))
+    return typed.join(known, ["kind", "_folded"]).select("kind", "name", mended.alias("mended")).where("mended is not null")
+
+
+def mend_names(clean_log: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """The log with catalog names in its class and slots, null where a name can't be mended, and the typed ones in ``typed``."""
     log = clean_log.withColumns({c: F.when(F.trim(c) != "", F.col(c)) for c in SLOTS})
+    fixes = name_fixes(log, catalogs).checkpoint()
     log = log.withColumn("typed", F.struct("class", *SLOTS))
-    kinds = {"class": catalogs.classes} | dict.fromkeys(POSITION_SLOTS, catalogs.positions)
-    for column, catalog in (kinds | dict.fromkeys(MOVE_SLOTS, catalogs.moves)).items():
-        alike = catalog.groupBy(folded("name").alias("_folded")).agg(F.collect_set("name").alias("_names"))
-        mended = (F.when(F.array_contains("_names", F.col(column)), F.col(column))
-                  .when(F.size("_names") == 1, F.element_at("_names", 1)))
-        log = (log.join(alike, folded(column) == F.col("_folded"), "left")
-               .withColumn(column, mended).drop("_folded", "_names"))
+    for column, kind in KINDS.items():
+        fix = fixes.where(F.col("kind") == kind).select(F.col("name").alias("_name"), F.col("mended").alias("_mended"))
+        log = log.join(fix, F.col(column) == F.col("_name"), "left").withColumn(column, F.col("_mended")).drop("_name", "_mended")
     return log
 
 
@@ -55,9 +66,8 @@ def _failed_checks() -> Column:
 
 def _mended_names(log: DataFrame) -> DataFrame:
     """Each mended name beside the typed one, with the number of cells."""
-    kinds = {"class": "class"} | dict.fromkeys(POSITION_SLOTS, "position") | dict.fromkeys(MOVE_SLOTS, "move")
     cells = [F.struct(F.lit(kind).alias("kind"), F.col(f"typed.{c}").alias("typed"), F.col(c).alias("mended"))
-             for c, kind in kinds.items()]
+             for c, kind in KINDS.items()]
     return (log.select(F.inline(F.array(*cells))).where("typed != mended")
             .groupBy("kind", "typed", "mended").agg(F.count(F.lit(1)).alias("cells")))
 
@@ -78,17 +88,13 @@ def current_sessions(log: DataFrame, class_catalog: DataFrame) -> DataFrame:
     return sessions.drop("_version").join(latest, [*SESSION_KEY, "exported_at"])
 
 
-def load_repaired_log(raw_log: DataFrame, catalogs: Catalogs, store: TableStore,
-                      run_ts: dt.datetime | None = None) -> DataFrame:
-    """Replace the facts by all sessions of the log that are clear once its names are mended.
+def repaired_tables(raw_log: DataFrame, catalogs: Catalogs, run_ts: dt.datetime) -> dict[str, DataFrame]:
+    """The three facts of all sessions that are clear once the log's names are mended.
 
-    Rows with a bad date or a name that stays unresolved go to
-    ``log_quarantine`` with the checks they fail, and so do the latest rows of
-    a session that contradict each other. ``mended_names`` tells what was
-    mended. All are published together; the marts are rebuilt afterwards.
-    Returns one row per stored session.
+    Rows with a bad date or a name that stays unresolved are in
+    ``log_quarantine`` with the checks they fail, and so are the latest rows of
+    a session that contradict each other. ``mended_names`` tells what was mended.
     """
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     checkpoint_dir(raw_log.sparkSession)
     log = mend_names(clean_wide_log(raw_log), catalogs).withColumn("failed_checks", _failed_checks()).checkpoint()
     current = current_sessions(log.where("failed_checks is null"), catalogs.classes).checkpoint()
@@ -105,9 +111,13 @@ def load_repaired_log(raw_log: DataFrame, catalogs: Catalogs, store: TableStore,
         skills = unpivot_slots(sessions, list(spec.slots), spec.skill, tuple(SESSION_KEY))
         ids = resolve_names(skills, spec.skill, catalog, spec.skill_id)
         tables[spec.table] = number_practiced(ids.withColumn(spec.skill_id, F.col(spec.skill_id).cast("int")), spec)
-    for name in ("class_attendance", MOVES.table, POSITIONS.table):
-        tables[name] = with_audit(tables[name], run_ts)
-    store.replace(tables)
+    return {name: with_audit(rows, run_ts) if name in FACT_TABLES else rows for name, rows in tables.items()}
+
+
+def load_repaired_log(raw_log: DataFrame, catalogs: Catalogs, store: TableStore,
+                      run_ts: dt.datetime | None = None) -> DataFrame:
+    """Replace the facts by what ``repaired_tables`` makes of the log, then rebuild the marts; one row per stored session."""
+    store.replace(repaired_tables(raw_log, catalogs, run_ts or dt.datetime.now(dt.timezone.utc)))
     refresh_marts(store, catalogs)
 
     now = store.snapshot()
