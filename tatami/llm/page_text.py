@@ -14,7 +14,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,8 @@ LEFT_OUT = frozenset("script style template noscript head title nav header foote
 MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
                   "header menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored "
                   "subscribe toolbar widget complementary contentinfo".split())
+# Words that make such a class name tell of a page's layout, as in no-sidebar.
+LAYOUT = frozenset("no has with without free".split())
 # Elements that begin and end a block of text.
 BLOCKS = frozenset("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
                    "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -45,9 +47,12 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true""
 
 
 def _left_out(name: str, attributes: str) -> bool:
+    if name in ("html", "body"):
+        return False
     if name in LEFT_OUT or attributes and HIDDEN.search(attributes):
         return True
-    return any(MARKS.intersection(re.split(r"[\s_-]+", "".join(found).lower())) for found in ATTRIBUTE.findall(attributes))
+    names = (set(re.split("[_-]+", x)) for found in ATTRIBUTE.findall(attributes) for x in "".join(found).lower().split())
+    return any(MARKS & words and not LAYOUT & words for words in names)
 
 
 def read_page(page: str) -> list[tuple]:
@@ -57,9 +62,12 @@ def read_page(page: str) -> list[tuple]:
     """
     out, path, block, at, linked = [], [], 0, 0, False
 
+    def text_of(words: str) -> None:
+        out.append((words, tuple((n, tag) for n, tag, _ in path if tag != "p"), block, bool(path) and path[-1][2], linked))
+
     def text(to: int) -> None:
         if to > at and not page[at:to].isspace():
-            out.append((page[at:to], tuple((n, tag) for n, tag, _ in path if tag != "p"), block, bool(path) and path[-1][2], linked))
+            text_of(page[at:to])
 
     for number, found in enumerate(TOKEN.finditer(page)):
         text(found.start())
@@ -67,6 +75,8 @@ def read_page(page: str) -> list[tuple]:
         if not name:
             continue
         out.append((None, (), block, bool(path) and path[-1][2], linked))
+        if name == "br":
+            text_of(" ")
         if name == "a":
             linked = not found[2]
         if name in BLOCKS:
@@ -85,7 +95,7 @@ def read_page(page: str) -> list[tuple]:
     return out
 
 
-def learn_scores(pages: list[str | None]) -> tuple[float, float]:
+def learn_scores(pages: Iterable[str | None]) -> tuple[float, float]:
     """Scores of a word and a tag, from pages with one article or main element."""
     counts = {True: [1, 1], False: [1, 1]}      # inside and outside the article: words, tags
     for page in pages:
@@ -150,12 +160,13 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` with the main ``text`` of each page in place of its markup.
 
     A null or empty page has an empty text. White space inside a block becomes
-    one space; nothing else is shortened. An input column named ``text`` is
+    one space; nothing else is shortened. Of runs with equal scores the first counts. An input column named ``text`` is
     replaced. An empty table gives no rows.
     """
-    marked = pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]")).select(html_col)
-    sample = marked.orderBy(F.xxhash64(html_col), html_col).limit(LABELLED)
-    scores = learn_scores([row[0] for row in sample.toLocalIterator()])
+    marked = pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]")).select(F.xxhash64(html_col).alias("h"), html_col)
+    last = marked.select("h").distinct().orderBy("h").limit(LABELLED).agg(F.max("h")).first()[0]
+    sample = marked.where(F.col("h") <= F.lit(last)).groupBy("h").agg(F.min(html_col)).orderBy("h")
+    scores = learn_scores(row[1] for row in sample.toLocalIterator())
     kept = [c for c in pages.columns if c not in (html_col, "text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,6 +34,19 @@ def test_whole_article_around_the_best_run():
     assert main_text(f"<body>{menu}<div>{plain}</div></body>", (1.0, -3.0)) == want
 
 
+def test_class_names_about_the_layout_leave_nothing_out():
+    for names in ("single no-sidebar", "page has-sidebar", "post ad-free", "menu sidebar"):
+        assert main_text(PAGE.replace("<body", f"<body class='{names}'", 1), (1.0, -3.0)) == TEXT
+    for names, kept in (("wide with-sidebar", True), ("left-sidebar", False)):
+        assert (WORDS in main_text(f"<div class='{names}'><p>{WORDS}</p></div>", (1.0, -3.0))) == kept
+
+
+def test_line_breaks_part_words_and_ties_go_to_the_first_run():
+    assert main_text(f"<article><p>x<br>y<br/>{WORDS}</p></article>", (1.0, -3.0)) == f"x y {WORDS}"
+    tied = f"<section><p>first {WORDS}</p></section>{'<nav></nav>' * 200}<section><p>other {WORDS}</p></section>"
+    assert main_text(tied, (1.0, -3.0)).startswith("first")
+
+
 def test_odd_pages(spark):
     odd = {1: None, 2: "", 3: "just words", 4: "<p>", 5: "<div><p>a &lt;b&gt; c", 6: "<nav>menu only</nav>", 7: "a < b and <b>c</b>", 8: PAGE,
            9: "<p>" + WORDS * 2000}
