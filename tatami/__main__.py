@@ -41,7 +41,7 @@ def _parameters(fn, settings: list[str]) -> dict:
     for key, _, value in (s.partition("=") for s in settings):
         if key not in kinds:
             raise SystemExit(f"unknown parameter {key!r}; known: {', '.join(kinds) or 'none'}")
-        read = int if kinds[key].startswith("int") else dt.date.fromisoformat if "date" in kinds[key] else str
+        read = int if kinds[key].startswith("int") else float if kinds[key].startswith("float") else dt.date.fromisoformat if "date" in kinds[key] else str
         out[key] = read(value)
     return out
 

@@ -1,32 +1,80 @@
-"""Advice drawn from the log and the facts: name fixes, moves to drill next, members about to stop."""
+"""Advice drawn from the log and the facts: name fixes, orders of learning, moves to drill next, members about to stop."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.fpm import PrefixSpan
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tatami.session import checkpoint_dir
+
 HORIZON_DAYS = 60
 PRIOR_ROWS = 20     # how many rows of its own outweigh the overall share of members who stop
 
 
+def shortened(name: str) -> Column:
+    """``name`` in lower case, and all that is left of it without one of its characters."""
+    lower = F.lower(name)
+    cut = F.transform(F.sequence(F.lit(1), F.length(name)), lambda k: F.concat(F.substring(lower, F.lit(1), k - 1), F.substring(lower, k + 1, F.length(name))))
+    return F.array_distinct(F.concat(F.array(lower), cut))
+
+
 def suggest_name_fixes(unresolved: DataFrame, catalog_names: DataFrame) -> DataFrame:
     """The catalog names nearest to each (kind, name, rows) of ``unresolved``, ties included.
 
     ``catalog_names`` holds (kind, name). Distance is the Levenshtein distance
-    in lower case. Null names and names of spaces only get no suggestion. The
-    catalogs have a fixed size, so each kind's names travel as one array and
-    no pair of names becomes a row.
+    in lower case. Null names and names of spaces only get no suggestion.
+
+    Names at a distance of one or less are equal once each lacks one character
+    or none, so an equi-join on such forms finds them. Only names without any
+    are compared with their kind's whole catalog, which has a fixed size and
+    travels as one array, so no pair of names becomes a row.
+    """
+    checkpoint_dir(unresolved.sparkSession)
+    names, typed = catalog_names.distinct(), unresolved.where(F.col("name").rlike("[^ ]"))
+    distance = F.levenshtein(F.lower("suggestion"), F.lower("name"))
+    forms = names.select("kind", F.col("name").alias("suggestion"), F.explode(shortened("name")).alias("_form"))
+    close = typed.select("*", F.explode(shortened("name")).alias("_form")).join(forms, ["kind", "_form"]).drop("_form").distinct()
+    close = close.withColumn("distance", distance).where("distance <= 1").checkpoint()
+    nearest = close.groupBy("kind", "name").agg(F.min("distance").alias("distance"))
+    found = close.join(nearest, ["kind", "name", "distance"])
+
+    known = names.groupBy("kind").agg(F.collect_list("name").alias("_names"))
+    far = typed.join(nearest, ["kind", "name"], "left_anti").join(known, "kind")
+    nearer = lambda best, n: (F.when(best["distance"] < F.levenshtein(F.lower(n), F.lower("name")), best)
+                              .when(best["distance"] == F.levenshtein(F.lower(n), F.lower("name")),
+                                    F.struct(best["distance"].alias("distance"), F.concat(best["names"], F.array(n)).alias("names")))
+                              .otherwise(F.struct(F.levenshtein(F.lower(n), F.lower("name")).alias("distance"), F.array(n).alias("names"))))
+    start = F.struct(F.lit(2**31 - 1).alias("distance"), F.array().cast("array<string>").alias("names"))
+    far = far.withColumn("_best", F.aggregate("_names", start, nearer)).select(
+        "kind", "name", F.explode("_best.names").alias("suggestion"), F.col("_best.distance").alias("distance"), "rows")
+    return found.select(far.columns).unionByName(far)
+
+
+def learning_order(moves_practiced: DataFrame, move_catalog: DataFrame, min_share: float = 0.1, min_members: int = 5) -> DataFrame:
+    """Sequences of moves that many members learned in that order: (moves, members, share).
+
+    A member learns a move on the first date they practice it; ids with one
+    name are one move. A member follows a sequence if they learned each of its
+    moves on a later date than the one before. Sequences have two moves or
+    more and are followed by ``min_members`` members and the share
+    ``min_share`` of all who learned a move.
     """
-    known = catalog_names.groupBy("kind").agg(F.collect_set("name").alias("_names"))
-    near = F.transform("_names", lambda n: F.struct(
-        F.levenshtein(F.lower(n), F.lower("name")).alias("distance"), n.alias("suggestion")))
-    compared = (unresolved.where(F.col("name").rlike("[^ ]")).join(known, "kind")
-                .select("kind", "name", "rows", near.alias("_near")))
-    least = F.filter("_near", lambda s: s["distance"] == F.array_min("_near")["distance"])
-    return (compared.select("kind", "name", "rows", F.inline(least))
-            .select("kind", "name", "suggestion", "distance", "rows"))
+    names = move_catalog.select(F.col("id").alias("move_id"), F.col("name").alias("move"))
+    learned = moves_practiced.join(names, "move_id").groupBy("member_id", "move").agg(F.min("date").alias("date"))
+    days = learned.groupBy("member_id", "date").agg(F.collect_list("move").alias("moves"))
+    order = F.sort_array(F.collect_list(F.struct("date", "moves")))
+    checkpoint_dir(moves_practiced.sparkSession)
+    sequences = days.groupBy("member_id").agg(order.alias("days")).select(F.col("days.moves").alias("sequence")).checkpoint()
+    everyone = sequences.count()
+    fewest = max(min_members, min_share * everyone, 1)
+    finder = PrefixSpan(minSupport=min((fewest - 0.5) / max(everyone, 1), 1.0), maxPatternLength=1000)
+    found = finder.findFrequentSequentialPatterns(sequences).where((F.size("sequence") > 1) & F.forall("sequence", lambda day: F.size(day) == 1))
+    share = F.col("freq") / everyone
+    return (found.where((F.col("freq") >= min_members) & (share >= min_share))
+            .select(F.flatten("sequence").alias("moves"), F.col("freq").alias("members"), share.alias("share")))
 
 
 def recommend_moves(moves_practiced: DataFrame, move_catalog: DataFrame, n: int = 10) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tatami.functions.dates import month_key, month_start, months_between_keys, week_start
 
+YEAR = 12       # months
+FADE = 0.15     # how much less a month tells about the next one than the month after it
+
 
 def member_month_counts(attendance: DataFrame) -> DataFrame:
     """Attendance rows per (member, 'yyyy-MM' month), with partial map-side counts."""
@@ -107,3 +110,34 @@ def retention_cohorts(attendance: DataFrame) -> DataFrame:
     return (offsets.join(sizes, "cohort", "inner")
             .select("cohort", F.col("months_since").cast("int"), "cohort_size", "active_members",
                     (F.col("active_members") / F.col("cohort_size")).alias("retention")))
+
+
+def forecast_class_attendance(attendance: DataFrame, class_catalog: DataFrame, month: str | None = None) -> DataFrame:
+    """Expected attendance of each class in ``month`` and in each of the twelve months before it.
+
+    The expectation is the mean of the class's monthly counts over the two years
+    before, each month weighing 15% less than the one after it; later rows never
+    count. Classes without attendance in the twelve months before have no row.
+    ``attended`` is the true count, null in ``month``, which defaults to the
+    first month that ends after the latest date. An empty table gives no rows.
+    """
+    number = lambda date: F.year(date) * 12 + F.month(date) - 1
+    first, last = attendance.agg(number(F.min("date")), number(F.date_add(F.max("date"), 1))).first()
+    if month:
+        last = int(month[:4]) * 12 + int(month[5:]) - 1
+    if first is None:
+        first = last = 0
+    counts = attendance.groupBy("class_id", number("date").alias("_month")).agg(F.count(F.lit(1)).alias("_n"))
+    ahead = F.explode(F.sequence(F.lit(last - YEAR), F.lit(last))).alias("_for")
+    ago = F.col("_for") - F.col("_month")
+    weight = F.pow(F.lit(1 - FADE), ago - 1)
+    history = F.least(F.col("_for") - first, F.lit(2 * YEAR))
+    every_weight = (1 - F.pow(F.lit(1 - FADE), history)) / FADE
+    expected = (counts.select("*", ahead).where(ago.between(1, 2 * YEAR)).groupBy("class_id", "_for")
+                .agg(F.sum(F.col("_n") * weight).alias("_sum"), F.min(ago).alias("_gap")).where(F.col("_gap") <= YEAR))
+    true = counts.select("class_id", F.col("_month").alias("_for"), "_n")
+    classes = class_catalog.select(F.col("id").alias("class_id"), F.col("name").alias("class"))
+    name = F.format_string("%04d-%02d", F.floor(F.col("_for") / 12), F.col("_for") % 12 + 1)
+    return (expected.join(true, ["class_id", "_for"], "left").join(classes, "class_id", "left")
+            .select(name.alias("month"), F.col("class_id").cast("int"), "class", (F.col("_sum") / every_weight).alias("expected"),
+                    F.when(F.col("_for") < last, F.coalesce("_n", F.lit(0).cast("long"))).alias("attended")))

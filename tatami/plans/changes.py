@@ -70,8 +70,8 @@ def refresh_changed_members(raw_log: DataFrame, catalogs: Catalogs, store: Table
 
     The marts are sums over row counts by period and catalog id, which are
     stored next to them. A run takes the counts of the rows it removes off and
-    adds those of the new rows, so it reads no other facts. Only the first run
-    counts all of them. Facts, counts, marts and quarantined log rows are
+    adds those of the new rows, so it reads no other facts. Only the first run,
+    and one after another kind of load, counts all of them. Facts, counts, marts and quarantined log rows are
     published together; a run that stops changes nothing.
     """
     checkpoint_dir(store.spark)
@@ -82,7 +82,8 @@ def refresh_changed_members(raw_log: DataFrame, catalogs: Catalogs, store: Table
 
     before, after = {}, {}
     for fact, (name, keys) in COUNTS.items():
-        known = name in stored.tables()
+        written = {table: stored.tables()[table].written for table in (name, fact) if table in stored.tables()}
+        known = name in written and written[name] >= written[fact]
         before[fact] = (stored.read(name) if known else count_rows(stored.read(fact), keys)).checkpoint()
         gone = count_rows(stored.read(fact, parts).join(due, "member_id", "left_semi"), keys, -1)
         changes = before[fact].unionByName(gone).unionByName(count_rows(new[fact], keys))

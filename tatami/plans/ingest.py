@@ -54,9 +54,9 @@ def _catalog_of(catalogs: Catalogs, spec: SkillSpec) -> DataFrame:
 
 
 # -- steps ----------------------------------------------------------------
-def parse_log_dates(clean_log: DataFrame) -> DataFrame:
-    """Each log row's date text and its calendar date (null when unparseable)."""
-    return clean_log.select("member_id", "exported_at", F.col("date").alias("date_text"),
+def parse_log_dates(raw_log: DataFrame) -> DataFrame:
+    """Each log row's date text as typed and its calendar date (null when unparseable)."""
+    return rename_headers(raw_log).select("member_id", "exported_at", F.col("date").alias("date_text"),
                             parse_sheet_date("date").alias("date"))
 
 

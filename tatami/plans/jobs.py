@@ -22,7 +22,7 @@ from tatami.operators.keys import dimension_ids
 from tatami.operators.metrics import CLASSES, MINUTES, MONTHS, attendance_metrics, skill_metrics
 from tatami.operators.models import attendance_joined, moves_joined, positions_joined
 from tatami.plans import catalogs as catalog_plans
-from tatami.plans import changes, dashboard, ingest, marts, repair, sheet_load, validation
+from tatami.plans import changes, dashboard, ingest, marts, merges, repair, sheet_load, validation
 from tatami.session import checkpoint_dir
 from tatami.sources.store import TableStore
 from tatami.sources.tables import read_table
@@ -62,7 +62,7 @@ def clean_wide_log_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_log_dates_job(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.parse_log_dates(Tables(spark, root).clean_log())
+    return ingest.parse_log_dates(Tables(spark, root).training_log)
 
 
 def unpivot_moves_job(spark: SparkSession, root: str) -> DataFrame:
@@ -214,6 +214,10 @@ def refresh_changed_members_job(spark: SparkSession, root: str) -> DataFrame:
     return changes.refresh_changed_members(t.training_log, t.catalogs(), new_store(spark, root, "changed"))
 
 
+def merge_duplicate_skills_job(spark: SparkSession, root: str) -> DataFrame:
+    return merges.merge_duplicate_skills(new_store(spark, root, "merged"))
+
+
 def seed_catalogs_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     cats = {"class": t.class_catalog, "move": t.move_catalog, "position": t.position_catalog}
@@ -386,6 +390,12 @@ def approx_distinct_members_job(spark: SparkSession, root: str) -> DataFrame:
                                             t.class_catalog)
 
 
+def members_in_any_span_job(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    t, store = Tables(spark, root), new_store(spark, root, "member-sketches")
+    store.replace({"member_sketches": sketches.member_sketches(t.class_attendance, t.class_catalog)})
+    return sketches.members_in_any_span(store.read("member_sketches"), location)
+
+
 def approx_class_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_class_quantiles(Tables(spark, root).class_attendance)
 
@@ -414,6 +424,11 @@ def member_year_over_year_job(spark: SparkSession, root: str) -> DataFrame:
     return series.member_year_over_year(Tables(spark, root).class_attendance)
 
 
+def forecast_class_attendance_job(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    return series.forecast_class_attendance(t.class_attendance, t.class_catalog, month)
+
+
 def retention_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
     return series.retention_cohorts(Tables(spark, root).class_attendance)
 
@@ -507,6 +522,11 @@ def suggest_name_fixes_job(spark: SparkSession, root: str) -> DataFrame:
     return advice.suggest_name_fixes(ingest.unresolved_log_names(t.clean_log(), t.catalogs()), names)
 
 
+def learning_order_job(spark: SparkSession, root: str, min_share: float = 0.1, min_members: int = 5) -> DataFrame:
+    t = Tables(spark, root)
+    return advice.learning_order(t.moves_practiced, t.move_catalog, min_share, min_members)
+
+
 def recommend_moves_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     t = Tables(spark, root)
     return advice.recommend_moves(t.moves_practiced, t.move_catalog, n)

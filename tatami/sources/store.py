@@ -34,9 +34,10 @@ def part_of(member: str = "member_id") -> Column:
 
 @dataclass
 class Stored:
-    """Where a published table lies: a folder for each part, and its columns as DDL."""
+    """Where a published table lies: a folder for each part, its columns as DDL, and the version that last wrote it."""
 
     columns: str
+    written: int
     folders: dict[int, str] = field(default_factory=dict)
 
     @property
@@ -61,11 +62,11 @@ class TableStore:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return 0, "", {}
-        newest = lists.groupBy("version", "run").agg(F.collect_list(F.struct("name", "columns", "part", "folder")).alias("rows"))
+        newest = lists.groupBy("version", "run").agg(F.collect_list(F.struct("name", "columns", "written", "part", "folder")).alias("rows"))
         newest = newest.orderBy(F.desc("version"), "run").first()
         tables: dict[str, Stored] = {}
         for row in newest.rows:
-            stored = tables.setdefault(row.name, Stored(row.columns))
+            stored = tables.setdefault(row.name, Stored(row.columns, row.written))
             if row.folder is not None:
                 stored.folders[row.part] = row.folder
         return newest.version, newest.run, tables
@@ -102,16 +103,16 @@ class TableStore:
             folder, columns = f"{self.root}/{name}/run={run}", ", ".join(f"`{c}` {kind}" for c, kind in rows.dtypes)
             if name not in by_member:
                 rows.write.parquet(folder)
-                current[name] = Stored(columns, {WHOLE: folder})
+                current[name] = Stored(columns, version + 1, {WHOLE: folder})
                 continue
             rows.withColumn("_part", part_of()).hint("rebalance", F.col("_part")).write.partitionBy("_part").parquet(folder)
             written = self.spark.read.schema(f"{columns}, _part int").parquet(folder).select("_part").distinct().collect()
             kept = {p: f for p, f in current[name].folders.items() if p not in parts} if parts is not None else {}
-            current[name] = Stored(columns, kept | {row[0]: f"{folder}/_part={row[0]}" for row in written})
+            current[name] = Stored(columns, version + 1, kept | {row[0]: f"{folder}/_part={row[0]}" for row in written})
         if self._newest()[1] != before:
             raise RuntimeError("another run has published tables meanwhile; run again")
-        rows = [(version + 1, run, name, stored.columns, part, folder)
+        rows = [(version + 1, run, name, stored.columns, stored.written, part, folder)
                 for name, stored in current.items() for part, folder in (stored.folders or {WHOLE: None}).items()]
-        published = self.spark.createDataFrame(rows, "version long, run string, name string, columns string, part int, folder string")
+        published = self.spark.createDataFrame(rows, "version long, run string, name string, columns string, written long, part int, folder string")
         published.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
         return version + 1

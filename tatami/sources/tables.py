@@ -60,6 +60,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table."""
-    write_table(df, path, mode="append")
+def append_table(df: DataFrame, path: str, batch_id: int | str, partition_by: list[str] | None = None) -> None:
+    """Append a batch of rows to a Parquet table, which shows it in the column ``batch_id``.
+
+    Each batch has a folder of its own, so appending one again after a stop
+    stores it once.
+    """
+    write_table(df, f"{path}/batch_id={batch_id}", partition_by=partition_by)

@@ -12,8 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tatami.session import checkpoint_dir
+from tatami.sources.store import TableStore
 from tatami.sources.tables import read_table, table_path
-from tatami.streaming import log_stream
+from tatami.streaming import log_stream, sheet_history
 
 
 def _work(spark: SparkSession, purpose: str) -> str:
@@ -44,3 +45,10 @@ def stream_skill_counts_job(spark: SparkSession, root: str) -> DataFrame:
     log_stream.skill_count_stream(stream, read_table(spark, root, "move_catalog"),
                                   f"{work}/skill_contributions", f"{work}/_progress")
     return log_stream.current_skill_counts(spark, f"{work}/skill_contributions")
+
+
+def sheet_history_job(spark: SparkSession, root: str) -> DataFrame:
+    work = _work(spark, "sheet-history")
+    store = TableStore(spark, f"{work}/store")
+    sheet_history.keep_sheet_history(log_stream.read_log_stream(spark, table_path(root, "sheet_exports")), store, f"{work}/_progress")
+    return store.read("sheet_history")

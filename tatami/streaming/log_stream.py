@@ -19,6 +19,7 @@ from tatami.operators.cleaning import clean_wide_log
 from tatami.operators.keys import resolve_names, row_digest
 from tatami.plans.ingest import merge_log_exports
 from tatami.schemas import LOG_COLUMNS, MOVE_SLOTS
+from tatami.sources.tables import append_table
 
 SESSION = ["member_id", "date", "class_id"]
 
@@ -56,7 +57,7 @@ def _sessions(log_stream: DataFrame, class_catalog: DataFrame) -> tuple[DataFram
 
 
 # -- current attendance ----------------------------------------------------
-def _run_batches(stream: DataFrame, write, checkpoint: str, available_now: bool) -> None:
+def run_batches(stream: DataFrame, write, checkpoint: str, available_now: bool) -> None:
     query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="0 seconds")
     query.start().awaitTermination()
@@ -78,16 +79,16 @@ def ingest_attendance_stream(log_stream: DataFrame, class_catalog: DataFrame, ta
         batch = batch.persist()
         try:
             good, held = _sessions(batch, class_catalog)
-            held.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            append_table(held, quarantine_path, batch_id)
             latest = (good.groupBy(*SESSION)
                       .agg(F.max(F.struct("exported_at", "notes")).alias("_latest"))
                       .select(*SESSION, F.col("_latest.exported_at").alias("exported_at"),
                               F.col("_latest.notes").alias("notes")))
-            latest.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+            append_table(latest, table_path, batch_id)
         finally:
             batch.unpersist()
 
-    _run_batches(log_stream, write, checkpoint, available_now)
+    run_batches(log_stream, write, checkpoint, available_now)
 
 
 def current_attendance(spark: SparkSession, table_path: str) -> DataFrame:
@@ -152,8 +153,7 @@ def session_arrivals_stream(log_stream: DataFrame, class_catalog: DataFrame, out
                         .withColumn("month", month_key("date")))
             # Rebalancing on month gives each month few files; a month with
             # many sessions in one batch is split by adaptive execution.
-            (arrivals.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
-             .parquet(f"{out_root}/session_arrivals/batch_id={batch_id}"))
+            append_table(arrivals.hint("rebalance", "month"), f"{out_root}/session_arrivals", batch_id, partition_by=["month"])
             months = [r["month"] for r in good.select(month_key("date").alias("month")).distinct().collect()]
             previous = None
             if _exists(spark, f"{out_root}/clock"):
@@ -161,20 +161,19 @@ def session_arrivals_stream(log_stream: DataFrame, class_catalog: DataFrame, out
                             .where(F.col("batch_id") < batch_id).agg(F.max("clock")).first()[0])
             seen = batch.agg(F.max(F.unix_micros("exported_at"))).first()[0]
             clock = max((c for c in (previous, seen) if c is not None), default=0)
-            (spark.createDataFrame([(clock,)], "clock long").write.mode("overwrite")
-             .parquet(f"{out_root}/clock/batch_id={batch_id}"))
+            append_table(spark.createDataFrame([(clock,)], "clock long"), f"{out_root}/clock", batch_id)
             close = F.unix_micros(month_close("month", lateness_days))
             changed = F.col("month").isin(months) | (F.lit(previous is None) | (close > F.lit(previous)))
             stored = (spark.read.schema(ARRIVALS).parquet(f"{out_root}/session_arrivals")
                       .where((F.col("batch_id") <= batch_id) & (close <= F.lit(clock)) & changed))
             report, late = _month_report(_fold_arrivals(stored), lateness_days)
             # The counts come last: they are what makes a version current.
-            late.write.mode("overwrite").parquet(f"{out_root}/late_sessions/batch_id={batch_id}")
-            report.write.mode("overwrite").parquet(f"{out_root}/closed_months/batch_id={batch_id}")
+            append_table(late, f"{out_root}/late_sessions", batch_id)
+            append_table(report, f"{out_root}/closed_months", batch_id)
         finally:
             batch.unpersist()
 
-    _run_batches(log_stream, write, checkpoint, available_now)
+    run_batches(log_stream, write, checkpoint, available_now)
 
 
 def closed_months(spark: SparkSession, out_root: str) -> tuple[DataFrame, DataFrame]:
@@ -227,11 +226,11 @@ def skill_count_stream(log_stream: DataFrame, move_catalog: DataFrame, table_pat
             dated = dated.join(names, dated[slot] == names[f"_name{k}"], "left")
             moves.append(F.when(F.col(f"_n{k}").isNotNull(),
                                 F.struct(F.col(slot).alias("move"), F.col(f"_n{k}").alias("n"))))
-        (dated.select(*LOGGED_CLASS, "exported_at", "row_digest", year_key("_date").alias("year"),
-                      F.filter(F.array(*moves), lambda m: m.isNotNull()).alias("moves"))
-         .write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
+        logged = dated.select(*LOGGED_CLASS, "exported_at", "row_digest", year_key("_date").alias("year"),
+                              F.filter(F.array(*moves), lambda m: m.isNotNull()).alias("moves"))
+        append_table(logged, table_path, batch_id)
 
-    _run_batches(log_stream, write, checkpoint, available_now)
+    run_batches(log_stream, write, checkpoint, available_now)
 
 
 def current_skill_counts(spark: SparkSession, table_path: str) -> DataFrame:

@@ -35,11 +35,11 @@ def test_conform_schema_casts_orders_and_names_missing(spark):
         conform_schema(df.drop("location"), CLASS_CATALOG)
 
 
-def test_append_adds_rows(spark, scratch):
+def test_append_stores_each_batch_once(spark, scratch):
     df = spark.range(3).withColumn("x", F.lit("a"))
-    append_table(df, f"{scratch}/t")
-    append_table(df, f"{scratch}/t")
-    assert spark.read.parquet(f"{scratch}/t").count() == 6
+    for batch in (1, 2, 2):
+        append_table(df, f"{scratch}/t", batch)
+    assert sorted(r.batch_id for r in spark.read.parquet(f"{scratch}/t").collect()) == [1] * 3 + [2] * 3
 
 
 def test_store_publishes_tables_together(spark, scratch):
