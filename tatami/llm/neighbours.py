@@ -1,8 +1,9 @@
 """Near duplicates among embeddings, found through a pivot-permutation index.
 
-A vector is described by its nearest pivots. Two vectors at a small angle have
-most of them in common. So each vector is entered in the lists of its nearest
-pivots, and the vectors of a list are compared by their exact cosine. A pair
+A vector is described by its nearest pivots in order of their distance. Two
+vectors at a small angle have most of them in common. So each vector is entered
+in the lists of its nearest pivots. In a list, shared pivots are counted, and
+only pairs that share enough of them are compared by their exact cosine. A pair
 that meets in several lists is taken in the list of the lowest pivot it shares,
 so links are counted once.
 
@@ -29,7 +30,8 @@ from tatami.sources.tables import read_table
 
 SIMILARITY = 0.95
 MOST_PIVOTS = 4096      # vectors that the index is fitted on, at most
-NEAREST = 6             # pivots that describe a vector
+NEAREST = 8             # pivots that describe a vector
+SHARED = 2              # least number of them that compared vectors share, or all if one has fewer
 TILE = 1024
 
 
@@ -53,7 +55,7 @@ def pivots_apart(sample: np.ndarray, similarity: float) -> np.ndarray:
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, similarity: float) -> list[list[int]]:
-    """The numbers of each unit vector's nearest pivots, in rising order.
+    """The numbers of each unit vector's nearest pivots, the nearest first.
 
     Pivots farther than the nearest one by more than twice the linking angle are
     left out. That loses no pair: of two linked vectors that share such a pivot,
@@ -63,15 +65,27 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, similarity: float) -
     order = np.argsort(angles, axis=1, kind="stable")[:, :NEAREST]
     angles = np.take_along_axis(angles, order, axis=1)
     near = angles <= angles[:, :1] + 2 * np.arccos(similarity) + 1e-6
-    return [np.sort(row[some]).tolist() for row, some in zip(order, near)]
+    return [row[some].tolist() for row, some in zip(order, near)]
 
 
-def _share_any(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Whether rows of pivot numbers, filled up with -1, have a number in common."""
-    met = np.zeros(len(left), bool)
-    for k in range(right.shape[1]):
-        met |= ((left == right[:, k:k + 1]) & (left >= 0)).any(axis=1)
-    return met
+def _candidates(lists: list[list[int]], here: int, rows: slice) -> np.ndarray:
+    """Which vectors share enough pivots with those of ``rows``, and none below ``here``."""
+    size = np.array([len(near) for near in lists])
+    pivots, column = np.unique(np.concatenate(lists), return_inverse=True)
+    held = np.zeros((len(lists), len(pivots)), np.float32)
+    held[np.repeat(np.arange(len(lists)), size), column] = 1
+    lower = held[:, :np.searchsorted(pivots, here)]
+    enough = held[rows] @ held.T >= np.minimum(SHARED, np.minimum(size[rows, None], size))
+    return enough & (lower[rows] @ lower.T == 0)
+
+
+def _close(vectors: np.ndarray, rows: slice, wanted: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The ``wanted`` pairs (row, other) whose cosine is at least ``similarity``."""
+    if wanted.mean() > 0.1:
+        return np.nonzero(wanted & (vectors[rows] @ vectors.T >= similarity))
+    i, j = np.nonzero(wanted)
+    cosines = np.einsum("ij,ij->i", vectors[rows][i], vectors[j])
+    return i[cosines >= similarity], j[cosines >= similarity]
 
 
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", similarity: float = SIMILARITY) -> DataFrame:
@@ -132,22 +146,17 @@ def _links_of_width(classes: DataFrame, width: int, similarity: float) -> DataFr
     def compare(table: pa.Table) -> pa.Table:
         keys, copies, part = (table.column(c).to_numpy() for c in ("key", "copies", "part"))
         here, vectors = table.column("pivot")[0].as_py(), _unit(_matrix(table.column("v"), width))
-        lower = [[p for p in near if p < here] for near in table.column("pivots").to_pylist()]
-        most = max(map(len, lower))
-        lower = np.array([near + [-1] * (most - len(near)) for near in lower], np.int32).reshape(len(keys), most)
+        lists, whole = table.column("pivots").to_pylist(), table.column("low")[0].as_py() == table.column("high")[0].as_py()
         none = np.zeros(0, np.int64)
         left, right = [none], [none]
         for at in range(0, len(keys), 512):
             rows = slice(at, at + 512)
-            close = vectors[rows] @ vectors.T >= similarity
-            i, j = np.nonzero(close)
-            keep = (i + at < j) & ((part[i + at] != part[j]) | (table.column("low")[0].as_py() == table.column("high")[0].as_py()))
-            i, j = i[keep] + at, j[keep]
-            for k in range(0, len(i), 1 << 16):
-                a, b = i[k:k + (1 << 16)], j[k:k + (1 << 16)]
-                new = ~_share_any(lower[a], lower[b])
-                left.append(a[new])
-                right.append(b[new])
+            wanted = _candidates(lists, here, rows) & (np.arange(len(keys))[rows, None] < np.arange(len(keys)))
+            if not whole:
+                wanted &= part[rows, None] != part
+            i, j = _close(vectors, rows, wanted, similarity)
+            left.append(i + at)
+            right.append(j)
         left, right = np.concatenate(left), np.concatenate(right)
         more = np.bincount(left, copies[right], len(keys)) + np.bincount(right, copies[left], len(keys))
         label, linked = spanning_labels(len(keys), left, right), more > 0

@@ -95,6 +95,23 @@ def test_large_group_of_near_vectors_keeps_its_links(spark):
     assert close > 50_000_000 and 0.99 * close <= got <= 1.001 * close
 
 
+def test_pivots_spare_most_comparisons():
+    x = np.random.default_rng(8).normal(size=(2000, 32))
+    x[1::2] = x[::2] + np.random.default_rng(9).normal(size=(1000, 32)) * 0.2
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = neighbours.nearest_pivots(x, neighbours.pivots_apart(x[:600], 0.95), 0.95)
+    shared = np.array([[len(set(a) & set(b)) for b in near[:400]] for a in near[:400]])
+    linked = x[:400] @ x[:400].T >= 0.95
+    enough = shared >= np.minimum(neighbours.SHARED, np.minimum.outer([*map(len, near[:400])], [*map(len, near[:400])]))
+    assert (enough & linked).sum() >= 0.99 * linked.sum() and enough.mean() < 0.5 * (shared > 0).mean()
+
+
+def test_repeated_ids_and_clashing_columns(spark):
+    rows = [(1, [1.0, 0.0], "x"), (1, [1.0, 0.01], "x"), (2, [0.0, 1.0], "x"), (None, [0.0, 1.0], "x")]
+    got = neighbours.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, n_links string")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id) for r in got) == [(0, 1, 2), (1, 1, 1), (1, 1, 1), (2, 1, 2)]
+
+
 def test_empty_tables(spark):
     assert near_copies.link_near_copies(spark.createDataFrame([], DOCUMENT_COLUMNS)).count() == 0
     assert neighbours.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
