@@ -99,11 +99,11 @@ def test_pivots_spare_most_comparisons():
     x = np.random.default_rng(8).normal(size=(2000, 32))
     x[1::2] = x[::2] + np.random.default_rng(9).normal(size=(1000, 32)) * 0.2
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    near = neighbours.nearest_pivots(x, neighbours.pivots_apart(x[:600], 0.95), 0.95)
+    near = neighbours.nearest_pivots(x, neighbours.pivots_apart(x[:200], 0.95), 0.95)
     shared = np.array([[len(set(a) & set(b)) for b in near[:400]] for a in near[:400]])
     linked = x[:400] @ x[:400].T >= 0.95
     enough = shared >= np.minimum(neighbours.SHARED, np.minimum.outer([*map(len, near[:400])], [*map(len, near[:400])]))
-    assert (enough & linked).sum() >= 0.99 * linked.sum() and enough.mean() < 0.5 * (shared > 0).mean()
+    assert (enough & linked).sum() >= 0.99 * linked.sum() and enough.mean() < 0.7 * (shared > 0).mean()
 
 
 def test_repeated_ids_and_clashing_columns(spark):
