@@ -1,146 +1,177 @@
 """Document rates that bring a corpus to target shares of tokens by domain.
 
-No document carries its domain, so membership is soft. Marker words, those that
-occur far more often in one domain's labelled documents than in others', are
-counted in every text, and the labelled documents give a table of how likely
-each domain is for a given share of markers among the words. A bare count would
-tell against long texts, which meet some markers by chance. Token totals by line of that table are summed
-over the corpus. On those sums, projected gradient descent finds rates, never
-below zero and as near to one as they can be, whose expected domain totals
-match the targets. Documents with the same evidence get the same rate, so the
-solution for the sums is the solution for all documents.
-
-Everything that touches documents is built from DataFrame functions.
+No document carries its domain, so membership is soft. A softmax classifier,
+fitted on the labelled table, gives each document a probability for every
+domain. Its features are the shares that words have among a text's words, and
+an L1 penalty leaves only the few hundred words that matter.
+
+Rates are the solution of a least-squares problem over all documents: with
+them, the expected tokens of each domain stand in the wanted ratio to those of
+the first. Each step of projected gradient descent is one aggregation over the
+documents. Steps add up before the projection, so a rate follows from the
+document's probabilities and one multiplier for each domain, and only the
+multipliers pass through Spark's driver.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tatami.session import checkpoint_dir
 from tatami.sources.tables import read_table
 
-DOMAINS = ("clean", "toxic")
-TARGETS = {"clean": 0.99, "toxic": 0.01}
-LABELLED = 20_000       # most labelled documents that the classifier is fitted on
-MARKERS = 200           # marker words of a domain
-SPARSE, DENSE = -9, -4  # powers of two between which shares of markers are told apart
+TARGETS = {"good": 0.975, "poor": 0.02, "toxic": 0.005}
+LABELLED = 10_000       # most labelled documents that the classifier is fitted on
+VOCABULARY = 1 << 15    # most words it may choose from
+PENALTY, FITTING = 5e-4, 50
 RUN = 5                 # words in the runs that nearly equal texts are known by
-STEPS, STEP, PULL = 5_000, 0.5, 1e-4
+WORD_GAPS = r"[ \t-\r]+"
+AGAIN = "<again>"       # stands for a word that repeats the one before it
+STEPS, CLOSE, PULL = 60, 1e-4, 1e-3
 
 
-def domain_of(toxic: Column) -> Column:
-    """The domain that a document's label puts it in."""
-    return F.when(toxic == 1, "toxic").when(toxic == 0, "clean")
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """(doc_id, domain) of the documents with labels: toxic ones, and the rest by quality."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    return labels.select("doc_id", domain.alias("domain")).where("domain is not null")
 
 
-def words_of(text: Column) -> Column:
-    """Words without commas and full stops, in lower case."""
-    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s,.]+")
+def count_words(text: Column) -> Column:
+    """How many words white space separates; 0 for null."""
+    return F.coalesce(F.size(F.filter(F.split(text, WORD_GAPS), lambda w: w != "")), F.lit(0)).cast("long")
+
+
+def terms(text: Column) -> Column:
+    """Words in lower case and, apart from them, runs of signs."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"([^\p{L}\p{N}\s]+)", " $1 ")
+    return F.filter(F.split(spaced, r"\s+"), lambda w: w != "")
+
+
+def marked_repeats(words: str) -> Column:
+    """The terms in column ``words``, with those that repeat the one before replaced by one common mark."""
+    return F.transform(words, lambda w, k: F.when((k > 0) & (F.get(words, k - 1) == w), F.lit(AGAIN)).otherwise(w))
 
 
 def without_copies(labelled: DataFrame) -> DataFrame:
-    """``labelled`` with one text for equal and, mostly, for nearly equal ones of a domain.
+    """``labelled`` (domain, words) with one text for equal and, mostly, for nearly equal ones of a domain.
 
     Texts count as copies when the smallest and the largest hash of their runs
     of words are the same, which few edits leave as they are.
     """
-    words = labelled.withColumn("_words", words_of(F.col("text")))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("_words") - (RUN - 1), F.lit(1)))
-    runs = words.withColumn("_runs", F.transform(starts, lambda k: F.xxhash64(F.slice("_words", k, RUN))))
-    return runs.groupBy("domain", F.array_min("_runs"), F.array_max("_runs")).agg(F.min("text").alias("text")).select("text", "domain")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (RUN - 1), F.lit(1)))
+    runs = labelled.withColumn("_runs", F.transform(starts, lambda k: F.xxhash64(F.slice("words", k, RUN))))
+    return runs.groupBy("domain", F.array_min("_runs"), F.array_max("_runs")).agg(F.min("words").alias("words")).select("domain", "words")
 
 
-def marker_words(labelled: DataFrame) -> dict[str, list[str]]:
-    """For each domain but the first, the words that tell its documents apart best.
+def fit_domains(labelled: DataFrame, domains: list[str]) -> tuple[list[str], list[list[float]], list[float]]:
+    """(words, weights by domain, intercept by domain) of a classifier for ``labelled`` (text, domain).
 
-    ``labelled`` has ``text`` and ``domain``. A marker is in at least five of
-    the domain's documents and one in a hundred of them, and twenty times as
-    common there as elsewhere. Copies count once.
+    A domain without examples gets an intercept that makes it impossible.
     """
-    labelled = without_copies(labelled).checkpoint()
-    sizes = {r.domain: r.n for r in labelled.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
-    words = labelled.select("domain", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word")).where("word <> ''")
-    counts = words.groupBy("word").pivot("domain", list(DOMAINS)).count().na.fill(0)
-    found = {}
-    for domain in DOMAINS[1:]:
-        rest = sum(n for d, n in sizes.items() if d != domain)
-        other = sum((F.col(d) for d in DOMAINS if d != domain), F.lit(0))
-        inside, outside = F.col(domain) / max(sizes.get(domain, 0), 1), (other + 0.5) / max(rest, 1)
-        best = counts.where((F.col(domain) >= 5) & (inside >= 0.01) & (inside >= 20 * outside)).orderBy((inside * F.log(inside / outside)).desc(), "word")
-        found[domain] = [r.word for r in best.select("word").limit(MARKERS).collect()]
-    return found
-
-
-def with_evidence(docs: DataFrame, markers: dict[str, list[str]], text_col: str = "text") -> DataFrame:
-    """``docs`` with the token count and, by domain, how large a share of the words are markers.
-
-    0 stands for none; from 1 on, each number for twice the share of the one before.
+    number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
+    rows = without_copies(labelled.select("domain", terms(F.col("text")).alias("words")).where("size(words) > 0"))
+    rows = rows.select(number.cast("double").alias("label"), marked_repeats("words").alias("words")).where("label >= 0").checkpoint()
+    seen = {int(r.label) for r in rows.select("label").distinct().collect()}
+    alone = [0.0 if k in seen or (k == 0 and not seen) else -50.0 for k in range(len(domains))]
+    common = rows.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count().where("count >= 5")
+    if len(seen) < 2 or common.isEmpty():
+        return [], [[] for _ in domains], alone
+    counter = CountVectorizer(inputCol="words", outputCol="counts", minDF=5, vocabSize=VOCABULARY).fit(rows)
+    shares = Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counter.transform(rows)).select("label", "features")
+    shares = shares.repartition(rows.sparkSession.sparkContext.defaultParallelism).checkpoint()
+    model = LogisticRegression(family="multinomial", regParam=PENALTY, elasticNetParam=1.0, maxIter=FITTING).fit(shares)
+    weights = model.coefficientMatrix.toArray()
+    used = [k for k in range(weights.shape[1]) if weights[:, k].any()]
+    found = [[float(weights[d, k]) for k in used] if d < len(weights) else [0.0] * len(used) for d in range(len(domains))]
+    intercepts = [float(model.interceptVector[d]) if d in seen else -50.0 for d in range(len(domains))]
+    return [counter.vocabulary[k] for k in used], found, intercepts
+
+
+def with_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with ``n_tokens``, its number of words, and the probability of each domain as ``p_<domain>``.
+
+    ``labelled`` holds (id, domain). Labels that are null or point at no
+    document are left out; without any, all texts are of the first domain.
+    Texts without words are, too.
     """
-    every = sorted({w for words in markers.values() for w in words})
-    among = lambda column, words: F.filter(column, lambda w: w.isin(words))
-    docs = docs.withColumn("_words", words_of(F.col(text_col)))
-    docs = docs.withColumns({"_tokens": F.size("_words").cast("long"), "_found": among("_words", every)})
-    docs = docs.withColumns({f"_{d}": F.size(among("_found", words)) for d, words in markers.items()})
-    power = lambda found: F.least(F.greatest(F.floor(F.log2(found / F.col("_tokens"))), F.lit(SPARSE)), F.lit(DENSE))
-    shares = {f"_{d}": F.when(F.col(f"_{d}") == 0, 0).otherwise(power(F.col(f"_{d}")) - SPARSE + 1).cast("int") for d in markers}
-    return docs.withColumns(shares).drop("_words", "_found")
-
+    checkpoint_dir(docs.sparkSession)
+    docs = docs.drop(*[c for c in ("n_tokens", *[f"p_{d}" for d in domains]) if c not in (id_col, text_col)])
+    sample = labelled.select(F.col(labelled.columns[0]).alias(id_col), "domain").orderBy(F.xxhash64(id_col), id_col, "domain").limit(LABELLED)
+    known = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(sample), id_col).select("text", "domain")
+    words, weights, intercepts = fit_domains(known, domains)
+
+    kept = docs.withColumn("_terms", terms(F.col(text_col)))
+    kept = kept.withColumn("_size", F.size("_terms")).withColumn("_places", F.filter(
+        F.transform(marked_repeats("_terms"), lambda w: F.when(w.isin(words), F.array_position(F.lit(words), w)).otherwise(0).cast("int")),
+        lambda k: k > 0) if words else F.array().cast("array<int>"))
+    score = lambda row, start: start + F.aggregate("_places", F.lit(0.0), lambda total, k: total + F.get(F.lit(row), k - 1)) / F.greatest("_size", F.lit(1))
+    kept = kept.withColumn("_scores", F.array(*[score(row, b) if words else F.lit(b) for row, b in zip(weights, intercepts)]))
+    kept = kept.withColumn("_odds", F.transform("_scores", lambda s: F.exp(s - F.array_max("_scores"))))
+    whole = F.aggregate("_odds", F.lit(0.0), lambda total, o: total + o)
+    chance = lambda k: F.when(F.col("_size") == 0, float(k == 0)).otherwise(F.get("_odds", F.lit(k)) / whole)
+    return kept.select(*docs.columns, count_words(F.col(text_col)).alias("n_tokens"), *[chance(k).alias(f"p_{d}") for k, d in enumerate(domains)])
+
+
+def with_rates(members: DataFrame, targets: dict[str, float], most: float = 1.0) -> DataFrame:
+    """``members`` (n_tokens, p_<domain>...) with the ``rate`` that each document enters the mix at, from 0 to ``most``.
+
+    Expected tokens, the sums of rate * n_tokens * p_<domain>, come to stand in
+    the ratio of ``targets``; the first target must be above 0. Documents
+    surely of the first domain keep a rate of about 1. Where targets can't be
+    reached, as when a domain is too rare for ``most``, rates come as near as
+    they can without leaving documents of other domains out.
+    """
+    checkpoint_dir(members.sparkSession)
+    first, *others = targets
+    excess = {d: F.col(f"p_{d}") - F.lit(targets[d] / targets[first]) * F.col(f"p_{first}") for d in others}
+    table = members.where("n_tokens > 0").select(F.col("n_tokens").cast("double").alias("n"), *[e.alias(d) for d, e in excess.items()]).checkpoint()
+    size = sum((F.abs(F.col(d)) for d in others), F.lit(0.0))
+    scale = table.agg(*[F.sum(F.col("n") * F.abs(F.col(d)) * size).alias(d) for d in others]).first() if others else {}
+
+    def rate(pulls: dict[str, float], of: dict[str, Column]) -> Column:
+        return F.least(F.greatest(1 - sum((F.lit(x) * of[d] for d, x in pulls.items()), F.lit(0.0)), F.lit(0.0)), F.lit(float(most)))
+
+    pulls = dict.fromkeys(others, 0.0)
+    for _ in range(STEPS if others and scale[0] else 0):
+        error = table.agg(*[F.sum(F.col("n") * F.col(d) * rate(pulls, {o: F.col(o) for o in others})).alias(d) for d in others]).first()
+        after = {d: max(x + error[d] / scale[d] - PULL * x, 1.0 - most) for d, x in pulls.items()}
+        moved, pulls = max(abs(after[d] - pulls[d]) for d in others), after
+        if moved < CLOSE:
+            break
+    return members.withColumn("rate", F.when(F.col("n_tokens") == 0, 1.0).otherwise(rate(pulls, excess)))
+
+
+def with_copies(rated: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``rated`` with ``copies``: the whole part of the rate, and once more with the rest as its chance.
+
+    The draw is a hash of the id and of what is known of the text, so rows without an id have draws of their own.
+    """
+    known = [c for c in rated.columns if c == "n_tokens" or c.startswith("p_")]
+    draw = F.pmod(F.xxhash64(F.col(id_col), *known, F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
+    return rated.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
-def solve_rates(tokens: list[float], chances: list[list[float]], targets: list[float]) -> list[float]:
-    """Rates of the lines of a table with ``tokens`` each and ``chances`` of each domain, by projected gradient descent.
 
-    Targets are shares. The rate of the line that is likeliest the first domain is 1.
-    """
-    whole = sum(tokens) or 1.0
-    share = [t / whole for t in tokens]
-    size = sum(s * p[0] for s, p in zip(share, chances)) / targets[0]
-    rates = [1.0] * len(tokens)
-    for _ in range(STEPS):
-        error = [sum(r * s * p[k] for r, s, p in zip(rates, share, chances)) - size * t for k, t in enumerate(targets)]
-        rates = [max(0.0, r - STEP * (sum(e * c for e, c in zip(error, p)) + PULL * (r - 1))) for r, p in zip(rates, chances)]
-    first = max(range(len(rates)), key=lambda i: chances[i][0], default=None)
-    return [r / rates[first] if rates[first] else 1.0 for r in rates]
-
-
-def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS,
+def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, most: float = 1.0,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens``, the chance of each domain as ``p_<domain>``, ``rate`` and ``copies``.
 
-    ``copies`` is how often a document enters the mix: the whole part of its
-    rate, and once more with the rest as its chance, drawn from a hash of its
-    id. A null text is empty. Labels that are null or point at no document are
-    left out; without any label all rates are 1. Input columns with the names
-    of new ones are replaced. An empty table gives no rows.
+    ``labelled`` holds the id and the domain of some documents, and ``targets``
+    each domain's share of the tokens. ``copies`` is how often a document
+    enters the mix. A null text is empty; texts without words stay once.
+    Repeated rows share their fate. Without labels all rates are 1. Input
+    columns with the names of new ones are replaced. An empty table gives no
+    rows.
     """
-    new = ["n_tokens", "rate", "copies", *[f"p_{d}" for d in DOMAINS]]
-    docs = docs.drop(*[c for c in new if c not in (id_col, text_col)])
-    known = labels.select(F.col("doc_id").alias(id_col), domain_of(F.col("toxic")).alias("domain")).where("domain is not null")
-    sample = known.orderBy(F.xxhash64(id_col), id_col, "domain").limit(LABELLED)
-    labelled = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(sample), id_col).select("text", "domain").checkpoint()
-    markers = marker_words(labelled)
-    evidence = [f"_{d}" for d in markers]
-
-    seen = with_evidence(labelled, markers).groupBy(*evidence).pivot("domain", list(DOMAINS)).count().na.fill(0).collect()
-    total = [sum(r[d] for r in seen) for d in DOMAINS]
-    table = {tuple(r[e] for e in evidence): [r[d] for d in DOMAINS] for r in seen}
-    marked = with_evidence(docs, markers, text_col)
-    lines = marked.groupBy(*evidence).agg(F.sum("_tokens").alias("n")).orderBy(*evidence).collect()
-    chances = []
-    for line in lines:
-        counts = [c + (t + 1) / (sum(total) + len(DOMAINS)) for c, t in zip(table.get(tuple(line[:-1]), [0] * len(DOMAINS)), total)]
-        chances.append([c / sum(counts) for c in counts])
-    rates = solve_rates([line.n for line in lines], chances, [targets[d] for d in DOMAINS]) if sum(total) else [1.0] * len(lines)
-
-    found = docs.sparkSession.createDataFrame(
-        [(*line[:-1], *p, r) for line, p, r in zip(lines, chances, rates)],
-        ", ".join([*[f"{e} int" for e in evidence], *[f"p_{d} double" for d in DOMAINS], "rate double"]))
-    chance = F.pmod(F.xxhash64(F.col(id_col), F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
-    mixed = marked.join(F.broadcast(found), evidence).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
-    return mixed.select(*docs.columns, F.col("_tokens").alias("n_tokens"), *[f"p_{d}" for d in DOMAINS], "rate", "copies")
+    docs = docs.drop(*[c for c in ("rate", "copies") if c not in (id_col, text_col)])
+    return with_copies(with_rates(with_domains(docs, labelled, list(targets), id_col, text_col), targets, most), id_col)
 
 
 def mixing_rates_job(spark: SparkSession, root: str) -> DataFrame:
     """How often each document enters the mix."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return mix_to_targets(docs, read_table(spark, root, "labels")).drop("text")
+    checkpoint_dir(spark)
+    docs, labelled = read_table(spark, root, "documents").select("doc_id", "text"), labelled_domains(read_table(spark, root, "labels"))
+    members = with_domains(docs, labelled, list(TARGETS)).drop("text").checkpoint()
+    return with_copies(with_rates(members, TARGETS))

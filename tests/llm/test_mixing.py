@@ -1,20 +1,44 @@
-"""Mixing: the solver against its targets, and a made-up labelled corpus."""
+"""Mixing: rates against a plain solution, the classifier on made-up labelled corpora, and odd rows."""
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tatami.llm.mixing import marker_words, mix_to_targets, solve_rates
+from tatami.llm.mixing import labelled_domains, mix_to_targets, with_rates
 from tests.llm.corpus import DOCUMENT_COLUMNS, documents, words
 
+TARGETS = {"good": 0.98, "toxic": 0.02}
 
-def test_rates_reach_targets_that_can_be_reached():
-    tokens, chances = [700, 200, 100], [[0.98, 0.01, 0.01], [0.1, 0.9, 0.0], [0.05, 0.05, 0.9]]
-    rates = solve_rates(tokens, chances, [0.8, 0.1, 0.1])
-    sums = [sum(r * t * p[k] for r, t, p in zip(rates, tokens, chances)) for k in range(3)]
-    assert rates[0] == 1 and [s / sum(sums) for s in sums] == pytest.approx([0.8, 0.1, 0.1], abs=0.003)
-    assert solve_rates(tokens, chances, [1.0, 0.0, 0.0])[1:] == pytest.approx([0, 0], abs=0.01)
+
+def members(spark, seed=3):
+    """Documents with known chances of three domains, as rows and as arrays."""
+    rng = np.random.default_rng(seed)
+    chances = rng.dirichlet([0.3, 0.2, 0.1], 400)
+    tokens = rng.integers(1, 900, 400)
+    rows = [(int(n), *map(float, p)) for n, p in zip(tokens, chances)]
+    return spark.createDataFrame(rows, "n_tokens long, p_a double, p_b double, p_c double").repartition(4), tokens, chances
+
+
+def plain_rates(tokens, chances, targets, most):
+    """The rates nearest to one that meet the targets, by many small steps on whole arrays."""
+    excess = chances[:, 1:] - np.array(targets[1:]) / targets[0] * chances[:, :1]
+    share, pulls = tokens / tokens.sum(), np.zeros(len(targets) - 1)
+    for _ in range(100_000):
+        rates = np.clip(1 - excess @ pulls, 0, most)
+        pulls = np.maximum(pulls + 0.3 * (share * rates) @ excess, 1 - most)
+    return rates
+
+
+@pytest.mark.parametrize("targets, most", [([0.8, 0.15, 0.05], 1.0), ([0.4, 0.2, 0.4], 6.0)])
+def test_rates_meet_targets_and_equal_a_plain_solution(spark, targets, most):
+    docs, tokens, chances = members(spark)
+    got = with_rates(docs, dict(zip("abc", targets)), most).toPandas()
+    sums = np.array([(got.rate * got.n_tokens * got[f"p_{d}"]).sum() for d in "abc"])
+    assert sums / sums.sum() == pytest.approx(targets, abs=0.005)
+    expected = dict(zip(map(tuple, chances.tolist()), plain_rates(tokens, chances, targets, most)))
+    assert got.rate.tolist() == pytest.approx([expected[p] for p in zip(got.p_a, got.p_b, got.p_c)], abs=0.03)
 
 
 def corpus(spark):
@@ -25,16 +49,17 @@ def corpus(spark):
         texts[i] = " ".join(text)
         if i % 2 or kind == 0:
             labels.append((i, 1, int(kind == 0)))
-    return documents(spark, texts | {900: None, 901: ""}), spark.createDataFrame(
-        [*labels, (900, None, None), (7777, 1, 0)], "doc_id long, quality int, toxic int")
+    return documents(spark, texts | {900: None, 901: "", 902: " a  b.\n"}), labelled_domains(spark.createDataFrame(
+        [*labels, (900, None, None), (7777, 1, 0)], "doc_id long, quality int, toxic int"))
 
 
 def test_clean_documents_stay_once_and_others_are_thinned(spark):
     docs, labels = corpus(spark)
-    mixed = mix_to_targets(docs.withColumn("rate", F.lit("clash")), labels)
+    mixed = mix_to_targets(docs.withColumn("rate", F.lit("clash")), labels, TARGETS)
     got = {r.doc_id: r for r in mixed.collect()}
-    assert mixed.columns[:5] == docs.columns and len(got) == 302
-    assert all(got[i].copies == 1 for i in range(300) if i % 10) and got[900].copies == 1
+    assert mixed.columns[:5] == docs.columns and len(got) == 303
+    assert [got[i].n_tokens for i in (900, 901, 902)] == [0, 0, 2]
+    assert all(got[i].copies == 1 for i in range(300) if i % 10) and got[900].copies == got[901].copies == 1
     assert sum(got[i].copies for i in range(300) if i % 10 == 0) < 10
 
 
@@ -43,18 +68,18 @@ def test_long_clean_documents_with_a_few_markers_stay(spark):
     for i in range(660):
         bad, long = i < 60, 60 <= i < 80
         texts[i] = " ".join(words(rng, 3000 if long else 40, 300) + (["awful", "nasty"] if bad or long else []))
-    labels = spark.createDataFrame([(i, 1, int(i < 60)) for i in texts], "doc_id long, quality int, toxic int")
-    got = {r.doc_id: r.copies for r in mix_to_targets(documents(spark, texts), labels).collect()}
+    labels = spark.createDataFrame([(i, "toxic" if i < 60 else "good") for i in texts], "doc_id long, domain string")
+    got = {r.doc_id: r.copies for r in mix_to_targets(documents(spark, texts), labels, TARGETS).collect()}
     tokens = {i: n * len(texts[i].split()) for i, n in got.items()}
-    assert sum(got[i] for i in range(60, 80)) >= 19 and sum(tokens[i] for i in range(60)) <= 0.012 * sum(tokens.values())
+    assert sum(got[i] for i in range(60, 80)) >= 19 and sum(tokens[i] for i in range(60)) <= 0.03 * sum(tokens.values())
 
 
-def test_copies_count_once_among_markers(spark):
-    rng = random.Random(8)
-    base = words(rng, 200) + ["copied"]
-    toxic = [" ".join(words(rng, 40, 300) + ["awful"]) for _ in range(60)] + [" ".join(base + [f"end{k}"]) for k in range(8)] + [" ".join(base)] * 8
-    rows = [(t, "toxic") for t in toxic] + [(" ".join(words(rng, 40, 300)), "clean") for _ in range(600)]
-    assert marker_words(spark.createDataFrame(rows, "text string, domain string")) == {"toxic": ["awful"]}
+def test_rows_without_an_id_and_repeated_rows(spark):
+    docs, labels = corpus(spark)
+    rows = [(None, f"{k} " + "w1 awful nasty") for k in range(40)] + [(5000, "w1 w2")] * 2
+    odd = docs.select("doc_id", "text").unionAll(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = mix_to_targets(odd, labels, TARGETS).where("doc_id is null or doc_id = 5000").collect()
+    assert len(got) == 42 and len({r.copies for r in got if r.doc_id == 5000}) == 1
 
 
 def test_without_labels_and_without_documents(spark):
