@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tatami.llm.mixing import mix_to_targets
+from tatami.llm.mixing import labelled_domains, mix_to_targets
 from tatami.llm.near_copies import link_near_copies
 from tatami.llm.packing import packed_documents
 from tatami.llm.passages import remove_repeated_passages
@@ -50,8 +50,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each document as often as the target shares of clean and toxic text ask for."""
-    mixed = mix_to_targets(docs, read_table(spark, root, "labels")).where("copies > 0")
+    """Each document as often as the target shares of good, poor and toxic text ask for."""
+    mixed = mix_to_targets(docs, labelled_domains(read_table(spark, root, "labels"))).where("copies > 0")
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
