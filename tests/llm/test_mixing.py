@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tatami.llm.mixing import labelled_domains, mix_to_targets, with_rates
+from tatami.llm.mixing import labelled_domains, mix_to_targets, with_rates, without_copies
 from tests.llm.corpus import DOCUMENT_COLUMNS, documents, words
 
 TARGETS = {"good": 0.98, "toxic": 0.02}
@@ -74,6 +74,14 @@ def test_long_clean_documents_with_a_few_markers_stay(spark):
     assert sum(got[i] for i in range(60, 80)) >= 19 and sum(tokens[i] for i in range(60)) <= 0.03 * sum(tokens.values())
 
 
+def test_copies_count_once_when_fitting(spark):
+    rng = random.Random(8)
+    base = words(rng, 200) + ["copied"]
+    rows = [("toxic", words(rng, 40, 300)) for _ in range(60)] + [("toxic", [*base, f"end{k}"]) for k in range(8)] + [("toxic", base)] * 8
+    got = [r.words for r in without_copies(spark.createDataFrame(rows, "domain string, words array<string>")).collect()]
+    assert 1 <= sum("copied" in w for w in got) < 5 and sum("copied" not in w for w in got) == 60
+
+
 def test_rows_without_an_id_and_repeated_rows(spark):
     docs, labels = corpus(spark)
     rows = [(None, f"{k} " + "w1 awful nasty") for k in range(40)] + [(5000, "w1 w2")] * 2
