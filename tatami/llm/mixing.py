@@ -87,7 +87,8 @@ def fit_domains(labelled: DataFrame, domains: list[str]) -> tuple[list[str], lis
     used = [k for k in range(weights.shape[1]) if weights[:, k].any()]
     found = [[float(weights[d, k]) for k in used] if d < len(weights) else [0.0] * len(used) for d in range(len(domains))]
     intercepts = [float(model.interceptVector[d]) if d in seen else -50.0 for d in range(len(domains))]
-    return [counter.vocabulary[k] for k in used], found, intercepts
+    vocabulary = counter.vocabulary     # fetched whole from the JVM each time it is asked for
+    return [vocabulary[k] for k in used], found, intercepts
 
 
 def with_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -100,7 +101,9 @@ def with_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], id_co
     checkpoint_dir(docs.sparkSession)
     docs = docs.drop(*[c for c in ("n_tokens", *[f"p_{d}" for d in domains]) if c not in (id_col, text_col)])
     sample = labelled.select(F.col(labelled.columns[0]).alias(id_col), "domain").orderBy(F.xxhash64(id_col), id_col, "domain").limit(LABELLED)
+    # Stored before it is split into words, or the whole corpus would be split ahead of the join.
     known = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(sample), id_col).select("text", "domain")
+    known = known.repartition(docs.sparkSession.sparkContext.defaultParallelism).checkpoint()
     words, weights, intercepts = fit_domains(known, domains)
 
     kept = docs.withColumn("_terms", terms(F.col(text_col)))
@@ -166,7 +169,9 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     rows.
     """
     docs = docs.drop(*[c for c in ("rate", "copies") if c not in (id_col, text_col)])
-    return with_copies(with_rates(with_domains(docs, labelled, list(targets), id_col, text_col), targets, most), id_col)
+    # Rates and copies name the chances many times over; stored, each text is scored once.
+    members = with_domains(docs, labelled, list(targets), id_col, text_col).checkpoint()
+    return with_copies(with_rates(members, targets, most), id_col)
 
 
 def mixing_rates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -63,6 +63,12 @@ def test_clean_documents_stay_once_and_others_are_thinned(spark):
     assert sum(got[i].copies for i in range(300) if i % 10 == 0) < 10
 
 
+def test_texts_are_split_once_however_often_rates_are_named(spark):
+    docs, labels = corpus(spark)
+    mixed = mix_to_targets(docs, labels, TARGETS).where("copies > 0")
+    assert "split(" not in mixed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_long_clean_documents_with_a_few_markers_stay(spark):
     rng, texts = random.Random(7), {}
     for i in range(660):
