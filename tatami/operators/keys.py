@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tatami.session import checkpoint_dir
+from tatami.sources.tables import stored_rows
+
+TIES = 1 << 12      # parts that equal rows can be spread over when they are numbered
 
 
 def dimension_ids(catalog: DataFrame) -> DataFrame:
@@ -38,21 +40,16 @@ def assign_dense_ids(df: DataFrame, order_cols: list[str], id_col: str = "id") -
 
     The rows are range-partitioned and sorted on the order columns plus a
     random tie-breaker, so rows equal in every order column (which are
-    interchangeable) still spread over partitions. The sorted result is
-    checkpointed to the shared checkpoint folder, which fixes the order and
+    interchangeable) still spread over partitions. The sorted rows are stored
+    with their partition and their place in it, which fixes the order and
     makes the numbering survive lost executors. Each row's id is then the
     number of rows in the partitions before it plus its place in its own
     partition; only the per-partition counts (one number per partition)
     reach the driver.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    ordered = (df.withColumn("_tie", F.rand(17))
-               .orderBy(*order_cols, "_tie")
-               .drop("_tie")
-               .checkpoint(eager=True))
-    numbered = ordered.select("*", F.spark_partition_id().alias("_part"),
-                              F.monotonically_increasing_id().alias("_mono"))
+    ordered = df.withColumn("_tie", (F.rand(17) * TIES).cast("int")).orderBy(*order_cols, "_tie").drop("_tie")
+    numbered = stored_rows(ordered.select("*", F.spark_partition_id().alias("_part"),
+                                          F.monotonically_increasing_id().alias("_mono")))
     counts = dict(numbered.groupBy("_part").count().collect())
     offsets, running = [], 0
     for part in range(max(counts, default=-1) + 1):

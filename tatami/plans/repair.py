@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tatami.functions.dates import parse_sheet_date
@@ -15,8 +15,8 @@ from tatami.operators.reshape import unpivot_slots
 from tatami.plans.ingest import FACT_TABLES, MOVES, POSITIONS, Catalogs, number_practiced, resolve_class_ids, with_audit
 from tatami.plans.marts import refresh_marts
 from tatami.schemas import MOVE_SLOTS, POSITION_SLOTS
-from tatami.session import checkpoint_dir
 from tatami.sources.store import TableStore
+from tatami.sources.tables import stored_rows
 
 SLOTS = [*POSITION_SLOTS, *MOVE_SLOTS]
 KINDS = {"class": "class"} | dict.fromkeys(POSITION_SLOTS, "position") | dict.fromkeys(MOVE_SLOTS, "move")
@@ -47,7 +47,7 @@ def name_fixes(log: DataFrame, catalogs: Catalogs) -> DataFrame:
 def mend_names(clean_log: DataFrame, catalogs: Catalogs) -> DataFrame:
     """The log with catalog names in its class and slots, null where a name can't be mended, and the typed ones in ``typed``."""
     log = clean_log.withColumns({c: F.when(F.trim(c) != "", F.col(c)) for c in SLOTS})
-    fixes = name_fixes(log, catalogs).checkpoint()
+    fixes = stored_rows(name_fixes(log, catalogs))
     log = log.withColumn("typed", F.struct("class", *SLOTS))
     for column, kind in KINDS.items():
         fix = fixes.where(F.col("kind") == kind).select(F.col("name").alias("_name"), F.col("mended").alias("_mended"))
@@ -73,19 +73,20 @@ def _mended_names(log: DataFrame) -> DataFrame:
 
 
 def current_sessions(log: DataFrame, class_catalog: DataFrame) -> DataFrame:
-    """The latest rows of each session; ``conflict`` tells that they differ in notes or skills.
+    """The latest version of each session, or all of them where they differ in notes or skills, which ``conflict`` tells.
 
-    The latest versions are found on keys and digests alone, so notes are
-    shuffled once.
+    The log is shuffled once, by session; all else happens where its rows then are.
     """
     sessions = (resolve_class_ids(log, class_catalog)
                 .withColumns({"date_text": F.col("date"), "date": parse_sheet_date("date"),
-                              "class_id": F.col("class_id").cast("int"), "_version": row_digest(log, ["notes", *SLOTS])}))
-    versions = (sessions.groupBy(*SESSION_KEY, "exported_at")
-                .agg(F.min("_version").alias("first"), F.max("_version").alias("last")))
-    latest = versions.groupBy(*SESSION_KEY).agg(F.max(F.struct("exported_at", "first", "last")).alias("_latest"))
-    latest = latest.select(*SESSION_KEY, "_latest.exported_at", F.expr("_latest.first != _latest.last").alias("conflict"))
-    return sessions.drop("_version").join(latest, [*SESSION_KEY, "exported_at"])
+                              "class_id": F.col("class_id").cast("int")})
+                .dropna(subset=SESSION_KEY))
+    same = Window.partitionBy(*SESSION_KEY)
+    latest = sessions.withColumn("_latest", F.max("exported_at").over(same)).where("exported_at = _latest")
+    latest = latest.withColumn("_version", row_digest(latest, ["notes", *SLOTS]))
+    latest = latest.withColumns({"conflict": F.min("_version").over(same) != F.max("_version").over(same),
+                                 "_row": F.row_number().over(same.orderBy("_version"))})
+    return latest.where("conflict or _row = 1").drop("_latest", "_version", "_row")
 
 
 def repaired_tables(raw_log: DataFrame, catalogs: Catalogs, run_ts: dt.datetime) -> dict[str, DataFrame]:
@@ -95,10 +96,9 @@ def repaired_tables(raw_log: DataFrame, catalogs: Catalogs, run_ts: dt.datetime)
     ``log_quarantine`` with the checks they fail, and so are the latest rows of
     a session that contradict each other. ``mended_names`` tells what was mended.
     """
-    checkpoint_dir(raw_log.sparkSession)
-    log = mend_names(clean_wide_log(raw_log), catalogs).withColumn("failed_checks", _failed_checks()).checkpoint()
-    current = current_sessions(log.where("failed_checks is null"), catalogs.classes).checkpoint()
-    sessions = current.where("not conflict").dropDuplicates(SESSION_KEY)
+    log = stored_rows(mend_names(clean_wide_log(raw_log), catalogs).withColumn("failed_checks", _failed_checks()))
+    current = stored_rows(current_sessions(log.where("failed_checks is null"), catalogs.classes))
+    sessions = current.where("not conflict")
 
     as_typed = ["notes", "typed.*", "exported_at"]
     doubtful = log.where("failed_checks is not null").select(

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tatami.session import checkpoint_dir
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root`` (a Parquet file or folder)."""
@@ -60,6 +64,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def stored_rows(df: DataFrame) -> DataFrame:
+    """``df`` computed once, written as Parquet to the shared checkpoint folder and read again.
+
+    Unlike a checkpoint it is compressed, gives only the columns asked for and
+    has a known size, so joins with few rows don't shuffle the other side.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, path: str, batch_id: int | str, partition_by: list[str] | None = None) -> None:
     """Append a batch of rows to a Parquet table, which shows it in the column ``batch_id``.
 

@@ -5,8 +5,12 @@ import re
 
 import pytest
 
+from tatami.operators.cleaning import clean_wide_log
 from tatami.plans import jobs, marts
+from tatami.plans.repair import current_sessions, mend_names
+from tatami.sources.tables import stored_rows
 from tests.conftest import data_dir
+from tests.fixtures import catalogs, raw_log
 
 # Queries that only read (writers and streams run actions of their own).
 READ_ONLY = [name[:-4] for name in dir(jobs) if name.endswith("_job") and name[:-4] not in {
@@ -51,3 +55,15 @@ def test_year_filter_reaches_the_mart_scan(spark, root, tmp_path):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = re.search(r"PushedFilters: \[([^\]]*)\]", plan).group(1)
     assert "EqualTo(aggregation_value,2023)" in pushed and "EqualTo(aggregation_category,year)" in pushed
+
+
+def test_few_stored_rows_are_joined_without_shuffling_the_other_side(spark):
+    log = spark.range(5_000_000).withColumnRenamed("id", "member_id")
+    few = stored_rows(log.where("member_id % 1000000 = 7"))
+    plan = plan_of(log.join(few, "member_id", "left_semi"))
+    assert few.count() == 5 and "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_current_sessions_shuffle_the_log_once(spark):
+    log, classes = stored_rows(mend_names(clean_wide_log(raw_log(spark)), catalogs(spark))), stored_rows(catalogs(spark).classes)
+    assert plan_of(current_sessions(log, classes)).count("Exchange hashpartitioning") == 1
