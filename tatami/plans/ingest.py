@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tatami.functions.dates import parse_sheet_date
@@ -20,8 +20,8 @@ from tatami.operators.keys import assign_dense_ids, resolve_names, row_digest
 from tatami.operators.quality import count_repeated_keys
 from tatami.operators.reshape import unpivot_slots
 from tatami.schemas import LOG_VERSION_COLUMNS, MOVE_SLOTS, POSITION_SLOTS
-from tatami.session import checkpoint_dir
 from tatami.sources.store import TableStore, part_of
+from tatami.sources.tables import stored_rows
 
 FACT_TABLES = ("class_attendance", "moves_practiced", "positions_practiced")
 CHECK_NAMES = ("bad_date", "unresolved_class", "unresolved_move", "unresolved_position",
@@ -248,31 +248,33 @@ def member_problems(clean_log: DataFrame, catalogs: Catalogs) -> DataFrame:
         *[c for c in clean_log.columns if c not in ("member_id", "class")])
 
 
-def _member_outcomes(flags: DataFrame) -> DataFrame:
+def _session_keys(flags: DataFrame) -> DataFrame:
+    """Log rows (``_n``) and those bad on their own (``_bad``) by member, date and class."""
     bad = F.col("bad_date") | F.col("unresolved_class") | F.col("unresolved_move") | F.col("unresolved_position")
-    per_key = (flags.groupBy("member_id", "_date", "class", "_class_ok")
-               .agg(F.count(F.lit(1)).alias("_n"), F.count_if(bad).alias("_bad")))
-    session = F.col("_date").isNotNull() & F.col("_class_ok")
-    involved = F.when(session & (F.col("_n") > 1), F.col("_n")).otherwise(F.col("_bad"))
+    return (flags.groupBy("member_id", "_date", "class", "_class_ok")
+            .agg(F.count(F.lit(1)).alias("_n"), F.count_if(bad).alias("_bad")))
+
+
+def _is_repeated() -> Column:
+    return F.col("_date").isNotNull() & F.col("_class_ok") & (F.col("_n") > 1)
+
+
+def _member_outcomes(per_key: DataFrame) -> DataFrame:
+    involved = F.when(_is_repeated(), F.col("_n")).otherwise(F.col("_bad"))
     per_member = per_key.groupBy("member_id").agg(F.sum(involved).alias("problems"))
     return per_member.select("member_id", (F.col("problems") == 0).alias("loaded"),
                              F.col("problems").cast("long"))
 
 
-def _quarantine(flags: DataFrame, failed: DataFrame) -> DataFrame:
-    rows = flags.join(failed, "member_id", "left_semi")
-    keys = (rows.groupBy("member_id", "_date", "class").agg(F.count(F.lit(1)).alias("_key_rows"))
-            .select(F.col("member_id").alias("_k_member"), F.col("_date").alias("_k_date"),
-                    F.col("class").alias("_k_class"), "_key_rows"))
-    cond = [rows["member_id"] == keys["_k_member"], rows["_date"].eqNullSafe(keys["_k_date"]),
-            rows["class"].eqNullSafe(keys["_k_class"])]
-    joined = rows.join(keys, cond, "left")
-    repeated = F.col("_date").isNotNull() & F.col("_class_ok") & (F.col("_key_rows") > 1)
+def _quarantine(flags: DataFrame, per_key: DataFrame, failed: DataFrame) -> DataFrame:
+    """The log rows of ``failed`` members with their checks; only the keys that repeat are joined to them."""
+    keys = stored_rows(per_key.where(_is_repeated()).select("member_id", "_date", "class", F.lit(True).alias("_repeated")))
+    joined = flags.join(failed, "member_id", "left_semi").join(keys, ["member_id", "_date", "class"], "left")
     failing = F.concat_ws(",", F.when(F.col("bad_date"), F.lit("bad_date")),
                           F.when(F.col("unresolved_class"), F.lit("unresolved_class")),
                           F.when(F.col("unresolved_move"), F.lit("unresolved_move")),
                           F.when(F.col("unresolved_position"), F.lit("unresolved_position")),
-                          F.when(repeated, F.lit("repeated_session")))
+                          F.when(F.col("_repeated"), F.lit("repeated_session")))
     return joined.select("member_id", "date", "class", "notes", *POSITION_SLOTS, *MOVE_SLOTS,
                          "exported_at", F.nullif(failing, F.lit("")).alias("failed_checks"))
 
@@ -309,18 +311,17 @@ def ingest_by_member(raw_log: DataFrame, catalogs: Catalogs, store: TableStore,
     restart reaches the same state.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    spark = raw_log.sparkSession
     clean = clean_wide_log(raw_log)
-    checkpoint_dir(spark)
     stored = store.snapshot()
     flags = member_problems(clean, catalogs)
-    outcomes = _member_outcomes(flags).checkpoint(eager=True)
+    per_key = stored_rows(_session_keys(flags))
+    outcomes = stored_rows(_member_outcomes(per_key))
     loaded = outcomes.where("loaded").select("member_id")
     failed = outcomes.where(~F.col("loaded")).select("member_id")
     loaded_log = clean.join(loaded, "member_id", "left_semi")
     built = build_facts(loaded_log, catalogs, run_ts)
     tables, parts = replace_members(stored, loaded, built)
-    tables["log_quarantine"] = _quarantine(flags, failed)
+    tables["log_quarantine"] = _quarantine(flags, per_key, failed)
     store.replace(tables, by_member=FACT_TABLES, parts=parts)
     return outcomes
 
