@@ -14,6 +14,7 @@ from tatami.plans.marts import MART_NAMES
 from tatami.plans.repair import repaired_tables
 from tatami.session import checkpoint_dir
 from tatami.sources.store import TableStore
+from tatami.sources.tables import stored_rows
 
 # For each fact, the stored table of its row counts and what rows are counted by.
 COUNTS = {"class_attendance": ("attendance_counts", ("year", "month", "class_id")),
@@ -76,7 +77,7 @@ def refresh_changed_members(raw_log: DataFrame, catalogs: Catalogs, store: Table
     """
     checkpoint_dir(store.spark)
     stored = store.snapshot()
-    due = due_members(raw_log, stored.read("class_attendance")).checkpoint()
+    due = stored_rows(due_members(raw_log, stored.read("class_attendance")))
     new = repaired_tables(raw_log.join(due, "member_id", "left_semi"), catalogs, run_ts or dt.datetime.now(dt.timezone.utc))
     tables, parts = replace_members(stored, due, new)
 
