@@ -15,8 +15,11 @@ multipliers pass through Spark's driver.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import CountVectorizer, Normalizer, VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,7 @@ TARGETS = {"good": 0.975, "poor": 0.02, "toxic": 0.005}
 LABELLED = 10_000       # most labelled documents that the classifier is fitted on
 VOCABULARY = 1 << 15    # most words it may choose from
 PENALTY, FITTING = 5e-4, 50
+ADDED, ROUNDS = 4096, 3     # most words that join the classifier at once, and how often
 RUN = 5                 # words in the runs that nearly equal texts are known by
 WORD_GAPS = r"[ \t-\r]+"
 AGAIN = "<again>"       # stands for a word that repeats the one before it
@@ -66,6 +70,49 @@ def without_copies(labelled: DataFrame) -> DataFrame:
     return runs.groupBy("domain", F.array_min("_runs"), F.array_max("_runs")).agg(F.min("words").alias("words")).select("domain", "words")
 
 
+def steepness(shares: DataFrame, chances: list[Column]) -> np.ndarray:
+    """For each word, how fast the loss falls at most with its weight for a domain, by the word's spread.
+
+    A word without weight is rightly left out when this is no more than the penalty.
+    """
+    share = F.col("features")
+    # Summaries take no negative weights, so errors are counted from -1.
+    errors = [1 + chance - (F.col("label") == k).cast("double") for k, chance in enumerate(chances)]
+    sums = shares.agg(F.count("*"), Summarizer.mean(share), Summarizer.std(share), *[F.sum(e) for e in errors], *[Summarizer.mean(share, e) for e in errors]).first()
+    n, mean, spread, weights, means = sums[0], sums[1].toArray(), sums[2].toArray(), sums[3:3 + len(errors)], sums[3 + len(errors):]
+    slopes = np.abs([m.toArray() * (w / n) - mean for w, m in zip(weights, means)]).max(axis=0)
+    return np.divide(slopes, spread, out=np.zeros_like(slopes), where=spread > 0)
+
+
+def fit_softmax(shares: DataFrame) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """(places of the words with weight, weights by label and word, intercepts by label) for ``shares`` (label, features).
+
+    Most words end without weight. Fitting starts with those that tell labels
+    apart best and then takes in others that the penalty would give weight.
+    That leads to the classifier of all words, but the many vectors that each
+    step makes on Spark's driver stay short.
+    """
+    counts = {int(r.label): r["count"] for r in shares.groupBy("label").count().collect()}
+    parts = np.array([counts.get(k, 0) / sum(counts.values()) for k in range(max(counts) + 1)])
+    scored, chances, tried = shares, [F.lit(float(p)) for p in parts], set()
+    used, weights, intercepts = [], np.zeros((len(parts), 0)), np.log(np.maximum(parts, 1e-20))
+    for _ in range(ROUNDS):
+        steep = steepness(scored, chances)
+        steep[used] = 0
+        new = {int(w) for w in np.argsort(-steep, kind="stable")[:ADDED] if steep[w] > PENALTY}
+        if not new - tried:
+            break
+        tried, chosen = tried | new, sorted(new.union(used))
+        sliced = VectorSlicer(inputCol="features", outputCol="chosen", indices=chosen).transform(shares)
+        model = LogisticRegression(featuresCol="chosen", family="multinomial", regParam=PENALTY, elasticNetParam=1.0, maxIter=FITTING).fit(sliced)
+        weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+        kept = weights.any(axis=0)
+        used, weights = [w for w, k in zip(chosen, kept) if k], weights[:, kept]
+        scored = model.transform(sliced).select("label", "features", vector_to_array("probability").alias("chances"))
+        chances = [F.get("chances", F.lit(k)) for k in range(len(weights))]
+    return used, weights, intercepts
+
+
 def fit_domains(labelled: DataFrame, domains: list[str]) -> tuple[list[str], list[list[float]], list[float]]:
     """(words, weights by domain, intercept by domain) of a classifier for ``labelled`` (text, domain).
 
@@ -81,12 +128,10 @@ def fit_domains(labelled: DataFrame, domains: list[str]) -> tuple[list[str], lis
         return [], [[] for _ in domains], alone
     counter = CountVectorizer(inputCol="words", outputCol="counts", minDF=5, vocabSize=VOCABULARY).fit(rows)
     shares = Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counter.transform(rows)).select("label", "features")
-    shares = shares.repartition(rows.sparkSession.sparkContext.defaultParallelism).checkpoint()
-    model = LogisticRegression(family="multinomial", regParam=PENALTY, elasticNetParam=1.0, maxIter=FITTING).fit(shares)
-    weights = model.coefficientMatrix.toArray()
-    used = [k for k in range(weights.shape[1]) if weights[:, k].any()]
-    found = [[float(weights[d, k]) for k in used] if d < len(weights) else [0.0] * len(used) for d in range(len(domains))]
-    intercepts = [float(model.interceptVector[d]) if d in seen else -50.0 for d in range(len(domains))]
+    shares = shares.repartition(4).checkpoint()     # so few that each step adds them up in one stage
+    used, weights, intercepts = fit_softmax(shares)
+    found = [weights[d].tolist() if d < len(weights) else [0.0] * len(used) for d in range(len(domains))]
+    intercepts = [float(intercepts[d]) if d in seen else -50.0 for d in range(len(domains))]
     vocabulary = counter.vocabulary     # fetched whole from the JVM each time it is asked for
     return [vocabulary[k] for k in used], found, intercepts
 

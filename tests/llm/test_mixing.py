@@ -4,8 +4,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from tatami.llm import mixing
 from tatami.llm.mixing import labelled_domains, mix_to_targets, with_rates, without_copies
 from tests.llm.corpus import DOCUMENT_COLUMNS, documents, words
 
@@ -41,6 +44,24 @@ def test_rates_meet_targets_and_equal_a_plain_solution(spark, targets, most):
     assert got.rate.tolist() == pytest.approx([expected[p] for p in zip(got.p_a, got.p_b, got.p_c)], abs=0.03)
 
 
+def test_fitting_few_words_at_a_time_gives_the_classifier_of_all_words(spark, monkeypatch):
+    rng, sizes, fit = np.random.default_rng(5), [], LogisticRegression._fit
+    labels, shares = rng.integers(0, 3, 400), rng.random((400, 60))
+    shares[:, 7] += labels == 1
+    shares[:, 30] += labels == 2
+    rows = spark.createDataFrame([(float(k), Vectors.dense(x)) for k, x in zip(labels, shares)], ["label", "features"]).repartition(2)
+    whole = LogisticRegression(family="multinomial", regParam=0.05, elasticNetParam=1.0, maxIter=50).fit(rows)
+    monkeypatch.setattr(mixing, "PENALTY", 0.05)
+    monkeypatch.setattr(mixing, "ADDED", 8)
+    monkeypatch.setattr(LogisticRegression, "_fit", lambda self, data: sizes.append(len(data.first()[self.getFeaturesCol()])) or fit(self, data))
+    used, weights, intercepts = mixing.fit_softmax(rows)
+    expected = whole.coefficientMatrix.toArray()
+    got = np.zeros_like(expected)
+    got[:, used] = weights
+    assert {7, 30} <= set(used) and max(sizes) <= 24
+    assert got == pytest.approx(expected, abs=0.01) and intercepts == pytest.approx(whole.interceptVector.toArray(), abs=0.01)
+
+
 def corpus(spark):
     rng, texts, labels = random.Random(2), {}, []
     for i in range(300):
